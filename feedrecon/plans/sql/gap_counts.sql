@@ -1,0 +1,9 @@
+-- Unmatched keys per direction and month, each side dated by its own snapshot month.
+SELECT 'ledger_only' AS gap, l.year, l.month, COUNT(*) AS n
+FROM ledger l LEFT ANTI JOIN invoice i ON l.tracking_no = i.waybill_no
+GROUP BY l.year, l.month
+UNION ALL
+SELECT 'invoice_only' AS gap, i.year, i.month, COUNT(*) AS n
+FROM invoice i LEFT ANTI JOIN ledger l ON i.waybill_no = l.tracking_no
+GROUP BY i.year, i.month
+ORDER BY gap, year, month
