@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from feedrecon.specs import FORMAT_DAY_FIRST, FORMAT_YEAR_MONTH
 
-# Optional time of day after a date: one space, then H:MM or H:MM:SS on a 24-hour clock.
-_TIME = r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?"
-# Day (or month) first: one or two digits, the same separator twice, a four-digit year.
-_TWO_PARTS_FIRST = r"^([0-9]{1,2})([-/.])([0-9]{1,2})\2([0-9]{4})" + _TIME + r"$"
-# ISO: YYYY-MM-DD.
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})" + _TIME + r"$"
+# Accepted shapes. Day (or month) first: one or two digits, the same separator twice, a four-digit
+# year. ISO: YYYY-MM-DD. Either may be followed by one space and H:MM or H:MM:SS (24-hour clock).
+_TIME = r"(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
+_TWO_PARTS_FIRST = r"^[0-9]{1,2}([-/.])[0-9]{1,2}\1[0-9]{4}" + _TIME + r"$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME + r"$"
+_NUMBER = r"[0-9]+"
+
+
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once per row and pass it to ``body``, however often ``body`` uses it."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def strip_blanks(c: Column) -> Column:
@@ -48,48 +53,32 @@ def parse_yyyymm(c: Column) -> Column:
     )
 
 
-def _time_parts(s: Column, pattern: str, first: int) -> tuple[Column, Column, Column]:
-    """Hour, minute and second captured from groups ``first``.. of ``pattern``; midnight when absent."""
-
-    def part(idx: int) -> Column:
-        g = F.regexp_extract(s, pattern, idx)
-        return F.when(g == "", F.lit(0)).otherwise(g.cast("int"))
+def _timestamp_from(parts: Column, year: int, month: int, day: int) -> Column:
+    """Timestamp from the numbers of a matched date text (1-based positions), null if impossible."""
 
-    return part(first), part(first + 1), part(first + 2)
+    def num(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i)).cast("int")
 
-
-def _timestamp(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
+    hour, minute, second = (F.coalesce(num(i), F.lit(0)) for i in (4, 5, 6))
     valid_clock = (hour <= 23) & (minute <= 59) & (second <= 59)
     return F.when(
         valid_clock,
-        F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(8,6)")),
+        F.try_make_timestamp_ntz(num(year), num(month), num(day), hour, minute, second.cast("decimal(8,6)")),
     )
 
 
-def _parse_iso(s: Column) -> Column:
-    h, mi, se = _time_parts(s, _ISO, 4)
-    return F.when(
-        s.rlike(_ISO),
-        _timestamp(
-            F.regexp_extract(s, _ISO, 1).cast("int"),
-            F.regexp_extract(s, _ISO, 2).cast("int"),
-            F.regexp_extract(s, _ISO, 3).cast("int"),
-            h,
-            mi,
-            se,
-        ),
-    )
-
+def _parse_shapes(c: Column, day_first: bool) -> Column:
+    def parse(s: Column) -> Column:
+        parts = F.regexp_extract_all(s, F.lit(_NUMBER), 0)
+        first = (3, 2, 1) if day_first else (3, 1, 2)
+        return _let(
+            parts,
+            lambda p: F.when(s.rlike(_ISO), _timestamp_from(p, 1, 2, 3)).when(
+                s.rlike(_TWO_PARTS_FIRST), _timestamp_from(p, *first)
+            ),
+        )
 
-def _parse_two_parts_first(s: Column, day_first: bool) -> Column:
-    first = F.regexp_extract(s, _TWO_PARTS_FIRST, 1).cast("int")
-    second = F.regexp_extract(s, _TWO_PARTS_FIRST, 3).cast("int")
-    day, month = (first, second) if day_first else (second, first)
-    h, mi, se = _time_parts(s, _TWO_PARTS_FIRST, 5)
-    return F.when(
-        s.rlike(_TWO_PARTS_FIRST),
-        _timestamp(F.regexp_extract(s, _TWO_PARTS_FIRST, 4).cast("int"), month, day, h, mi, se),
-    )
+    return _let(strip_white(c.cast("string")), parse)
 
 
 def parse_day_first(c: Column) -> Column:
@@ -97,14 +86,12 @@ def parse_day_first(c: Column) -> Column:
 
     ``01-05-2026`` is the 1st of May. Impossible dates, serial numbers and words give null.
     """
-    s = strip_white(c.cast("string"))
-    return F.coalesce(_parse_two_parts_first(s, day_first=True), _parse_iso(s))
+    return _parse_shapes(c, day_first=True)
 
 
 def parse_inferred(c: Column) -> Column:
     """Parse as a source without a configured format: ISO first, otherwise month first."""
-    s = strip_white(c.cast("string"))
-    return F.when(s.rlike(_ISO), _parse_iso(s)).otherwise(_parse_two_parts_first(s, day_first=False))
+    return _parse_shapes(c, day_first=False)
 
 
 def parse_date(c: Column, date_format: str | None) -> Column:

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ARRIVAL = ("batch_seq", "row_seq")
+# Arrival order of a sheet row: its delivery's position in load order, then its row in the sheet.
+ARRIVAL = ("batch_key", "row_seq")
 
 
 def keep_last_arrival(valid: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ARRIVAL) -> DataFrame:
@@ -31,7 +32,7 @@ def latest_month_per_key(history: DataFrame, keys: Sequence[str], tie_break: Seq
     return history.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def superseded_rows(valid: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ("batch_seq", "row_seq")) -> DataFrame:
+def superseded_rows(valid: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ARRIVAL) -> DataFrame:
     """Valid rows that lost to a later arrival of their (keys, year, month), with the winner's id.
 
     The winner per group is found by an aggregate (partial before the shuffle), then joined back.

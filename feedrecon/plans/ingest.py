@@ -26,7 +26,7 @@ from feedrecon.sources.store import (
 )
 from feedrecon.sources.tables import Feeds
 
-RUN_ORDER = ("_run", "batch_seq", "row_seq")
+RUN_ORDER = ("_run", "batch_key", "row_seq")
 
 
 @dataclass(frozen=True)
@@ -35,31 +35,34 @@ class LoadResult:
 
     source: str
     store: SourceStore
-    touched: tuple[tuple[int, int], ...]
+    touched: tuple[tuple[int, int], ...] | None
 
 
 def upsert_history(spark: SparkSession, valid: DataFrame, keys: tuple[str, ...], store: SourceStore) -> tuple[tuple[int, int], ...]:
-    """Merge valid rows (with ``batch_seq``, ``row_seq``) into the stored history.
+    """Merge valid rows (with ``batch_key``, ``row_seq``) into the stored history.
 
-    Returns the months rewritten. Months the rows do not touch are neither read nor written.
+    Returns the months rewritten, or None for a first load. Months the rows do not touch are
+    neither read nor written. Stored rows of touched months count as arriving before every new row.
     """
     rows = valid.drop("file_id")
-    months = touched_months(rows)
-    if not months:
-        return ()
     incoming = rows.withColumn("_run", F.lit(1))
     stored = read_months(spark, store.history)
+    months = None
     if stored is not None:
+        months = touched_months(rows)
+        if not months:
+            return ()
+        batch_type = rows.schema["batch_key"].dataType.simpleString()
         earlier = (
             stored.where(months_filter(months))
             .withColumn("_run", F.lit(0))
-            .withColumn("batch_seq", F.lit(0))
+            .withColumn("batch_key", F.lit(None).cast(batch_type))
             .withColumn("row_seq", F.lit(0).cast("bigint"))
         )
         incoming = earlier.unionByName(incoming, allowMissingColumns=True)
     merged = keep_last_arrival(incoming, keys, RUN_ORDER)
     write_months(merged, store.history)
-    return tuple(months)
+    return tuple(months) if months is not None else None
 
 
 def rebuild_snapshot(spark: SparkSession, keys: tuple[str, ...], store: SourceStore) -> DataFrame | None:
@@ -93,8 +96,8 @@ def load(
         if snapshot:
             rebuild_snapshot(spark, spec.key_columns, store)
         results[name] = LoadResult(name, store, touched)
-    rejects = stages.rejects(feeds, delivered)
-    quarantine = stages.reject_rows(feeds, delivered)
+    rejects = stages.rejects(feeds, delivered, names)
+    quarantine = stages.reject_rows(feeds, delivered, names)
     for name in names:
         store = results[name].store
         write_table(rejects.where(F.col("source") == name), store.rejects)

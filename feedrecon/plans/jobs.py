@@ -64,7 +64,7 @@ def _received_upto(moment: _dt.datetime) -> Column:
 
 def file_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries in load order: ``.xlsx`` files ranked by file name code points, then id."""
-    return stages.deliveries(_feeds(spark, folder)).select("file_id", "file_name", "batch_seq")
+    return stages.deliveries(_feeds(spark, folder), ranked=True).select("file_id", "file_name", "batch_seq")
 
 
 def source_routing(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def required_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per source and header column: deliveries having it, lacking it, first and last load rank."""
-    return schema_drift(stages.deliveries(_feeds(spark, folder)))
+    return schema_drift(stages.deliveries(_feeds(spark, folder), ranked=True))
 
 
 def _valid_sheet_months(feeds: Feeds, delivered: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def period_counts(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """One line per routed delivery: source, load rank, arrival, valid rows and months touched."""
     feeds = _feeds(spark, folder)
-    delivered = stages.deliveries(feeds)
+    delivered = stages.deliveries(feeds, ranked=True)
     valid = _valid_sheet_months(feeds, delivered)
     per_month = valid.groupBy("file_id", "year", "month").agg(F.count(F.lit(1)).alias("n"))
     period = F.col("year") * 100 + F.col("month")
@@ -181,7 +181,7 @@ def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns a delivery's header lacks are null. A verbatim repeat of a sheet row counts once.
     """
-    valid = stages.valid_rows(_feeds(spark, folder), "ledger").drop("batch_seq")
+    valid = stages.valid_rows(_feeds(spark, folder), "ledger").drop("batch_key")
     return valid.dropDuplicates(["file_id", "row_seq"])
 
 
@@ -481,8 +481,8 @@ def file_by_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     feeds = _feeds(spark, folder)
     spec = feeds.spec("ledger")
     delivered = stages.deliveries(feeds)
-    routed = delivered.where(F.col("source") == spec.name).select("file_id", "batch_seq")
-    steps = global_rank(routed, ["batch_seq"], "step")
+    routed = delivered.where(F.col("source") == spec.name).select("file_id", "batch_key")
+    steps = global_rank(routed, ["batch_key"], "step")
     valid = stages.valid_rows(feeds, spec.name, delivered).join(steps.select("file_id", "step"), "file_id")
     keys = list(spec.key_columns)
     first_group = valid.groupBy(*keys, "year", "month").agg(F.min("step").alias("step"))
@@ -653,7 +653,7 @@ def backdated_corrections(spark: SparkSession, folder: str) -> DataFrame:
     delivered = stages.deliveries(feeds)
     valid = stages.valid_rows(feeds, "ledger", delivered)
     last = valid.groupBy("tracking_no").agg(
-        F.max(F.struct("batch_seq", "row_seq", "file_id", "year", "month")).alias("_last")
+        F.max(F.struct("batch_key", "row_seq", "file_id", "year", "month")).alias("_last")
     )
     snap = stages.snapshot(feeds, "ledger", delivered).select(
         "tracking_no", F.col("year").alias("snapshot_year"), F.col("month").alias("snapshot_month")

@@ -17,9 +17,9 @@ from feedrecon.sources.sheets import classified_rows, sheet_reasons
 from feedrecon.sources.tables import Feeds
 
 
-def deliveries(feeds: Feeds) -> DataFrame:
-    """Discovered inbox files with load rank, routed source and header check."""
-    return routed_deliveries(feeds.files, feeds.sources)
+def deliveries(feeds: Feeds, ranked: bool = False) -> DataFrame:
+    """Discovered inbox files with load order, routed source and header check."""
+    return routed_deliveries(feeds.files, feeds.sources, ranked)
 
 
 def classified(feeds: Feeds, source: str, delivered: DataFrame | None = None) -> DataFrame:
@@ -44,23 +44,27 @@ def snapshot(feeds: Feeds, source: str, delivered: DataFrame | None = None) -> D
     return latest_month_per_key(history(feeds, source, delivered), feeds.spec(source).key_columns)
 
 
-def rejects(feeds: Feeds, delivered: DataFrame | None = None) -> DataFrame:
+def _chosen(feeds: Feeds, sources: tuple[str, ...] | None):
+    return [s for s in feeds.sources if sources is None or s.name in sources]
+
+
+def rejects(feeds: Feeds, delivered: DataFrame | None = None, sources: tuple[str, ...] | None = None) -> DataFrame:
     """Per routed delivery of every source: rows read, file rejected, null keys, bad dates, valid."""
     delivered = delivered if delivered is not None else deliveries(feeds)
     routed = delivered.where(F.col("source").isNotNull())
     sheets = None
-    for spec in feeds.sources:
+    for spec in _chosen(feeds, sources):
         part = sheet_reasons(feeds.lines[spec.name], routed, spec).select("file_id", "row_seq", REASON)
         sheets = part if sheets is None else sheets.unionByName(part)
     return reject_counts(sheets, routed)
 
 
-def reject_rows(feeds: Feeds, delivered: DataFrame | None = None) -> DataFrame:
+def reject_rows(feeds: Feeds, delivered: DataFrame | None = None, sources: tuple[str, ...] | None = None) -> DataFrame:
     """Every sheet row of a routed delivery that does not reach history, with its reason."""
     delivered = delivered if delivered is not None else deliveries(feeds)
     routed = delivered.where(F.col("source").isNotNull())
     out = None
-    for spec in feeds.sources:
+    for spec in _chosen(feeds, sources):
         part = (
             sheet_reasons(feeds.lines[spec.name], routed, spec)
             .where(F.col(REASON).isNotNull())

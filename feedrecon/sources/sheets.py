@@ -21,7 +21,7 @@ def payload_columns(lines: DataFrame) -> list[str]:
 
 
 def routed_rows(lines: DataFrame, deliveries: DataFrame, spec: SourceSpec, accepted_only: bool = True) -> DataFrame:
-    """Rows of the deliveries routed to ``spec``, with ``batch_seq`` and ``accepted``.
+    """Rows of the deliveries routed to ``spec``, with ``batch_key`` and ``accepted``.
 
     The join key is ``file_id``; the delivery side has one small row per file, so adaptive
     execution broadcasts it while it is small and falls back to a shuffled join beyond that.
@@ -29,12 +29,12 @@ def routed_rows(lines: DataFrame, deliveries: DataFrame, spec: SourceSpec, accep
     files = deliveries.where(F.col("source") == spec.name)
     if accepted_only:
         files = files.where(F.col("accepted"))
-    files = files.select("file_id", "batch_seq", "accepted", F.col("header").alias("_header"))
+    files = files.select("file_id", "batch_key", "accepted", F.col("header").alias("_header"))
     joined = lines.join(files, "file_id")
     return joined.select(
         "file_id",
         "row_seq",
-        "batch_seq",
+        "batch_key",
         "accepted",
         *[
             F.when(F.array_contains("_header", c), F.col(c)).alias(c)
