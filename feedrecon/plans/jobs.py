@@ -754,3 +754,54 @@ def monthly_close(spark: SparkSession, folder: str) -> DataFrame:
         part = total.select(F.col("query").alias("report"), "n")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# --------------------------------------------------------------------------- key and amount statistics
+
+HOT_KEY_SHARE = 0.01
+
+
+def _distinct_sheet_keys(feeds: Feeds, source: str) -> DataFrame:
+    """Distinct sheet rows of a source's line table with a non-null key, the key as given."""
+    key = feeds.spec(source).key_columns[0]
+    rows = feeds.lines[source].select("file_id", "row_seq", F.col(key).cast("string").alias("key"))
+    return rows.where(F.col("key").isNotNull()).dropDuplicates(["file_id", "row_seq"])
+
+
+def hot_keys(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """Exact top ``k`` raw keys per source by sheet rows, with their share of the source's rows."""
+    from feedrecon.operators.stats import top_keys
+
+    feeds = _feeds(spark, folder)
+    rows = None
+    for spec in feeds.sources:
+        part = _distinct_sheet_keys(feeds, spec.name).withColumn("source", F.lit(spec.name))
+        rows = part if rows is None else rows.unionByName(part)
+    return top_keys(rows, "key", k, group="source").select("source", "rank", "key", "n", "share")
+
+
+def approx_hot_keys(spark: SparkSession, folder: str, min_share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Ledger keys holding about ``min_share`` of raw sheet rows or more, from per-partition summaries."""
+    from feedrecon.operators.stats import heavy_hitters
+
+    rows = _distinct_sheet_keys(_feeds(spark, folder), "ledger")
+    return heavy_hitters(rows, F.col("key"), min_share).select(F.col("key").alias("tracking_no"), "share")
+
+
+def approx_distinct_keys_by_month(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct ledger keys per month over all valid rows (HyperLogLog++)."""
+    valid = stages.valid_rows(_feeds(spark, folder), "ledger")
+    return valid.groupBy("year", "month").agg(
+        F.approx_count_distinct("tracking_no", rsd).cast("double").alias("keys_estimate")
+    )
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per status in the ledger snapshot."""
+    feeds = _feeds(spark, folder)
+    snap = stages.snapshot(feeds, "ledger").where(F.col("amount").isNotNull())
+    q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
+    per = snap.groupBy("status").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    return per.select(
+        "status", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
+    )

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from feedrecon.operators.consolidate import keep_last_arrival, latest_month_per_key
 from feedrecon.operators.validate import REASON, reject_counts, valid_only
-from feedrecon.sources.inbox import routed_deliveries
+from feedrecon.sources.inbox import NAME_ORDER, routed_deliveries
 from feedrecon.sources.sheets import classified_rows, sheet_reasons
 from feedrecon.sources.tables import Feeds
 
 
-def deliveries(feeds: Feeds, ranked: bool = False) -> DataFrame:
+def deliveries(feeds: Feeds, ranked: bool = False, order: tuple[str, ...] = NAME_ORDER) -> DataFrame:
     """Discovered inbox files with load order, routed source and header check."""
-    return routed_deliveries(feeds.files, feeds.sources, ranked)
+    return routed_deliveries(feeds.files, feeds.sources, ranked, order)
 
 
 def classified(feeds: Feeds, source: str, delivered: DataFrame | None = None) -> DataFrame:

@@ -17,20 +17,25 @@ from feedrecon.specs import SourceSpec
 DELIVERY_EXTENSION = ".xlsx"
 
 
-def discover(files: DataFrame, ranked: bool = False) -> DataFrame:
+NAME_ORDER = ("file_name", "file_id")
+ARRIVAL_ORDER = ("received_at", "file_id")
+
+
+def discover(files: DataFrame, ranked: bool = False, order: tuple[str, ...] = NAME_ORDER) -> DataFrame:
     """Deliveries a run loads, with ``batch_key``, their position in load order.
 
     Only ``.xlsx`` files (extension in any case) are deliveries. Load order is the code-point order
     of the file name, then ``file_id``: name order, not arrival time, decides which arrival wins.
     ``batch_key`` is ``struct(file_name, file_id)``, which sorts in load order without any global
-    pass. With ``ranked``, ``batch_seq`` adds the 1-based rank in that order.
+    pass. With ``ranked``, ``batch_seq`` adds the 1-based rank in that order. An incremental load
+    passes ``ARRIVAL_ORDER`` instead, so that arrival time decides.
     """
     workbooks = files.where(F.lower(F.col("file_name")).endswith(DELIVERY_EXTENSION)).withColumn(
-        "batch_key", F.struct("file_name", "file_id")
+        "batch_key", F.struct(*order)
     )
     if not ranked:
         return workbooks
-    return global_rank(workbooks, [F.col("file_name"), F.col("file_id")], "batch_seq")
+    return global_rank(workbooks, [F.col(c) for c in order], "batch_seq")
 
 
 def route_expr(sources: Sequence[SourceSpec], file_name: Column) -> Column:
@@ -53,13 +58,15 @@ def missing_expr(sources: Sequence[SourceSpec], source: Column, header: Column)
     return expr if expr is not None else F.lit(None).cast("array<string>")
 
 
-def routed_deliveries(files: DataFrame, sources: Sequence[SourceSpec], ranked: bool = False) -> DataFrame:
+def routed_deliveries(
+    files: DataFrame, sources: Sequence[SourceSpec], ranked: bool = False, order: tuple[str, ...] = NAME_ORDER
+) -> DataFrame:
     """Discovered deliveries with their ``source`` (null when skipped) and header check.
 
     ``missing`` lists the required columns the header lacks; ``accepted`` is true when the delivery
     is routed and lacks nothing. A rejected delivery is rejected whole, before anything is written.
     """
-    found = discover(files, ranked)
+    found = discover(files, ranked, order)
     routed = found.withColumn("source", route_expr(sources, F.col("file_name")))
     checked = routed.withColumn("missing", missing_expr(sources, F.col("source"), F.col("header")))
     return checked.withColumn("accepted", F.col("source").isNotNull() & (F.size("missing") == 0))
