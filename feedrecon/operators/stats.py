@@ -8,13 +8,19 @@ number of distinct keys.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Python tasks receive this module's code with their functions, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Fraction of a partition's rows below which a key's count is dropped from the partition summary.
 SUMMARY_FRACTION = 1e-4
 

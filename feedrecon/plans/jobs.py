@@ -805,3 +805,17 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     return per.select(
         "status", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
     )
+
+
+def workbook_export(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
+    """Render the unmatched-key report as workbooks, one per gap direction and chunk, on executors."""
+    from feedrecon.sources.workbooks import export_workbooks
+
+    u = _unmatched(_feeds(spark, folder))
+    labels = group_labels(u, "gap", "_label").withColumnRenamed("value", "_gap_value")
+    tagged = u.join(labels, u["gap"].eqNullSafe(labels["_gap_value"])).drop("_gap_value")
+    out = f"{new_run_dir(spark, 'reports')}/{reports.report_name('outer_join_unmatched', run_stamp())}"
+    manifest = export_workbooks(tagged, out, F.col("_label"), chunks=chunks, drop=("gap", "_label"), order=("year", "month", "key"))
+    target = f"{out}/_manifest"
+    write_table(manifest, target)
+    return spark.read.parquet(target)
