@@ -819,3 +819,20 @@ def workbook_export(spark: SparkSession, folder: str, chunks: int = 4) -> DataFr
     target = f"{out}/_manifest"
     write_table(manifest, target)
     return spark.read.parquet(target)
+
+
+def discrepancy_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on settled matched shipments, predict every matched shipment's status.
+
+    Returns ``key, split, status, predicted, confidence``; held-out rows (``split = 'test'``)
+    measure accuracy on shipments the model never saw.
+    """
+    from feedrecon.plans import classify
+
+    left, right, lkey, rkey = _snapshots(_feeds(spark, folder))
+    rows = classify.shipment_features(left, right, lkey, rkey)
+    root = new_run_dir(spark, "discrepancy_classifier")
+    write_table(rows, f"{root}/features")
+    features = spark.read.parquet(f"{root}/features")
+    model = classify.fit(features.where(F.col("split") == "train"))
+    return classify.predict(model, features)
