@@ -1,7 +1,7 @@
 """Date parsers for the date column of a source.
 
-Every parser is a Column expression built from Spark's regular expressions and
-``try_make_timestamp_ntz``, so parsing stays in whole-stage codegen. Each row is parsed on its own
+Every parser is a Column expression built from Spark's string functions, regular expressions and
+``try_make_timestamp_ntz``, so parsing runs inside the JVM. Each row is parsed on its own
 (a fixed list of accepted shapes, never a format guessed from other rows); a value that does not
 fit returns null, which later rejects the row.
 """
@@ -26,22 +26,27 @@ def _let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+# Characters removed around a value: spaces and tabs, and for free text any ASCII white space.
+_BLANKS = " \t"
+_WHITE = " \t\n\r\f\x0b"
+
+
 def strip_blanks(c: Column) -> Column:
     """Remove leading and trailing spaces and tabs."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    return F.btrim(c, F.lit(_BLANKS))
 
 
 def strip_white(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, line breaks, form feeds)."""
+    return F.btrim(c, F.lit(_WHITE))
 
 
 def parse_yyyymm(c: Column) -> Column:
     """``202305`` (text or number, spaces and tabs around allowed) -> 2023-05-01 00:00, else null."""
     s = strip_blanks(c.cast("string"))
-    ok = s.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$")
+    # Six digits; try_make_timestamp_ntz turns months 00 and 13..99 into null.
     return F.when(
-        ok,
+        s.rlike(r"^[0-9]{6}$"),
         F.try_make_timestamp_ntz(
             F.substring(s, 1, 4).cast("int"),
             F.substring(s, 5, 2).cast("int"),

@@ -25,7 +25,9 @@ def canonical_key(c: Column, data_type: T.DataType | None = None) -> Column:
     if isinstance(data_type, (T.FloatType, T.DoubleType)):
         whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e38))
         return F.when(whole, c.cast("decimal(38,0)").cast("string")).otherwise(c.cast("string"))
-    return F.regexp_replace(c.cast("string"), _WHOLE_NUMBER_TEXT, "$1")
+    text = c.cast("string")
+    # Most keys hold no dot; the regular expression runs only for those that do.
+    return F.when(text.contains("."), F.regexp_replace(text, _WHOLE_NUMBER_TEXT, "$1")).otherwise(text)
 
 
 def loose_key(c: Column) -> Column:

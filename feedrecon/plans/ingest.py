@@ -96,12 +96,10 @@ def load(
         if snapshot:
             rebuild_snapshot(spark, spec.key_columns, store)
         results[name] = LoadResult(name, store, touched)
-    rejects = stages.rejects(feeds, delivered, names)
-    quarantine = stages.reject_rows(feeds, delivered, names)
     for name in names:
         store = results[name].store
-        write_table(rejects.where(F.col("source") == name), store.rejects)
-        write_table(quarantine.where(F.col("source") == name), store.quarantine)
+        write_table(stages.rejects(feeds, delivered, (name,)), store.rejects)
+        write_table(stages.reject_rows(feeds, delivered, (name,)), store.quarantine)
     return results
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedrecon.operators.consolidate import keep_last_arrival, latest_month_per_key
+from feedrecon.operators.consolidate import ARRIVAL, keep_last_arrival, latest_month_per_key
 from feedrecon.operators.validate import REASON, reject_counts, valid_only
 from feedrecon.sources.inbox import NAME_ORDER, routed_deliveries
 from feedrecon.sources.sheets import classified_rows, sheet_reasons
@@ -40,8 +40,15 @@ def history(feeds: Feeds, source: str, delivered: DataFrame | None = None) -> Da
 
 
 def snapshot(feeds: Feeds, source: str, delivered: DataFrame | None = None) -> DataFrame:
-    """One row per key from its latest month in the history."""
-    return latest_month_per_key(history(feeds, source, delivered), feeds.spec(source).key_columns)
+    """One row per key from its latest month in the history.
+
+    The history row of a key's latest month is that month's last arrival, so the snapshot is the
+    top row per key in (year, month, arrival) order, taken straight from the valid rows: one
+    shuffle instead of one for the history and another for the snapshot.
+    """
+    valid = valid_rows(feeds, source, delivered).drop("file_id")
+    keys = feeds.spec(source).key_columns
+    return latest_month_per_key(valid, keys, tie_break=ARRIVAL).drop(*ARRIVAL)
 
 
 def _chosen(feeds: Feeds, sources: tuple[str, ...] | None):
