@@ -807,7 +807,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10
     )
 
 
-def workbook_export(spark: SparkSession, folder: str, chunks: int = 4) -> DataFrame:
+def workbook_export(spark: SparkSession, folder: str, rows_per_book: int = 200_000) -> DataFrame:
     """Render the unmatched-key report as workbooks, one per gap direction and chunk, on executors."""
     from feedrecon.sources.workbooks import export_workbooks
 
@@ -815,7 +815,9 @@ def workbook_export(spark: SparkSession, folder: str, chunks: int = 4) -> DataFr
     labels = group_labels(u, "gap", "_label").withColumnRenamed("value", "_gap_value")
     tagged = u.join(labels, u["gap"].eqNullSafe(labels["_gap_value"])).drop("_gap_value")
     out = f"{new_run_dir(spark, 'reports')}/{reports.report_name('outer_join_unmatched', run_stamp())}"
-    manifest = export_workbooks(tagged, out, F.col("_label"), chunks=chunks, drop=("gap", "_label"), order=("year", "month", "key"))
+    manifest = export_workbooks(
+        tagged, out, F.col("_label"), rows_per_book=rows_per_book, drop=("gap", "_label"), order=("year", "month", "key")
+    )
     target = f"{out}/_manifest"
     write_table(manifest, target)
     return spark.read.parquet(target)

@@ -41,3 +41,20 @@ def test_shaped_report_prefers_period(spark, scratch):
     assert got == {"summary": 3, "2026-03": 2, "2026-04": 1}
     summary = spark.read.parquet(f"{scratch}/q_20260101_000000/summary")
     assert summary.agg(F.sum("n")).first()[0] == 3
+
+
+def test_workbooks_split_by_size_and_round_trip(spark, scratch):
+    from feedrecon.sources.workbooks import decode_workbooks, export_workbooks, sheet_records
+
+    # Made-up report rows: one large part and one small part.
+    rows = [("big", f"K{i:05d}", i) for i in range(2500)] + [("small", "S1", 1)]
+    df = spark.createDataFrame(rows, "gap string, key string, n long")
+    manifest = export_workbooks(df, f"{scratch}/wb", F.col("gap"), rows_per_book=1000, drop=("gap",), order=("n",)).collect()
+    per_part = {}
+    for m in manifest:
+        per_part.setdefault(m.part, []).append(m.rows)
+    assert sum(per_part["big"]) == 2500 and max(per_part["big"]) <= 1000 and len(per_part["big"]) >= 3
+    assert per_part["small"] == [1]
+    back = sheet_records(decode_workbooks(spark, f"{scratch}/wb"))
+    keys = sorted(r.values["key"] for r in back.collect())
+    assert keys == sorted(r[1] for r in rows)
