@@ -23,23 +23,24 @@ def payload_columns(lines: DataFrame) -> list[str]:
 def routed_rows(lines: DataFrame, deliveries: DataFrame, spec: SourceSpec, accepted_only: bool = True) -> DataFrame:
     """Rows of the deliveries routed to ``spec``, with ``batch_key`` and ``accepted``.
 
-    The join key is ``file_id``; the delivery side has one small row per file, so adaptive
-    execution broadcasts it while it is small and falls back to a shuffled join beyond that.
+    The join key is ``file_id``. The delivery side is one narrow row per file (its load key and
+    one flag per payload column saying whether the header lists it), so Spark's size check
+    broadcasts it while it is below the broadcast threshold and falls back to a shuffled join on
+    ``file_id`` beyond that.
     """
+    payload = payload_columns(lines)
     files = deliveries.where(F.col("source") == spec.name)
     if accepted_only:
         files = files.where(F.col("accepted"))
-    files = files.select("file_id", "batch_key", "accepted", F.col("header").alias("_header"))
+    flags = [F.array_contains("header", c).alias(f"_has_{i}") for i, c in enumerate(payload)]
+    files = files.select("file_id", "batch_key", "accepted", *flags)
     joined = lines.join(files, "file_id")
     return joined.select(
         "file_id",
         "row_seq",
         "batch_key",
         "accepted",
-        *[
-            F.when(F.array_contains("_header", c), F.col(c)).alias(c)
-            for c in payload_columns(lines)
-        ],
+        *[F.when(F.col(f"_has_{i}"), F.col(c)).alias(c) for i, c in enumerate(payload)],
     )
 
 
