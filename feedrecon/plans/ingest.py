@@ -7,6 +7,7 @@ rows come after them, keep-last picks the winners, and only those months are rew
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,17 @@ def rebuild_snapshot(spark: SparkSession, keys: tuple[str, ...], store: SourceSt
     return spark.read.parquet(store.snapshot)
 
 
+def _load_source(spark: SparkSession, feeds: Feeds, delivered: DataFrame, root: str, name: str, snapshot: bool) -> LoadResult:
+    spec = feeds.spec(name)
+    store = store_for(root, name)
+    touched = upsert_history(spark, stages.valid_rows(feeds, name, delivered), spec.key_columns, store)
+    if snapshot:
+        rebuild_snapshot(spark, spec.key_columns, store)
+    write_table(stages.rejects(feeds, delivered, (name,)), store.rejects)
+    write_table(stages.reject_rows(feeds, delivered, (name,)), store.quarantine)
+    return LoadResult(name, store, touched)
+
+
 def load(
     spark: SparkSession,
     feeds: Feeds,
@@ -84,23 +96,14 @@ def load(
     """Load every delivery of ``feeds`` into the stores below ``root``.
 
     Every routed header is checked before anything is written; failing deliveries are rejected
-    whole. Per source: history upsert, snapshot rebuild, reject counts and quarantined rows.
+    whole. Per source: history upsert, snapshot rebuild, reject counts and quarantined rows. The
+    sources share nothing once routed, so their jobs are submitted concurrently.
     """
     delivered = stages.deliveries(feeds)
     names = sources or tuple(s.name for s in feeds.sources)
-    results = {}
-    for name in names:
-        spec = feeds.spec(name)
-        store = store_for(root, name)
-        touched = upsert_history(spark, stages.valid_rows(feeds, name, delivered), spec.key_columns, store)
-        if snapshot:
-            rebuild_snapshot(spark, spec.key_columns, store)
-        results[name] = LoadResult(name, store, touched)
-    for name in names:
-        store = results[name].store
-        write_table(stages.rejects(feeds, delivered, (name,)), store.rejects)
-        write_table(stages.reject_rows(feeds, delivered, (name,)), store.quarantine)
-    return results
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        futures = {name: pool.submit(_load_source, spark, feeds, delivered, root, name, snapshot) for name in names}
+        return {name: futures[name].result() for name in names}
 
 
 def stored_history(spark: SparkSession, store: SourceStore) -> DataFrame | None:

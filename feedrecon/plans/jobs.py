@@ -342,12 +342,15 @@ def sql_query(spark: SparkSession, folder: str, text: str | None = None) -> Data
 
 
 def _two_runs(spark: SparkSession, feeds: Feeds, job: str, cutoff: _dt.datetime, keep_first_snapshot: bool = False):
-    """Run 1 loads deliveries received before ``cutoff``; run 2 merges the rest into its history."""
+    """Run 1 loads deliveries received before ``cutoff``; run 2 merges the rest into its history.
+
+    Run 1's snapshot is built only when the caller compares or extends it.
+    """
     root = new_run_dir(spark, job)
     spec = feeds.spec("ledger")
     first = feeds.restrict(_received_before(cutoff))
     second = feeds.restrict(~_received_before(cutoff))
-    res1 = load(spark, first, root, sources=("ledger",))["ledger"]
+    res1 = load(spark, first, root, sources=("ledger",), snapshot=keep_first_snapshot)["ledger"]
     store = res1.store
     before = read_months(spark, store.history)
     counts_before = (
@@ -424,7 +427,7 @@ def snapshot_incremental_merge(spark: SparkSession, folder: str, cutoff: _dt.dat
     """
     feeds = _feeds(spark, folder)
     spec = feeds.spec("ledger")
-    root, store, _, run2_valid = _two_runs(spark, feeds, "snapshot_incremental_merge", cutoff)
+    root, store, _, run2_valid = _two_runs(spark, feeds, "snapshot_incremental_merge", cutoff, keep_first_snapshot=True)
     changed = keep_last_arrival(run2_valid.drop("file_id"), spec.key_columns)
     current = read_table_or_none(spark, store.snapshot)
     candidates = changed.withColumn("_new", F.lit(1))

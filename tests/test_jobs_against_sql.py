@@ -54,3 +54,45 @@ def test_ordered_outputs(spark, small_dir):
     dist = jobs.status_distribution(spark, small_dir).collect()
     assert dist[0].status == "TOTAL"
     assert [r.n for r in dist] == sorted((r.n for r in dist), reverse=True)
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_load_properties(spark, small_dir):
+    import datetime as dt
+
+    from feedrecon.operators.consolidate import latest_month_per_key
+
+    history = jobs.ingest_ledger(spark, small_dir)
+    snapshot = jobs.ledger_snapshot(spark, small_dir)
+    # Replaying every delivery as a second run changes nothing.
+    assert _rows(jobs.ingest_replay(spark, small_dir)) == _rows(history)
+    # A snapshot taken after the last arrival is the full snapshot.
+    assert _rows(jobs.snapshot_as_of(spark, small_dir, dt.datetime(2100, 1, 1))) == _rows(snapshot)
+    # File-by-file sizes end at the batch sizes.
+    steps = jobs.file_by_file_ingest(spark, small_dir).orderBy("step").collect()
+    assert (steps[-1].history_rows, steps[-1].snapshot_rows) == (history.count(), snapshot.count())
+    assert all(a.history_rows <= b.history_rows for a, b in zip(steps, steps[1:]))
+    # Folding a second run into the snapshot equals rebuilding it from the merged history.
+    merged = jobs.snapshot_incremental_merge(spark, small_dir)
+    rebuilt = latest_month_per_key(jobs.partition_upsert(spark, small_dir), ("tracking_no",))
+    assert _rows(merged) == _rows(rebuilt)
+    # Months the correction run does not touch keep their row counts.
+    for r in jobs.month_correction(spark, small_dir).collect():
+        if not r.rewritten:
+            assert r.n_before == r.n_after
+
+
+def test_reject_law_and_key_overlap(spark, small_dir):
+    for r in jobs.reject_counts(spark, small_dir).collect():
+        if not r.file_rejected:
+            assert r.rows_read == r.null_keys + r.bad_dates + r.valid
+    sides = {r.side: r.keys for r in jobs.key_overlap_summary(spark, small_dir).collect()}
+    gaps = {}
+    for r in jobs.gap_counts(spark, small_dir).collect():
+        gaps[r.gap] = gaps.get(r.gap, 0) + r.n
+    assert sides["ledger_only"] == gaps.get("ledger_only", 0)
+    assert sides["invoice_only"] == gaps.get("invoice_only", 0)
+    assert sides["both"] + sides["ledger_only"] == jobs.ledger_snapshot(spark, small_dir).count()
