@@ -21,6 +21,21 @@ CASES = [
     ("key_overlap_summary", jobs.key_overlap_summary, sql.KEY_OVERLAP_SUMMARY_SQL),
     ("gap_rate_by_month", jobs.gap_rate_by_month, sql.GAP_RATE_BY_MONTH_SQL),
     ("match_lag_counts", jobs.match_lag_counts, sql.MATCH_LAG_COUNTS_SQL),
+    ("parse_yyyymm", jobs.parse_yyyymm_values, sql.PARSE_YYYYMM_SQL),
+    ("parse_day_first", jobs.parse_day_first_values, sql.PARSE_DAY_FIRST_SQL),
+    ("key_to_string", jobs.key_to_string, sql.KEY_TO_STRING_SQL),
+    ("drop_bad_dates", jobs.drop_bad_dates, sql.DROP_BAD_DATES_SQL),
+    ("delivery_manifest", jobs.delivery_manifest, sql.DELIVERY_MANIFEST_SQL),
+    ("schema_drift_report", jobs.schema_drift_report, sql.SCHEMA_DRIFT_REPORT_SQL),
+    ("duplicate_keys_in_delivery", jobs.duplicate_keys_in_delivery, sql.DUPLICATE_KEYS_IN_DELIVERY_SQL),
+    ("superseded_rows", jobs.superseded, sql.SUPERSEDED_ROWS_SQL),
+    ("backdated_corrections", jobs.backdated_corrections, sql.BACKDATED_CORRECTIONS_SQL),
+    ("key_variant_candidates", jobs.key_variant_candidates, sql.KEY_VARIANT_CANDIDATES_SQL),
+    ("cross_month_matches", jobs.cross_month_matches, sql.CROSS_MONTH_MATCHES_SQL),
+    ("month_reopen_log", jobs.month_reopen_log, sql.MONTH_REOPEN_LOG_SQL),
+    ("hot_keys", jobs.hot_keys, sql.HOT_KEYS_SQL),
+    ("reject_rows", jobs.reject_rows, sql.REJECT_ROWS_SQL),
+    ("ingest_batch", jobs.ingest_batch, sql.INGEST_BATCH_SQL),
 ]
 
 
