@@ -33,22 +33,32 @@ def valid_rows(feeds: Feeds, source: str, delivered: DataFrame | None = None) ->
     return valid_only(classified(feeds, source, delivered))
 
 
+def _top_valid(ranked: DataFrame) -> DataFrame:
+    return ranked.where(F.col(REASON).isNull()).drop(REASON)
+
+
 def history(feeds: Feeds, source: str, delivered: DataFrame | None = None) -> DataFrame:
-    """One row per (key, year, month): the last arrival, all columns; arrival columns dropped."""
-    valid = valid_rows(feeds, source, delivered).drop("file_id")
-    return keep_last_arrival(valid, feeds.spec(source).key_columns)
+    """One row per (key, year, month): the last arrival, all columns; arrival columns dropped.
+
+    Rejected rows never share a group with valid ones (their key or month is null), so they are
+    dropped after the window. Filtering first would let the optimizer copy the date parse into
+    the join condition and evaluate it twice per row.
+    """
+    rows = classified(feeds, source, delivered).drop("file_id")
+    return _top_valid(keep_last_arrival(rows, feeds.spec(source).key_columns))
 
 
 def snapshot(feeds: Feeds, source: str, delivered: DataFrame | None = None) -> DataFrame:
     """One row per key from its latest month in the history.
 
     The history row of a key's latest month is that month's last arrival, so the snapshot is the
-    top row per key in (year, month, arrival) order, taken straight from the valid rows: one
-    shuffle instead of one for the history and another for the snapshot.
+    top row per key in (year, month, arrival) order, taken straight from the sheet rows: one
+    shuffle instead of one for the history and another for the snapshot. A row with a bad date
+    sorts after every dated row of its key and is dropped after the window.
     """
-    valid = valid_rows(feeds, source, delivered).drop("file_id")
+    rows = classified(feeds, source, delivered).drop("file_id")
     keys = feeds.spec(source).key_columns
-    return latest_month_per_key(valid, keys, tie_break=ARRIVAL).drop(*ARRIVAL)
+    return _top_valid(latest_month_per_key(rows, keys, tie_break=ARRIVAL).drop(*ARRIVAL))
 
 
 def _chosen(feeds: Feeds, sources: tuple[str, ...] | None):
