@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrecon.operators.consolidate import keep_last_arrival, latest_month_per_key
+from feedrecon.operators.validate import REASON
 from feedrecon.plans import stages
 from feedrecon.sources.store import (
     SourceStore,
@@ -39,18 +40,21 @@ class LoadResult:
     touched: tuple[tuple[int, int], ...] | None
 
 
-def upsert_history(spark: SparkSession, valid: DataFrame, keys: tuple[str, ...], store: SourceStore) -> tuple[tuple[int, int], ...]:
-    """Merge valid rows (with ``batch_key``, ``row_seq``) into the stored history.
+def upsert_history(spark: SparkSession, rows: DataFrame, keys: tuple[str, ...], store: SourceStore) -> tuple[tuple[int, int], ...] | None:
+    """Merge sheet rows (with ``batch_key``, ``row_seq``) into the stored history.
 
-    Returns the months rewritten, or None for a first load. Months the rows do not touch are
-    neither read nor written. Stored rows of touched months count as arriving before every new row.
+    ``rows`` are valid rows, or classified rows still carrying their reject reason; rejected rows
+    form groups of their own (null key or null month) and are dropped after keep-last. Returns
+    the months rewritten, or None for a first load. Months the rows do not touch are neither read
+    nor written. Stored rows of touched months count as arriving before every new row.
     """
-    rows = valid.drop("file_id")
+    rows = rows.drop("file_id")
+    valid = rows.where(F.col(REASON).isNull()) if REASON in rows.columns else rows
     incoming = rows.withColumn("_run", F.lit(1))
     stored = read_months(spark, store.history)
     months = None
     if stored is not None:
-        months = touched_months(rows)
+        months = touched_months(valid)
         if not months:
             return ()
         batch_type = rows.schema["batch_key"].dataType.simpleString()
@@ -62,6 +66,8 @@ def upsert_history(spark: SparkSession, valid: DataFrame, keys: tuple[str, ...],
         )
         incoming = earlier.unionByName(incoming, allowMissingColumns=True)
     merged = keep_last_arrival(incoming, keys, RUN_ORDER)
+    if REASON in merged.columns:
+        merged = merged.where(F.col(REASON).isNull()).drop(REASON)
     write_months(merged, store.history)
     return tuple(months) if months is not None else None
 
@@ -78,7 +84,7 @@ def rebuild_snapshot(spark: SparkSession, keys: tuple[str, ...], store: SourceSt
 def _load_source(spark: SparkSession, feeds: Feeds, delivered: DataFrame, root: str, name: str, snapshot: bool) -> LoadResult:
     spec = feeds.spec(name)
     store = store_for(root, name)
-    touched = upsert_history(spark, stages.valid_rows(feeds, name, delivered), spec.key_columns, store)
+    touched = upsert_history(spark, stages.classified(feeds, name, delivered), spec.key_columns, store)
     if snapshot:
         rebuild_snapshot(spark, spec.key_columns, store)
     write_table(stages.rejects(feeds, delivered, (name,)), store.rejects)
