@@ -84,12 +84,21 @@ def rebuild_snapshot(spark: SparkSession, keys: tuple[str, ...], store: SourceSt
 def _load_source(spark: SparkSession, feeds: Feeds, delivered: DataFrame, root: str, name: str, snapshot: bool) -> LoadResult:
     spec = feeds.spec(name)
     store = store_for(root, name)
-    touched = upsert_history(spark, stages.classified(feeds, name, delivered), spec.key_columns, store)
-    if snapshot:
-        rebuild_snapshot(spark, spec.key_columns, store)
-    write_table(stages.rejects(feeds, delivered, (name,)), store.rejects)
-    write_table(stages.reject_rows(feeds, delivered, (name,)), store.quarantine)
-    return LoadResult(name, store, touched)
+
+    def history_then_snapshot():
+        touched = upsert_history(spark, stages.classified(feeds, name, delivered), spec.key_columns, store)
+        if snapshot:
+            rebuild_snapshot(spark, spec.key_columns, store)
+        return touched
+
+    # The reject tables do not depend on the history, so all three writes proceed together.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        main = pool.submit(history_then_snapshot)
+        rejects = pool.submit(write_table, stages.rejects(feeds, delivered, (name,)), store.rejects)
+        quarantine = pool.submit(write_table, stages.reject_rows(feeds, delivered, (name,)), store.quarantine)
+        rejects.result()
+        quarantine.result()
+        return LoadResult(name, store, main.result())
 
 
 def load(
