@@ -348,3 +348,9 @@ INGEST_BATCH_SQL = _LOAD_CTES + (
     "FROM ledger_history GROUP BY year, month "
     "UNION ALL SELECT 'invoice', year, month, COUNT(*), COUNT(DISTINCT waybill_no) FROM invoice_history GROUP BY year, month"
 )
+
+# Parsing as a source without a configured format: ISO first, otherwise month first.
+PARSE_INFERRED_SQL = PARSE_DAY_FIRST_SQL.replace(
+    "THEN regexp_extract(s, '^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})', ['d', 'm', 'y'])",
+    "THEN regexp_extract(s, '^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})', ['m', 'd', 'y'])",
+)

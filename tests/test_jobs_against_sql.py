@@ -23,6 +23,7 @@ CASES = [
     ("match_lag_counts", jobs.match_lag_counts, sql.MATCH_LAG_COUNTS_SQL),
     ("parse_yyyymm", jobs.parse_yyyymm_values, sql.PARSE_YYYYMM_SQL),
     ("parse_day_first", jobs.parse_day_first_values, sql.PARSE_DAY_FIRST_SQL),
+    ("parse_inferred", jobs.parse_inferred_values, sql.PARSE_INFERRED_SQL),
     ("key_to_string", jobs.key_to_string, sql.KEY_TO_STRING_SQL),
     ("drop_bad_dates", jobs.drop_bad_dates, sql.DROP_BAD_DATES_SQL),
     ("delivery_manifest", jobs.delivery_manifest, sql.DELIVERY_MANIFEST_SQL),
