@@ -16,9 +16,6 @@ from feedrecon.operators.consolidate import latest_month_per_key
 from feedrecon.sources.store import SourceStore, read_months, read_table_or_none
 from feedrecon.specs import SourceSpec
 
-SAVED_QUERIES = ("ledger_gaps", "invoice_gaps", "gap_counts", "status_distribution")
-
-
 def register_views(spark: SparkSession, stores: dict[str, SourceStore], specs: dict[str, SourceSpec]) -> DataFrame:
     """Register one view per source (and its history); returns ``view_name, origin`` per view."""
     registered = []

@@ -20,7 +20,6 @@ from feedrecon.sources.store import (
     SourceStore,
     months_filter,
     read_months,
-    read_table_or_none,
     store_for,
     touched_months,
     write_months,
@@ -119,11 +118,3 @@ def load(
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
         futures = {name: pool.submit(_load_source, spark, feeds, delivered, root, name, snapshot) for name in names}
         return {name: futures[name].result() for name in names}
-
-
-def stored_history(spark: SparkSession, store: SourceStore) -> DataFrame | None:
-    return read_months(spark, store.history)
-
-
-def stored_snapshot(spark: SparkSession, store: SourceStore) -> DataFrame | None:
-    return read_table_or_none(spark, store.snapshot)
