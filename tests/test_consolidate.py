@@ -121,3 +121,25 @@ def test_composite_key_drops_any_null(spark):
     spec = SourceSpec("x", 1, "x", ("a", "b"), "d", "YYYYMM")
     rows = spark.createDataFrame([("1", None, "202601"), ("1", "2", "202601")], "a string, b string, d string")
     assert valid_only(apply_row_rules(rows, spec)).count() == 1
+
+
+def test_hot_key_third_of_rows(spark):
+    # Made-up feed: one placeholder key holds a third of all rows, spread over many partitions.
+    rows = []
+    for i in range(3000):
+        key = "000000000000" if i % 3 == 0 else f"K{i}"
+        rows.append((1 + i % 5, i, key, f"2026{1 + i % 12:02d}", "Overcharge", float(i)))
+    df = spark.createDataFrame(rows, "batch_seq int, row_seq long, tracking_no string, period_raw string, status string, amount double")
+    valid = valid_only(apply_row_rules(df.repartition(16), LEDGER))
+    hist = keep_last_arrival(valid, LEDGER.key_columns, ORDER)
+    hot = {(r.year, r.month): r.amount for r in hist.where(F.col("tracking_no") == "000000000000").collect()}
+    expected = {}
+    for batch, row, key, period, _, amount in rows:
+        if key == "000000000000":
+            ym = (int(period[:4]), int(period[4:]))
+            if ym not in expected or (batch, row) > expected[ym][0]:
+                expected[ym] = ((batch, row), amount)
+    assert hot == {ym: v[1] for ym, v in expected.items()}
+    snap = latest_month_per_key(hist, LEDGER.key_columns)
+    assert snap.where(F.col("tracking_no") == "000000000000").first().month == 12
+    assert hist.count() == 2000 + len(expected)
