@@ -141,5 +141,5 @@ def test_hot_key_third_of_rows(spark):
                 expected[ym] = ((batch, row), amount)
     assert hot == {ym: v[1] for ym, v in expected.items()}
     snap = latest_month_per_key(hist, LEDGER.key_columns)
-    assert snap.where(F.col("tracking_no") == "000000000000").first().month == 12
+    assert snap.where(F.col("tracking_no") == "000000000000").first().month == max(m for _, m in expected)
     assert hist.count() == 2000 + len(expected)
