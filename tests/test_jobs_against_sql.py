@@ -112,3 +112,32 @@ def test_reject_law_and_key_overlap(spark, small_dir):
     assert sides["ledger_only"] == gaps.get("ledger_only", 0)
     assert sides["invoice_only"] == gaps.get("invoice_only", 0)
     assert sides["both"] + sides["ledger_only"] == jobs.ledger_snapshot(spark, small_dir).count()
+
+
+def test_two_run_jobs_against_brute_force(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from feedrecon.operators.consolidate import latest_month_per_key
+    from feedrecon.plans import stages
+    from feedrecon.sources.tables import read_feeds
+
+    cutoff = jobs.DEFAULT_CUTOFF
+    feeds = read_feeds(spark, small_dir)
+    before = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+    old = {r.tracking_no: tuple(r) for r in stages.snapshot(feeds.restrict(before), "ledger").collect()}
+    new = {r.tracking_no: tuple(r) for r in latest_month_per_key(jobs.partition_upsert(spark, small_dir), ("tracking_no",)).collect()}
+    expected = {k: ("insert" if k not in old else "update") for k in new if k not in old or old[k] != new[k]}
+    got = {r.tracking_no: r.change for r in jobs.snapshot_changes(spark, small_dir).collect()}
+    assert got == expected
+    run2 = stages.valid_rows(feeds.restrict(~before), "ledger").select("year", "month").distinct().collect()
+    rewritten = {(r.year, r.month) for r in jobs.month_correction(spark, small_dir).collect() if r.rewritten}
+    assert rewritten == {(r.year, r.month) for r in run2}
+
+
+def test_monthly_close_counts_match_queries(spark, small_dir):
+    got = {r.report: r.n for r in jobs.monthly_close(spark, small_dir).collect()}
+    assert got == {
+        "ledger_gaps": jobs.ledger_gaps(spark, small_dir).count(),
+        "invoice_gaps": jobs.invoice_gaps(spark, small_dir).count(),
+        "gap_counts": jobs.gap_counts(spark, small_dir).count(),
+    }
