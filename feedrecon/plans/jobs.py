@@ -316,11 +316,20 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
     _, results = _load_all(spark, feeds, "row_count")
     out = None
     for name, res in results.items():
-        hist = read_months(spark, res.store.history)
-        snap = read_table_or_none(spark, res.store.snapshot)
-        h = hist.agg(F.count(F.lit(1)).alias("history_rows")) if hist is not None else spark.createDataFrame([(0,)], "history_rows bigint")
-        s = snap.agg(F.count(F.lit(1)).alias("snapshot_rows")) if snap is not None else spark.createDataFrame([(0,)], "snapshot_rows bigint")
-        part = s.crossJoin(h).select(F.lit(name).alias("source"), "snapshot_rows", "history_rows")
+        tables = {"snapshot_rows": read_table_or_none(spark, res.store.snapshot), "history_rows": read_months(spark, res.store.history)}
+        counts = None
+        for label, table in tables.items():
+            if table is None:
+                continue
+            part = table.agg(F.count(F.lit(1)).alias("n")).select(F.lit(label).alias("what"), "n")
+            counts = part if counts is None else counts.unionByName(part)
+        if counts is None:
+            counts = spark.createDataFrame([], "what string, n bigint")
+        # Two labelled counts folded into one row by a global aggregate.
+        row = counts.agg(
+            *[F.coalesce(F.max(F.when(F.col("what") == label, F.col("n"))), F.lit(0)).cast("bigint").alias(label) for label in tables]
+        )
+        part = row.select(F.lit(name).alias("source"), "snapshot_rows", "history_rows")
         out = part if out is None else out.unionByName(part)
     return out
 
