@@ -8,6 +8,7 @@ one lazy plan from the raw tables to the answer.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from feedrecon.sources.store import (
     write_table,
 )
 from feedrecon.sources.tables import Feeds, read_feeds
+from feedrecon.specs import SourceSpec
 
 DEFAULT_CUTOFF = _dt.datetime(2026, 7, 1, 0, 0, 0)
 DEFAULT_AS_OF = _dt.datetime(2025, 12, 31, 23, 59, 59)
@@ -40,6 +42,16 @@ def _feeds(spark: SparkSession, folder: str) -> Feeds:
     return read_feeds(spark, folder)
 
 
+def _left(feeds: Feeds) -> SourceSpec:
+    """The source on the left of the key pairing (the settlement ledger)."""
+    return feeds.spec(feeds.pair.left_source)
+
+
+def _right(feeds: Feeds) -> SourceSpec:
+    """The source on the right of the key pairing (the invoices)."""
+    return feeds.spec(feeds.pair.right_source)
+
+
 def _sides(feeds: Feeds) -> tuple[str, str, str, str]:
     p = feeds.pair
     return p.left_source, p.left_key, p.right_source, p.right_key
@@ -132,20 +144,26 @@ def delivery_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_yyyymm_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct settlement-month text of the ledger with its parsed month start."""
-    lines = _feeds(spark, folder).lines["ledger"]
-    return lines.select("period_raw").distinct().select("period_raw", parse_yyyymm(F.col("period_raw")).alias("period"))
+    feeds = _feeds(spark, folder)
+    date = _left(feeds).date_column
+    lines = feeds.lines[_left(feeds).name]
+    return lines.select(date).distinct().select(date, parse_yyyymm(F.col(date)).alias("period"))
 
 
 def parse_day_first_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct invoice date text parsed day first."""
-    lines = _feeds(spark, folder).lines["invoice"]
-    return lines.select("date_raw").distinct().select("date_raw", parse_day_first(F.col("date_raw")).alias("parsed"))
+    feeds = _feeds(spark, folder)
+    date = _right(feeds).date_column
+    lines = feeds.lines[_right(feeds).name]
+    return lines.select(date).distinct().select(date, parse_day_first(F.col(date)).alias("parsed"))
 
 
 def parse_inferred_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct invoice date text parsed as a source without a configured format."""
-    lines = _feeds(spark, folder).lines["invoice"]
-    return lines.select("date_raw").distinct().select("date_raw", parse_inferred(F.col("date_raw")).alias("parsed"))
+    feeds = _feeds(spark, folder)
+    date = _right(feeds).date_column
+    lines = feeds.lines[_right(feeds).name]
+    return lines.select(date).distinct().select(date, parse_inferred(F.col(date)).alias("parsed"))
 
 
 def key_to_string(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,17 +181,18 @@ def key_to_string(spark: SparkSession, folder: str) -> DataFrame:
 def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Sheet rows of accepted ledger deliveries that have a key, with the key as given."""
     feeds = _feeds(spark, folder)
-    spec = feeds.spec("ledger")
-    rows = routed_rows(feeds.lines["ledger"], stages.deliveries(feeds), spec)
-    kept = rows.where(F.col(spec.key_columns[0]).isNotNull())
-    return kept.select("file_id", "row_seq", "tracking_no").dropDuplicates(["file_id", "row_seq"])
+    spec = _left(feeds)
+    rows = routed_rows(feeds.lines[spec.name], stages.deliveries(feeds), spec)
+    kept = rows.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.key_columns]))
+    return kept.select("file_id", "row_seq", *spec.key_columns).dropDuplicates(["file_id", "row_seq"])
 
 
 def drop_bad_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with a key whose settlement month parses, with the parsed month."""
     feeds = _feeds(spark, folder)
-    valid = stages.valid_rows(feeds, "ledger")
-    return valid.select("file_id", "row_seq", F.col("period_raw").alias("period")).dropDuplicates(["file_id", "row_seq"])
+    spec = _left(feeds)
+    valid = stages.valid_rows(feeds, spec.name)
+    return valid.select("file_id", "row_seq", F.col(spec.date_column).alias("period")).dropDuplicates(["file_id", "row_seq"])
 
 
 def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,7 +200,8 @@ def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
 
     Columns a delivery's header lacks are null. A verbatim repeat of a sheet row counts once.
     """
-    valid = stages.valid_rows(_feeds(spark, folder), "ledger").drop("batch_key")
+    feeds = _feeds(spark, folder)
+    valid = stages.valid_rows(feeds, _left(feeds).name).drop("batch_key")
     return valid.dropDuplicates(["file_id", "row_seq"])
 
 
@@ -218,14 +238,16 @@ def duplicate_keys_in_delivery(spark: SparkSession, folder: str) -> DataFrame:
 def superseded(spark: SparkSession, folder: str) -> DataFrame:
     """Valid ledger rows that lost to a later arrival of their key and month, with the winner."""
     feeds = _feeds(spark, folder)
-    return superseded_rows(stages.valid_rows(feeds, "ledger"), feeds.spec("ledger").key_columns)
+    spec = _left(feeds)
+    return superseded_rows(stages.valid_rows(feeds, spec.name), spec.key_columns)
 
 
 # --------------------------------------------------------------------------- storing loads
 
 
-def _load_and_read(spark: SparkSession, folder: str, source: str, what: str, job: str) -> DataFrame:
+def _load_and_read(spark: SparkSession, folder: str, side: str, what: str, job: str) -> DataFrame:
     feeds = _feeds(spark, folder)
+    source = feeds.pair.left_source if side == "left" else feeds.pair.right_source
     root = new_run_dir(spark, job)
     result = load(spark, feeds, root, sources=(source,))[source]
     if what == "history":
@@ -242,48 +264,48 @@ def _snapshot_or_empty(spark: SparkSession, feeds: Feeds, store, source: str) ->
 
 def ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Load every ledger delivery into the month history; returns the stored history."""
-    return _load_and_read(spark, folder, "ledger", "history", "ingest_ledger")
+    return _load_and_read(spark, folder, "left", "history", "ingest_ledger")
 
 
 def ingest_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """Load every invoice delivery into the month history; returns the stored history."""
-    return _load_and_read(spark, folder, "invoice", "history", "ingest_invoice")
+    return _load_and_read(spark, folder, "right", "history", "ingest_invoice")
 
 
 def ledger_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ledger and rebuild its snapshot; returns the stored snapshot."""
-    return _load_and_read(spark, folder, "ledger", "snapshot", "ledger_snapshot")
+    return _load_and_read(spark, folder, "left", "snapshot", "ledger_snapshot")
 
 
 def invoice_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Load the invoices and rebuild their snapshot; returns the stored snapshot."""
-    return _load_and_read(spark, folder, "invoice", "snapshot", "invoice_snapshot")
+    return _load_and_read(spark, folder, "right", "snapshot", "invoice_snapshot")
 
 
 def partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """Store the ledger history under ``year=YYYY/month=MM`` and read it back from the folders."""
-    return _load_and_read(spark, folder, "ledger", "history", "partitioned_write")
+    return _load_and_read(spark, folder, "left", "history", "partitioned_write")
 
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the stored ledger snapshot back from Parquet."""
-    return _load_and_read(spark, folder, "ledger", "snapshot", "parquet_scan")
+    return _load_and_read(spark, folder, "left", "snapshot", "parquet_scan")
 
 
 def lineage_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored ledger history row with the path of the data file holding it."""
-    hist = _load_and_read(spark, folder, "ledger", "history", "lineage_scan")
+    hist = _load_and_read(spark, folder, "left", "history", "lineage_scan")
     return hist.select("*", F.col("_metadata.file_path").alias("file_path"))
 
 
 def hive_partition_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The stored invoice history with year and month taken from the folder names."""
-    return _load_and_read(spark, folder, "invoice", "history", "hive_partition_scan")
+    return _load_and_read(spark, folder, "right", "history", "hive_partition_scan")
 
 
 def period_slice(spark: SparkSession, folder: str, year: int = 2026, month: int = 3) -> DataFrame:
     """Stored ledger history rows of one year and month; only that month's folder is read."""
-    hist = _load_and_read(spark, folder, "ledger", "history", "period_slice")
+    hist = _load_and_read(spark, folder, "left", "history", "period_slice")
     return hist.where((F.col("year") == year) & (F.col("month") == month))
 
 
@@ -356,10 +378,10 @@ def _two_runs(spark: SparkSession, feeds: Feeds, job: str, cutoff: _dt.datetime,
     Run 1's snapshot is built only when the caller compares or extends it.
     """
     root = new_run_dir(spark, job)
-    spec = feeds.spec("ledger")
+    spec = _left(feeds)
     first = feeds.restrict(_received_before(cutoff))
     second = feeds.restrict(~_received_before(cutoff))
-    res1 = load(spark, first, root, sources=("ledger",), snapshot=keep_first_snapshot)["ledger"]
+    res1 = load(spark, first, root, sources=(spec.name,), snapshot=keep_first_snapshot)[spec.name]
     store = res1.store
     before = read_months(spark, store.history)
     counts_before = (
@@ -374,7 +396,7 @@ def _two_runs(spark: SparkSession, feeds: Feeds, job: str, cutoff: _dt.datetime,
         snap1 = read_table_or_none(spark, store.snapshot)
         if snap1 is not None:
             write_table(snap1, f"{root}/snapshot_run1")
-    run2_valid = stages.valid_rows(second, "ledger")
+    run2_valid = stages.valid_rows(second, spec.name)
     touched = upsert_history(spark, run2_valid, spec.key_columns, store)
     return root, store, touched, run2_valid
 
@@ -383,7 +405,7 @@ def partition_upsert(spark: SparkSession, folder: str, cutoff: _dt.datetime = DE
     """Merge the deliveries received from ``cutoff`` on into the history stored by earlier ones."""
     feeds = _feeds(spark, folder)
     _, store, _, _ = _two_runs(spark, feeds, "partition_upsert", cutoff)
-    rebuild_snapshot(spark, feeds.spec("ledger").key_columns, store)
+    rebuild_snapshot(spark, _left(feeds).key_columns, store)
     return read_months(spark, store.history)
 
 
@@ -420,9 +442,9 @@ def ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ledger, then merge the same deliveries again as a second run; history after it."""
     feeds = _feeds(spark, folder)
     root = new_run_dir(spark, "ingest_replay")
-    spec = feeds.spec("ledger")
-    store = load(spark, feeds, root, sources=("ledger",))["ledger"].store
-    upsert_history(spark, stages.valid_rows(feeds, "ledger"), spec.key_columns, store)
+    spec = _left(feeds)
+    store = load(spark, feeds, root, sources=(spec.name,))[spec.name].store
+    upsert_history(spark, stages.valid_rows(feeds, spec.name), spec.key_columns, store)
     rebuild_snapshot(spark, spec.key_columns, store)
     return read_months(spark, store.history)
 
@@ -435,7 +457,7 @@ def snapshot_incremental_merge(spark: SparkSession, folder: str, cutoff: _dt.dat
     is at least the key's current snapshot month.
     """
     feeds = _feeds(spark, folder)
-    spec = feeds.spec("ledger")
+    spec = _left(feeds)
     root, store, _, run2_valid = _two_runs(spark, feeds, "snapshot_incremental_merge", cutoff, keep_first_snapshot=True)
     changed = keep_last_arrival(run2_valid.drop("file_id"), spec.key_columns)
     current = read_table_or_none(spark, store.snapshot)
@@ -451,7 +473,7 @@ def snapshot_incremental_merge(spark: SparkSession, folder: str, cutoff: _dt.dat
 def snapshot_changes(spark: SparkSession, folder: str, cutoff: _dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Keys added to or changed in the ledger snapshot by a second run."""
     feeds = _feeds(spark, folder)
-    spec = feeds.spec("ledger")
+    spec = _left(feeds)
     root, store, _, _ = _two_runs(spark, feeds, "snapshot_changes", cutoff, keep_first_snapshot=True)
     rebuild_snapshot(spark, spec.key_columns, store)
     new = spark.read.parquet(store.snapshot)
@@ -479,7 +501,7 @@ def snapshot_changes(spark: SparkSession, folder: str, cutoff: _dt.datetime = DE
 def snapshot_as_of(spark: SparkSession, folder: str, moment: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The ledger snapshot rebuilt from the deliveries received at or before ``moment``."""
     feeds = _feeds(spark, folder).restrict(_received_upto(moment))
-    return stages.snapshot(feeds, "ledger")
+    return stages.snapshot(feeds, _left(feeds).name)
 
 
 def file_by_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -491,7 +513,7 @@ def file_by_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     one distributed pass instead of one load per delivery.
     """
     feeds = _feeds(spark, folder)
-    spec = feeds.spec("ledger")
+    spec = _left(feeds)
     delivered = stages.deliveries(feeds)
     routed = delivered.where(F.col("source") == spec.name).select("file_id", "batch_key")
     steps = global_rank(routed, ["batch_key"], "step")
@@ -527,16 +549,20 @@ def _write_report(spark: SparkSession, df: DataFrame, query: str) -> DataFrame:
 
 def ledger_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Unsettled ledger snapshot rows whose key no invoice mentions; reported and returned."""
-    left, right, lkey, rkey = _snapshots(_feeds(spark, folder))
+    feeds = _feeds(spark, folder)
+    left, right, lkey, rkey = _snapshots(feeds)
     gaps = rc.without_match(left.where(rc.unsettled(F.col("status"))), right, lkey, rkey)
-    return _write_report(spark, gaps, "ledger_gaps").orderBy(F.col("period_raw").asc_nulls_last(), lkey)
+    date = _left(feeds).date_column
+    return _write_report(spark, gaps, "ledger_gaps").orderBy(F.col(date).asc_nulls_last(), lkey)
 
 
 def invoice_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice snapshot rows whose key the ledger never mentions; reported and returned."""
-    left, right, lkey, rkey = _snapshots(_feeds(spark, folder))
+    feeds = _feeds(spark, folder)
+    left, right, lkey, rkey = _snapshots(feeds)
     gaps = rc.without_match(right, left, rkey, lkey)
-    return _write_report(spark, gaps, "invoice_gaps").orderBy(F.col("date_raw").asc_nulls_last(), rkey)
+    date = _right(feeds).date_column
+    return _write_report(spark, gaps, "invoice_gaps").orderBy(F.col(date).asc_nulls_last(), rkey)
 
 
 def report_flat(spark: SparkSession, folder: str) -> DataFrame:
@@ -649,9 +675,10 @@ def key_variant_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def key_month_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger keys held in two or more history months, with the count and span of months."""
     feeds = _feeds(spark, folder)
-    hist = stages.history(feeds, "ledger")
+    spec = _left(feeds)
+    hist = stages.history(feeds, spec.name)
     period = F.col("year") * 100 + F.col("month")
-    spread = hist.groupBy("tracking_no").agg(
+    spread = hist.groupBy(*spec.key_columns).agg(
         F.count(F.lit(1)).cast("int").alias("months"),
         F.min(period).cast("int").alias("first_period"),
         F.max(period).cast("int").alias("last_period"),
@@ -663,17 +690,19 @@ def backdated_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose last arrival moved them to a month earlier than their snapshot month."""
     feeds = _feeds(spark, folder)
     delivered = stages.deliveries(feeds)
-    valid = stages.valid_rows(feeds, "ledger", delivered)
-    last = valid.groupBy("tracking_no").agg(
+    spec = _left(feeds)
+    keys = list(spec.key_columns)
+    valid = stages.valid_rows(feeds, spec.name, delivered)
+    last = valid.groupBy(*keys).agg(
         F.max(F.struct("batch_key", "row_seq", "file_id", "year", "month")).alias("_last")
     )
-    snap = stages.snapshot(feeds, "ledger", delivered).select(
-        "tracking_no", F.col("year").alias("snapshot_year"), F.col("month").alias("snapshot_month")
+    snap = stages.snapshot(feeds, spec.name, delivered).select(
+        *keys, F.col("year").alias("snapshot_year"), F.col("month").alias("snapshot_month")
     )
-    joined = last.join(snap, "tracking_no")
+    joined = last.join(snap, keys)
     earlier = (F.col("_last.year") * 12 + F.col("_last.month")) < (F.col("snapshot_year") * 12 + F.col("snapshot_month"))
     return joined.where(earlier).select(
-        "tracking_no",
+        *keys,
         F.col("_last.file_id").alias("last_file_id"),
         F.col("_last.year").alias("last_year"),
         F.col("_last.month").alias("last_month"),
@@ -686,7 +715,7 @@ def month_reopen_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per ledger month: deliveries feeding it and the first and last of their arrival times."""
     feeds = _feeds(spark, folder)
     delivered = stages.deliveries(feeds)
-    valid = stages.valid_rows(feeds, "ledger", delivered)
+    valid = stages.valid_rows(feeds, _left(feeds).name, delivered)
     fed = valid.select("year", "month", "file_id").distinct()
     arrivals = delivered.select("file_id", "received_at")
     return fed.join(arrivals, "file_id").groupBy("year", "month").agg(
@@ -727,7 +756,8 @@ def period_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_label(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct report-part labels for every distinct invoice description."""
-    return group_labels(_feeds(spark, folder).lines["invoice"], "description")
+    feeds = _feeds(spark, folder)
+    return group_labels(feeds.lines[_right(feeds).name], "description")
 
 
 def _saved_results(spark: SparkSession, month: int = 3) -> dict[str, DataFrame]:
@@ -796,22 +826,28 @@ def approx_hot_keys(spark: SparkSession, folder: str, min_share: float = HOT_KEY
     """Ledger keys holding about ``min_share`` of raw sheet rows or more, from per-partition summaries."""
     from feedrecon.operators.stats import heavy_hitters
 
-    rows = _distinct_sheet_keys(_feeds(spark, folder), "ledger")
-    return heavy_hitters(rows, F.col("key"), min_share).select(F.col("key").alias("tracking_no"), "share")
+    feeds = _feeds(spark, folder)
+    spec = _left(feeds)
+    rows = _distinct_sheet_keys(feeds, spec.name)
+    return heavy_hitters(rows, F.col("key"), min_share).select(F.col("key").alias(spec.key_columns[0]), "share")
 
 
 def approx_distinct_keys_by_month(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct ledger keys per month over all valid rows (HyperLogLog++)."""
-    valid = stages.valid_rows(_feeds(spark, folder), "ledger")
+    feeds = _feeds(spark, folder)
+    spec = _left(feeds)
+    valid = stages.valid_rows(feeds, spec.name)
     return valid.groupBy("year", "month").agg(
-        F.approx_count_distinct("tracking_no", rsd).cast("double").alias("keys_estimate")
+        F.approx_count_distinct(
+            F.col(spec.key_columns[0]) if len(spec.key_columns) == 1 else F.struct(*spec.key_columns), rsd
+        ).cast("double").alias("keys_estimate")
     )
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amounts per status in the ledger snapshot."""
     feeds = _feeds(spark, folder)
-    snap = stages.snapshot(feeds, "ledger").where(F.col("amount").isNotNull())
+    snap = stages.snapshot(feeds, _left(feeds).name).where(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     per = snap.groupBy("status").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return per.select(
