@@ -8,6 +8,7 @@ one lazy plan from the raw tables to the answer.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -384,18 +385,18 @@ def _two_runs(spark: SparkSession, feeds: Feeds, job: str, cutoff: _dt.datetime,
     res1 = load(spark, first, root, sources=(spec.name,), snapshot=keep_first_snapshot)[spec.name]
     store = res1.store
     before = read_months(spark, store.history)
-    counts_before = (
-        before.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_before")) if before is not None else None
-    )
-    if counts_before is not None:
-        write_table(counts_before, f"{root}/counts_before")
-    listing_before = file_listing(spark, store.history)
-    if listing_before is not None:
-        write_table(listing_before, f"{root}/files_before")
+    keep = {}
+    if before is not None:
+        keep["counts_before"] = before.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_before"))
+        keep["files_before"] = file_listing(spark, store.history)
     if keep_first_snapshot:
         snap1 = read_table_or_none(spark, store.snapshot)
         if snap1 is not None:
-            write_table(snap1, f"{root}/snapshot_run1")
+            keep["snapshot_run1"] = snap1
+    # What run 1 left is recorded before run 2 starts; the records are independent writes.
+    with ThreadPoolExecutor(max_workers=max(1, len(keep))) as pool:
+        for done in [pool.submit(write_table, df, f"{root}/{name}") for name, df in keep.items()]:
+            done.result()
     run2_valid = stages.valid_rows(second, spec.name)
     touched = upsert_history(spark, run2_valid, spec.key_columns, store)
     return root, store, touched, run2_valid
