@@ -86,3 +86,28 @@ def test_global_rank_and_running_totals(spark):
     steps = spark.createDataFrame([(i, i) for i in range(1, 51)], "step int, x long")
     totals = {r.step: r.x for r in running_totals(steps, "step", ["x"], slices=5).collect()}
     assert totals == {i: i * (i + 1) // 2 for i in range(1, 51)}
+
+
+def test_results_do_not_depend_on_partition_count(spark, small_dir):
+    from feedrecon.operators import reconcile as rc
+    from feedrecon.sources.tables import read_feeds
+
+    def run(parts):
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        try:
+            feeds = read_feeds(spark, small_dir)
+            feeds = Feeds(
+                files=feeds.files,
+                lines={k: v.repartition(parts) for k, v in feeds.lines.items()},
+                sources=feeds.sources,
+                pairs=feeds.pairs,
+            )
+            hist = sorted(tuple(r) for r in stages.history(feeds, "ledger").collect())
+            left, right = stages.snapshot(feeds, "ledger"), stages.snapshot(feeds, "invoice")
+            gaps = sorted(tuple(r) for r in rc.gap_counts(rc.unmatched_keys(left, right, "tracking_no", "waybill_no")).collect())
+            return hist, gaps
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+    assert run(2) == run(7)
