@@ -46,3 +46,17 @@ def test_scans_prune_columns(spark, small_dir):
     text = _plan(counts)
     ledger_scan = [line for line in text.splitlines() if line.startswith("ReadSchema") and "tracking_no" in line]
     assert ledger_scan and all("remark" not in line and "order_ref" not in line for line in ledger_scan)
+
+
+def test_gap_join_reuses_snapshot_partitioning(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        feeds = read_feeds(spark, small_dir)
+        gaps = rc.without_match(stages.snapshot(feeds, "ledger"), stages.snapshot(feeds, "invoice"), "tracking_no", "waybill_no")
+        plan = _plan(gaps)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One exchange on each key, made by the snapshot windows; the sort-merge anti-join adds none.
+    assert "SortMergeJoin LeftAnti" in plan
+    assert plan.count("hashpartitioning(tracking_no") == 1
+    assert plan.count("hashpartitioning(waybill_no") == 1
