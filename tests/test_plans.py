@@ -60,3 +60,13 @@ def test_gap_join_reuses_snapshot_partitioning(spark, small_dir):
     assert "SortMergeJoin LeftAnti" in plan
     assert plan.count("hashpartitioning(tracking_no") == 1
     assert plan.count("hashpartitioning(waybill_no") == 1
+
+
+def test_history_layout_is_two_digit_snappy(spark, small_dir):
+    import re
+
+    paths = {r.f for r in jobs.lineage_scan(spark, small_dir).select(F.col("file_path").alias("f")).distinct().collect()}
+    assert paths and all(p.endswith(".snappy.parquet") for p in paths)
+    folders = {re.search(r"/year=([^/]+)/month=([^/]+)/", p).groups() for p in paths}
+    assert all(re.fullmatch(r"[0-9]{4}", y) and re.fullmatch(r"[0-9]{2}", m) for y, m in folders)
+    assert len({(int(y), int(m)) for y, m in folders}) == len(folders)
