@@ -111,3 +111,17 @@ def test_results_do_not_depend_on_partition_count(spark, small_dir):
             spark.conf.set("spark.sql.shuffle.partitions", previous)
 
     assert run(2) == run(7)
+
+
+def test_views_fall_back_to_history_and_skip_empty_sources(spark, scratch):
+    from feedrecon.plans import catalog
+
+    feeds = _feeds(spark, [(1, "ledger a.xlsx", HEADER)],
+                   [(1, 1, "K1", "202601", "a"), (1, 2, "K1", "202602", "b"), (1, 3, "K2", "202601", "c")])
+    load(spark, feeds, scratch, sources=("ledger",), snapshot=False)
+    stores = {s: store_for(scratch, s) for s in ("ledger", "invoice")}
+    views = catalog.register_views(spark, stores, {s.name: s for s in feeds.sources})
+    sizes = {r.view_name: (r.origin, r.n) for r in catalog.view_sizes(spark, views).collect()}
+    assert sizes == {"ledger": ("history", 2), "ledger_history": ("history", 3)}
+    latest = {r.tracking_no: r.status for r in spark.table("ledger").collect()}
+    assert latest == {"K1": "b", "K2": "c"}
