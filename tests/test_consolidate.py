@@ -143,3 +143,14 @@ def test_hot_key_third_of_rows(spark):
     snap = latest_month_per_key(hist, LEDGER.key_columns)
     assert snap.where(F.col("tracking_no") == "000000000000").first().month == max(m for _, m in expected)
     assert hist.count() == 2000 + len(expected)
+
+
+def test_numeric_and_text_keys_match_by_canonical_text(spark):
+    num = SourceSpec("num", 1, "num", ("k",), "d", "YYYYMM")
+    txt = SourceSpec("txt", 2, "txt", ("w",), "d", "YYYYMM")
+    left = spark.createDataFrame([(1, 1, 123.0, "202601"), (1, 2, 7.0, "202601")], "batch_seq int, row_seq long, k double, d string")
+    right = spark.createDataFrame([(1, 1, "123", "202601"), (1, 2, "007", "202601")], "batch_seq int, row_seq long, w string, d string")
+    ls = latest_month_per_key(keep_last_arrival(valid_only(apply_row_rules(left, num)), ("k",), ORDER), ("k",))
+    rs = latest_month_per_key(keep_last_arrival(valid_only(apply_row_rules(right, txt)), ("w",), ORDER), ("w",))
+    got = sorted((r.gap, r.key) for r in rc.unmatched_keys(ls, rs, "k", "w").collect())
+    assert got == [("invoice_only", "007"), ("ledger_only", "7")]
