@@ -58,3 +58,10 @@ def test_workbooks_split_by_size_and_round_trip(spark, scratch):
     back = sheet_records(decode_workbooks(spark, f"{scratch}/wb"))
     keys = sorted(r.values["key"] for r in back.collect())
     assert keys == sorted(r[1] for r in rows)
+
+
+def test_empty_split_report(spark, scratch):
+    df = spark.createDataFrame([], "gap string, key string, year int, month int")
+    back = reports.write_parts(df, f"{scratch}/empty_parts", "gap")
+    assert back.count() == 0
+    assert back.columns == ["key", "year", "month", "part"]
