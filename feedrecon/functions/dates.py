@@ -16,8 +16,8 @@ from feedrecon.specs import FORMAT_DAY_FIRST, FORMAT_YEAR_MONTH
 # Accepted shapes. Day (or month) first: one or two digits, the same separator twice, a four-digit
 # year. ISO: YYYY-MM-DD. Either may be followed by one space and H:MM or H:MM:SS (24-hour clock).
 _TIME = r"(?: [0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
-_TWO_PARTS_FIRST = r"^[0-9]{1,2}([-/.])[0-9]{1,2}\1[0-9]{4}" + _TIME + r"$"
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME + r"$"
+_TWO_PARTS_FIRST = r"^[0-9]{1,2}([-/.])[0-9]{1,2}\1[0-9]{4}" + _TIME + r"\z"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + _TIME + r"\z"
 _NUMBER = r"[0-9]+"
 
 
@@ -46,7 +46,7 @@ def parse_yyyymm(c: Column) -> Column:
     s = strip_blanks(c.cast("string"))
     # Six digits; try_make_timestamp_ntz turns months 00 and 13..99 into null.
     return F.when(
-        s.rlike(r"^[0-9]{6}$"),
+        s.rlike(r"^[0-9]{6}\z"),
         F.try_make_timestamp_ntz(
             F.substring(s, 1, 4).cast("int"),
             F.substring(s, 5, 2).cast("int"),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from feedrecon.functions.dates import strip_white
 
 # Digits, a dot, then only zeros: a whole number written by a numeric spreadsheet cell.
-_WHOLE_NUMBER_TEXT = r"^([0-9]+)\.0+$"
+_WHOLE_NUMBER_TEXT = r"^([0-9]+)\.0+\z"
 
 
 def canonical_key(c: Column, data_type: T.DataType | None = None) -> Column:

@@ -2,7 +2,7 @@
 
 A value whose first 31 characters no other value shares is labelled with exactly those
 characters; a missing value is labelled ``NULL`` unless a value spells it. Values whose prefixes
-collide keep a shorter prefix of themselves followed by ``~`` and a nine-digit tag derived from a
+collide keep a shorter prefix of themselves followed by ``~`` and a tag of 20 digits from a
 hash of the whole value. Group sizes are found with aggregates, so no group of colliding values is
 ever gathered into one task.
 """
@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 MAX_LABEL = 31
 NULL_LABEL = "NULL"
-_TAG = 9
+_TAG = 20
 
 
 def _tag(value: Column, start: int) -> Column:
     digest = F.sha2(F.coalesce(F.concat(F.lit("v:"), value), F.lit("null")), 256)
-    return F.lpad(F.conv(F.substring(digest, start, 8), 16, 10), _TAG, "0")
+    return F.substring(digest, start, _TAG)
 
 
 def group_labels(values: DataFrame, column: str, label: str = "label") -> DataFrame:
@@ -44,7 +44,7 @@ def group_labels(values: DataFrame, column: str, label: str = "label") -> DataFr
         "value",
         F.when(
             (F.col("_same") > 1) & ~F.col("_unique"),
-            F.concat(prefix, F.lit("~"), _tag(F.col("value"), 9)),
+            F.concat(prefix, F.lit("~"), _tag(F.col("value"), 1 + _TAG)),
         )
         .otherwise(F.col(label))
         .alias(label),

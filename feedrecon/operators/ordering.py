@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedrecon.session import stored
+
 _SLICE = "_slice"
 
 
@@ -22,7 +24,9 @@ def _slice_count(df: DataFrame, slices: int | None) -> int:
 
 
 def _sliced(df: DataFrame, order: Sequence[Column], slices: int | None) -> DataFrame:
-    return df.repartitionByRange(_slice_count(df, slices), *order).withColumn(_SLICE, F.spark_partition_id())
+    ranged = df.repartitionByRange(_slice_count(df, slices), *order)
+    # Stored, because every evaluation of a range partitioning samples bounds of its own.
+    return stored(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
 
 def global_rank(df: DataFrame, order: Sequence[Column | str], name: str, slices: int | None = None) -> DataFrame:

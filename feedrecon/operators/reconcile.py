@@ -72,10 +72,15 @@ def status_distribution(snapshot: DataFrame, month: int = 3, year: int | None =
     if year is not None:
         rows = rows.where(F.col("year") == year)
     per_status = rows.groupBy(F.col(status).cast("string").alias("status")).agg(F.count(F.lit(1)).alias("n"))
-    # A global aggregate always yields exactly one row, even over no input rows.
-    total = rows.agg(F.count(F.lit(1)).alias("n")).select(F.lit(TOTAL_LABEL).alias("status"), "n")
-    both = per_status.withColumn("_total", F.lit(False)).unionByName(total.withColumn("_total", F.lit(True)))
-    return both.orderBy(F.col("n").desc(), F.col("_total").desc(), F.col("status").asc_nulls_last()).drop("_total")
+    # Folding the few counts into one row gives a total even where no row qualifies.
+    part = F.struct("status", "n", F.lit(False).alias("is_total"))
+    total = F.struct(
+        F.lit(TOTAL_LABEL).alias("status"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.lit(True).alias("is_total")
+    )
+    folded = per_status.agg(F.concat(F.collect_list(part), F.array(total)).alias("parts"))
+    both = folded.select(F.inline("parts"))
+    ordered = both.orderBy(F.col("n").desc(), F.col("is_total").desc(), F.col("status").asc_nulls_last())
+    return ordered.drop("is_total")
 
 
 def matched_months(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 # Python tasks receive this module's code with their functions, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Fraction of a partition's rows below which a key's count is dropped from the partition summary.
-SUMMARY_FRACTION = 1e-4
+# Part of the asked share below which a key's count is dropped from a partition's summary.
+SUMMARY_FRACTION = 0.01
 
 
 def top_keys(rows: DataFrame, key: str, k: int, group: str | None = None) -> DataFrame:
@@ -65,14 +65,14 @@ def _partition_summary(min_fraction: float):
     return summarise
 
 
-def heavy_hitters(rows: DataFrame, key: Column, min_share: float, min_fraction: float = SUMMARY_FRACTION) -> DataFrame:
+def heavy_hitters(rows: DataFrame, key: Column, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of ``rows`` (approximately), with their estimated share.
 
-    Each partition reports its keys with at least ``min_fraction`` of its rows; the estimate of a
-    key sums what the partitions reported, so it undercounts by at most ``min_fraction`` of all
-    rows. Every key with the true share ``min_share`` or more is reported, and no key below
-    ``min_share - min_fraction``.
+    Each partition reports its keys with at least a hundredth of ``min_share`` of its rows; the
+    estimate of a key sums what the partitions reported, so it undercounts by at most that much.
+    Every key with the true share ``min_share`` or more is reported, and none below 0.99 of it.
     """
+    min_fraction = min_share * SUMMARY_FRACTION
     keys = rows.select(key.cast("string").alias("key")).where(F.col("key").isNotNull())
     summary = keys.mapInArrow(_partition_summary(min_fraction), "key string, n long, rows long")
     # Each partition reports its row count once, on a row without key; the grand total is one row.

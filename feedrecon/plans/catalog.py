@@ -2,24 +2,26 @@
 
 Each source is exposed as a temporary view named after it: its snapshot when one is stored, else
 its history reduced to the latest month per key, else no view at all. ``<source>_history`` exposes
-the raw history. Saved queries are ``.sql`` files in Spark's dialect beside this module.
+the raw history. Views that an earlier load registered for a source are dropped first.
 """
 
 from __future__ import annotations
 
-from importlib import resources
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrecon.operators.consolidate import latest_month_per_key
+from feedrecon.operators.reconcile import LEFT_ONLY, RIGHT_ONLY
 from feedrecon.sources.store import SourceStore, read_months, read_table_or_none
-from feedrecon.specs import SourceSpec
+from feedrecon.specs import ReconSpec, SourceSpec
+
 
 def register_views(spark: SparkSession, stores: dict[str, SourceStore], specs: dict[str, SourceSpec]) -> DataFrame:
     """Register one view per source (and its history); returns ``view_name, origin`` per view."""
     registered = []
     for name, store in stores.items():
+        for view in (name, f"{name}_history"):
+            spark.catalog.dropTempView(view)
         hist = read_months(spark, store.history)
         snap = read_table_or_none(spark, store.snapshot)
         if snap is not None:
@@ -48,9 +50,18 @@ def view_sizes(spark: SparkSession, views: DataFrame) -> DataFrame:
     return views.join(sizes, "view_name").select("view_name", "origin", "n")
 
 
-def saved_sql(name: str) -> str:
-    """Text of a saved query shipped with the library."""
-    return resources.files("feedrecon.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+def gap_count_sql(pair: ReconSpec) -> str:
+    """SQL over the views of a key pairing: keys on one side only, by direction and month."""
+    return f"""
+        WITH sides AS (
+            SELECT l.`{pair.left_key}` AS in_left, r.`{pair.right_key}` AS in_right,
+                   coalesce(l.year, r.year) AS year, coalesce(l.month, r.month) AS month
+            FROM `{pair.left_source}` l FULL JOIN `{pair.right_source}` r ON l.`{pair.left_key}` = r.`{pair.right_key}`
+        )
+        SELECT if(in_right IS NULL, '{LEFT_ONLY}', '{RIGHT_ONLY}') AS gap, year, month, count(*) AS n
+        FROM sides WHERE in_left IS NULL OR in_right IS NULL
+        GROUP BY ALL ORDER BY gap, year, month
+    """
 
 
 def run_sql(spark: SparkSession, text: str, **params) -> DataFrame:

@@ -68,9 +68,10 @@ def fit(training: DataFrame) -> PipelineModel:
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Predicted status and its probability for each row."""
+    """Predicted status and its probability for each row, with or without a known status."""
     labels = model.stages[0].labels
-    scored = model.transform(rows)
+    # The first stage only reads labels, and would drop rows that have none.
+    scored = PipelineModel(model.stages[1:]).transform(rows)
     to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     out = to_text.transform(scored)
     return out.select(

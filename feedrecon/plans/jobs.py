@@ -252,10 +252,19 @@ def _load_and_read(spark: SparkSession, folder: str, side: str, what: str, job:
     root = new_run_dir(spark, job)
     result = load(spark, feeds, root, sources=(source,))[source]
     if what == "history":
-        return read_months(spark, result.store.history)
+        return _history_or_empty(spark, feeds, result.store, source)
     return _snapshot_or_empty(spark, feeds, result.store, source)
 
 
+def _history_or_empty(spark: SparkSession, feeds: Feeds, store, source: str) -> DataFrame:
+    hist = read_months(spark, store.history)
+    if hist is None:
+        # Stored all the same, so that the answer is a table with files like any other.
+        write_table(stages.history(feeds, source).limit(0), store.history)
+        hist = spark.read.parquet(store.history)
+    return hist
+
+
 def _snapshot_or_empty(spark: SparkSession, feeds: Feeds, store, source: str) -> DataFrame:
     snap = read_table_or_none(spark, store.snapshot)
     if snap is None:
@@ -322,9 +331,7 @@ def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for name, res in results.items():
         key = feeds.spec(name).key_columns[0]
-        hist = read_months(spark, res.store.history)
-        if hist is None:
-            continue
+        hist = _history_or_empty(spark, feeds, res.store, name)
         counts = hist.groupBy("year", "month").agg(
             F.count(F.lit(1)).alias("n"), F.count_distinct(F.col(key)).alias("keys")
         )
@@ -370,7 +377,10 @@ def sql_query(spark: SparkSession, folder: str, text: str | None = None) -> Data
     feeds = _feeds(spark, folder)
     _, results = _load_all(spark, feeds, "sql_query")
     catalog.register_views(spark, {n: r.store for n, r in results.items()}, {s.name: s for s in feeds.sources})
-    return catalog.run_sql(spark, text or catalog.saved_sql("gap_counts"))
+    for source, res in results.items():
+        if not spark.catalog.tableExists(source):
+            _snapshot_or_empty(spark, feeds, res.store, source).createOrReplaceTempView(source)
+    return catalog.run_sql(spark, text or catalog.gap_count_sql(feeds.pair))
 
 
 def _two_runs(spark: SparkSession, feeds: Feeds, job: str, cutoff: _dt.datetime, keep_first_snapshot: bool = False):
@@ -407,7 +417,7 @@ def partition_upsert(spark: SparkSession, folder: str, cutoff: _dt.datetime = DE
     feeds = _feeds(spark, folder)
     _, store, _, _ = _two_runs(spark, feeds, "partition_upsert", cutoff)
     rebuild_snapshot(spark, _left(feeds).key_columns, store)
-    return read_months(spark, store.history)
+    return _history_or_empty(spark, feeds, store, feeds.pair.left_source)
 
 
 def month_correction(spark: SparkSession, folder: str, cutoff: _dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -551,19 +561,17 @@ def _write_report(spark: SparkSession, df: DataFrame, query: str) -> DataFrame:
 def ledger_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Unsettled ledger snapshot rows whose key no invoice mentions; reported and returned."""
     feeds = _feeds(spark, folder)
-    left, right, lkey, rkey = _snapshots(feeds)
-    gaps = rc.without_match(left.where(rc.unsettled(F.col("status"))), right, lkey, rkey)
-    date = _left(feeds).date_column
-    return _write_report(spark, gaps, "ledger_gaps").orderBy(F.col(date).asc_nulls_last(), lkey)
+    left, right, left_key, _ = _snapshots(feeds)
+    written = _write_report(spark, _ledger_gap_rows(feeds, left, right), "ledger_gaps")
+    return written.orderBy(F.col(_left(feeds).date_column).asc_nulls_last(), left_key)
 
 
 def invoice_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Invoice snapshot rows whose key the ledger never mentions; reported and returned."""
     feeds = _feeds(spark, folder)
-    left, right, lkey, rkey = _snapshots(feeds)
-    gaps = rc.without_match(right, left, rkey, lkey)
-    date = _right(feeds).date_column
-    return _write_report(spark, gaps, "invoice_gaps").orderBy(F.col(date).asc_nulls_last(), rkey)
+    left, right, _, right_key = _snapshots(feeds)
+    written = _write_report(spark, _invoice_gap_rows(feeds, left, right), "invoice_gaps")
+    return written.orderBy(F.col(_right(feeds).date_column).asc_nulls_last(), right_key)
 
 
 def report_flat(spark: SparkSession, folder: str) -> DataFrame:
@@ -761,12 +769,28 @@ def group_label(spark: SparkSession, folder: str) -> DataFrame:
     return group_labels(feeds.lines[_right(feeds).name], "description")
 
 
-def _saved_results(spark: SparkSession, month: int = 3) -> dict[str, DataFrame]:
+def _ledger_gap_rows(feeds: Feeds, left: DataFrame, right: DataFrame) -> DataFrame:
+    _, left_key, _, right_key = _sides(feeds)
+    gaps = rc.without_match(left.where(rc.unsettled(F.col("status"))), right, left_key, right_key)
+    return gaps.orderBy(F.col(_left(feeds).date_column).asc_nulls_last(), left_key)
+
+
+def _invoice_gap_rows(feeds: Feeds, left: DataFrame, right: DataFrame) -> DataFrame:
+    _, left_key, _, right_key = _sides(feeds)
+    gaps = rc.without_match(right, left, right_key, left_key)
+    return gaps.orderBy(F.col(_right(feeds).date_column).asc_nulls_last(), right_key)
+
+
+def _saved_results(spark: SparkSession, feeds: Feeds, results: dict, month: int = 3) -> dict[str, DataFrame]:
+    """The reconciliation reports over the stored snapshots; a source without one counts as empty."""
+    left_source, left_key, right_source, right_key = _sides(feeds)
+    left = _snapshot_or_empty(spark, feeds, results[left_source].store, left_source)
+    right = _snapshot_or_empty(spark, feeds, results[right_source].store, right_source)
     return {
-        "ledger_gaps": catalog.run_sql(spark, catalog.saved_sql("ledger_gaps")),
-        "invoice_gaps": catalog.run_sql(spark, catalog.saved_sql("invoice_gaps")),
-        "gap_counts": catalog.run_sql(spark, catalog.saved_sql("gap_counts")),
-        "status_distribution": catalog.run_sql(spark, catalog.saved_sql("status_distribution"), month=month),
+        "ledger_gaps": _ledger_gap_rows(feeds, left, right),
+        "invoice_gaps": _invoice_gap_rows(feeds, left, right),
+        "gap_counts": rc.gap_counts(rc.unmatched_keys(left, right, left_key, right_key)),
+        "status_distribution": rc.status_distribution(left, month),
     }
 
 
@@ -777,7 +801,7 @@ def saved_query_report(spark: SparkSession, folder: str) -> DataFrame:
     catalog.register_views(spark, {n: r.store for n, r in results.items()}, {s.name: s for s in feeds.sources})
     stamp = run_stamp()
     out = None
-    for query, df in _saved_results(spark).items():
+    for query, df in _saved_results(spark, feeds, results).items():
         manifest = reports.write_shaped(spark, df, f"{root}/reports", query, stamp)
         out = manifest if out is None else out.unionByName(manifest)
     return out
@@ -789,12 +813,13 @@ def monthly_close(spark: SparkSession, folder: str) -> DataFrame:
     root, results = _load_all(spark, feeds, "monthly_close")
     catalog.register_views(spark, {n: r.store for n, r in results.items()}, {s.name: s for s in feeds.sources})
     stamp = run_stamp()
-    saved = _saved_results(spark)
+    saved = _saved_results(spark, feeds, results)
     out = None
     for query in ("ledger_gaps", "invoice_gaps", "gap_counts"):
         manifest = reports.write_shaped(spark, saved[query], f"{root}/reports", query, stamp)
-        total = manifest.groupBy("query").agg(F.sum("n").cast("bigint").alias("n"))
-        part = total.select(F.col("query").alias("report"), "n")
+        # A global aggregate has a row even for a report without parts.
+        total = manifest.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
+        part = total.select(F.lit(query).alias("report"), "n")
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -8,9 +8,10 @@ tables survive the loss of any executor and also serve to cut long lineages.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,9 +37,13 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise RuntimeError(
-        "spark.checkpoint.dir is not set: jobs that store tables need a folder shared by all executors"
-    )
+    if not spark.sparkContext.master.startswith("local["):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: jobs that store tables need a folder shared by all executors"
+        )
+    # On a single machine every folder is shared.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="feedrecon-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -47,6 +52,16 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/feedrecon/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` into the shared folder and read it back.
+
+    Later steps then start from files that outlive any executor instead of repeating the work.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_stamp(moment: _dt.datetime | None = None) -> str:
     """Timestamp used in report names: YYYYMMDD_HHMMSS."""
     return (moment or _dt.datetime.now()).strftime("%Y%m%d_%H%M%S")

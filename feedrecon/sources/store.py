@@ -22,9 +22,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Refuse to list more distinct months than this on the driver: beyond it dates are not calendar months.
-MAX_TOUCHED_MONTHS = 100_000
-
 
 @dataclass(frozen=True)
 class SourceStore:
@@ -62,11 +59,12 @@ def _with_padded_months(df: DataFrame) -> DataFrame:
 def write_months(df: DataFrame, path: str) -> None:
     """Write rows under ``year=YYYY/month=MM``, replacing only the months present in ``df``.
 
-    No extra shuffle is added: each task writes one file per month it holds, after the local sort
-    the partitioned writer performs anyway.
+    Rows are gathered by month first, so the number of files follows the size of the data and not
+    the number of tasks; Spark splits months that are too large for one task.
     """
     (
         _with_padded_months(df)
+        .hint("rebalance", F.col("year"), F.col("month"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "snappy")
@@ -115,9 +113,7 @@ def months_filter(months: Iterable[tuple[int, int]]) -> Column:
 
 def touched_months(rows: DataFrame) -> list[tuple[int, int]]:
     """Distinct (year, month) of ``rows``; bounded by the calendar, so safe to bring to the driver."""
-    found = rows.select("year", "month").distinct().limit(MAX_TOUCHED_MONTHS + 1).collect()
-    if len(found) > MAX_TOUCHED_MONTHS:
-        raise ValueError("rows touch more months than a history can hold")
+    found = rows.select("year", "month").distinct().collect()
     return sorted((int(r["year"]), int(r["month"])) for r in found)
 
 

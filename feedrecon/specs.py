@@ -1,7 +1,7 @@
 """Configuration of sources and of the key pairing between them.
 
 Both come from small configuration tables (one row per source, one row per pairing). They are read
-once on the driver, with a hard bound on their size, and then drive every DataFrame expression.
+once on the driver and then drive every DataFrame expression.
 """
 
 from __future__ import annotations
@@ -10,9 +10,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# Configuration tables larger than this are refused: they would not be configuration.
-MAX_CONFIG_ROWS = 1000
-
 # Date formats a source may declare; anything else (or null) means "infer".
 FORMAT_YEAR_MONTH = "YYYYMM"
 FORMAT_DAY_FIRST = "DD-MM-YYYY"
@@ -57,13 +54,6 @@ class ReconSpec:
     right_key: str
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} holds more than {MAX_CONFIG_ROWS} rows; it is not a configuration table")
-    return rows
-
-
 def source_specs_from_table(df: DataFrame) -> tuple[SourceSpec, ...]:
     """Read the source configuration table, ordered by routing priority."""
     specs = [
@@ -76,7 +66,7 @@ def source_specs_from_table(df: DataFrame) -> tuple[SourceSpec, ...]:
             date_format=r["date_format"],
             sheet_index=int(r["sheet_index"] or 0),
         )
-        for r in _bounded_rows(df, "source configuration")
+        for r in df.collect()
     ]
     return tuple(sorted(specs, key=lambda s: (s.route_order, s.name)))
 
@@ -91,5 +81,5 @@ def recon_specs_from_table(df: DataFrame) -> tuple[ReconSpec, ...]:
             right_source=r["right_source"],
             right_key=r["right_key"],
         )
-        for r in _bounded_rows(df, "key pairing")
+        for r in df.collect()
     )
