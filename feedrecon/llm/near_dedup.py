@@ -152,21 +152,54 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return in_small_batches(both).mapInArrow(_compare, "a binary, b binary")
 
 
-def _untried_pairs(members: DataFrame, components: DataFrame, tried: DataFrame) -> DataFrame:
-    """Candidates that could still join two components: they share a band and were not compared.
+def _tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A token for each occurrence of each run, so that similarity is that of plain sets of tokens."""
+    hashes = WordHashes()
+    for batch in batches:
+        for text_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            runs, counts = shingle_counts(text.as_py(), hashes)
+            first = np.cumsum(counts) - counts
+            occurrence = (np.arange(counts.sum()) - np.repeat(first, counts)).astype(np.uint64)
+            tokens = _mixed(np.repeat(runs, counts) + occurrence * _ODD[40]).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"text_id": pa.array([text_id] * len(tokens), pa.binary()), "token": tokens})
+
 
-    In each band only texts outside its largest component are paired with the others, so a large
-    group that already hangs together costs nothing.
+def _untried_pairs(members: DataFrame, components: DataFrame, tried: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs that could still join two components: every link that was not tried is among them.
+
+    Only bands with several components matter, and in them the texts outside the largest one. Two
+    similar texts must share one of their rarest tokens, a fifth of each. What keeps a text apart
+    from the copies around it is mostly tokens that no other text has, so few pairs are left.
     """
     label = F.coalesce("component", "text_id").alias("component")
     placed = members.join(components.withColumnRenamed("node", "text_id"), "text_id", "left").select("band", "text_id", label)
     sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
-    split = stored(placed.join(largest.where("parts > 1").drop("parts"), "band"), "split-bands")
-    outside = split.where("component != largest").select("band", F.col("text_id").alias("x"), F.col("component").alias("of_x"))
-    pairs = outside.join(split, "band").where("component != of_x and (component = largest or x < text_id)")
+    largest = sizes.groupBy("band").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("parts")
+    )
+    split = placed.join(largest.where("parts > 1"), "band").groupBy("text_id", "component")
+    open_texts = stored(split.agg(F.max(F.expr("component != largest")).alias("outside")), "open-texts")
+
+    read = in_small_batches(texts.join(open_texts.select("text_id"), "text_id").select("text_id", "text"))
+    tokens = stored(read.mapInArrow(_tokens, "text_id binary, token long"), "tokens")
+    common = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    rarest = F.row_number().over(Window.partitionBy("text_id").orderBy("n", "token"))
+    lengths = tokens.groupBy("text_id").agg(F.count(F.lit(1)).alias("length"))
+    ranked = tokens.join(common, "token").withColumn("rank", rarest).where("n > 1").join(lengths, "text_id")
+    # Of n tokens, a similar text can lack n - 0.8 n; the float may round either way, so one more is kept.
+    needed = F.floor(F.col("length") * (1 - SIMILARITY)) + 2
+    prefix = stored(ranked.where(F.col("rank") <= needed).join(open_texts, "text_id"), "rarest-tokens")
+
+    outside = prefix.where("outside").select(
+        "token", F.col("text_id").alias("x"), F.col("component").alias("of_x"), F.col("rank").alias("rank_x"), F.col("length").alias("length_x")
+    )
+    # What follows the first token that two texts share must suffice for the similarity.
+    most_shared = 1 + F.least(F.col("length_x") - F.col("rank_x"), F.col("length") - F.col("rank"))
+    least_shared = (F.col("length_x") + F.col("length")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    apart = F.expr("component != of_x and (not outside or x < text_id)")
+    pairs = outside.join(prefix, "token").where(apart & (most_shared >= least_shared))
     ordered = pairs.select(F.least("x", "text_id").alias("a"), F.greatest("x", "text_id").alias("b")).distinct()
-    return ordered.join(tried, ["a", "b"], "left_anti")
+    return stored(ordered.join(tried, ["a", "b"], "left_anti"), "late-pairs")
 
 
 def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -181,20 +214,23 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     read = documents.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("text_id", F.unhex(F.md5("text")))
     signed = in_small_batches(read.select("text_id", "text")).mapInArrow(_sign, "text_id binary, bands array<long>")
     bands = stored(signed.distinct(), "signatures").select("text_id", F.explode("bands").alias("band"))
-    # The first and the last text of each band meet all others; most groups hang together after that.
-    ends = bands.groupBy("band").agg(F.min("text_id").alias("first"), F.max("text_id").alias("last"))
-    members = stored(bands.join(stored(ends.where("first != last"), "shared-bands"), "band"), "band-members")
+    shared = stored(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "shared-bands")
+    joined = bands.join(shared, "band")
+    # A text that shares its bands with many others is close to what they are copies of.
+    central = joined.groupBy("text_id").agg(F.sum("n").alias("centrality"))
+    members = stored(joined.drop("n").join(central, "text_id"), "band-members")
+    heads = members.groupBy("band").agg(F.max(F.struct("centrality", "text_id"))["text_id"].alias("head"))
     tried = stored(
-        members.select("text_id", F.explode(F.array("first", "last")).alias("end"))
-        .where("text_id != end")
-        .select(F.least("text_id", "end").alias("a"), F.greatest("text_id", "end").alias("b"))
+        members.join(heads, "band")
+        .where("text_id != head")
+        .select(F.least("text_id", "head").alias("a"), F.greatest("text_id", "head").alias("b"))
         .distinct(),
         "pairs",
     )
     candidates = members.select("text_id").distinct()
     texts = stored(read.groupBy("text_id").agg(F.first("text").alias("text")).join(candidates, "text_id"), "candidate-texts")
     components = connected_components(_linked(tried, texts))
-    rest = _linked(_untried_pairs(members, components, tried), texts)
+    rest = _linked(_untried_pairs(members, components, tried, texts), texts)
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
 
     copies = read.groupBy("text_id").agg(F.min("id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
