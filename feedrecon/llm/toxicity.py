@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from feedrecon.llm.shared import in_small_batches
 
 #: Labelled documents that the classifier is fitted on, and characters read of them in all, at most.
-TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 10_000, 50_000_000
+TRAINING_DOCUMENTS, TRAINING_CHARACTERS = 5_000, 20_000_000
 FEATURES = 1 << 18
 ROUNDS, LEARNING_RATE, DECAY = 600, 1.0, 3e-6
 #: A feature counts if this many training documents have it, and so many standard deviations more of
@@ -97,7 +98,7 @@ def fit(texts: Iterable[str], labels: Iterable[int]) -> SentenceModel:
     if not len(labels) or labels.min() == labels.max():
         return SentenceModel(np.zeros(FEATURES, np.float32), 40.0 if len(labels) and labels[0] else -40.0)
     known: dict[str, list[int]] = {}
-    document, sizes, features = [], [], []
+    document, sizes, features = array("q"), array("q"), array("i")
     for number, text in enumerate(texts):
         for sentence in _SENTENCE.findall(text):
             found = set()
@@ -107,8 +108,8 @@ def fit(texts: Iterable[str], labels: Iterable[int]) -> SentenceModel:
                 found.update(known[word])
             document.append(number)
             sizes.append(len(found))
-            features.append(np.fromiter(found, np.int32, len(found)))
-    document, feature = np.array(document, np.int64), np.concatenate([*features, np.zeros(0, np.int32)])
+            features.extend(found)
+    document, feature = np.array(document), np.array(features)
     sentence = np.repeat(np.arange(len(sizes)), sizes)
     kept = _telling_features(document[sentence], feature, labels)[feature]
     feature, sentence = feature[kept], sentence[kept]
