@@ -23,7 +23,7 @@ from feedrecon.llm.shared import in_small_batches, number_within, stored
 
 END_OF_DOCUMENT = 0
 #: Chunks of text whose token ids a worker remembers, and the longest chunk worth remembering.
-REMEMBERED_CHUNKS, LONGEST_REMEMBERED = 400_000, 40
+REMEMBERED_CHUNKS, LONGEST_REMEMBERED = 1_000_000, 40
 
 
 class ChunkIds(dict):
