@@ -7,19 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedrecon.session import new_run_dir
+from feedrecon.session import stored
 
-BATCH_ROWS = 500
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` into the cluster's shared folder and read it back.
+__all__ = ["in_small_batches", "number_within", "stored"]
 
-    Later steps then start from files that outlive any executor instead of repeating the work.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+BATCH_ROWS = 500
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
