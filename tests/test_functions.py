@@ -60,3 +60,9 @@ def test_canonical_key_numbers(spark):
 def test_loose_key(spark):
     df = spark.createDataFrame([(" lx001cn ",), ("700.0",), ("A.0",)], "k string")
     assert [r[0] for r in df.select(loose_key(F.col("k"))).collect()] == ["LX001CN", "700", "A.0"]
+
+
+def test_a_trailing_line_break_is_not_ignored(spark):
+    df = spark.createDataFrame([("202305\n", "700.0\n")], "period string, key string")
+    row = df.select(parse_yyyymm(F.col("period")).alias("p"), canonical_key(F.col("key")).alias("k")).first()
+    assert row.p is None and row.k == "700.0\n"

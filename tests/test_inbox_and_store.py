@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedrecon.operators.ordering import global_rank, running_totals
 from feedrecon.plans import stages
 from feedrecon.plans.ingest import load, upsert_history
-from feedrecon.sources.store import read_months, store_for
+from feedrecon.sources.store import read_months, store_for, write_months
 from feedrecon.sources.tables import Feeds
 from feedrecon.specs import ReconSpec, SourceSpec
 
@@ -125,3 +125,18 @@ def test_views_fall_back_to_history_and_skip_empty_sources(spark, scratch):
     assert sizes == {"ledger": ("history", 2), "ledger_history": ("history", 3)}
     latest = {r.tracking_no: r.status for r in spark.table("ledger").collect()}
     assert latest == {"K1": "b", "K2": "c"}
+
+
+def test_ranks_of_many_rows_are_gapless(spark):
+    rows = spark.range(200_000).selectExpr("lpad(cast(id * 7919 % 200000 as string), 6, '0') as name", "repeat('x', 20) as payload")
+    ranked = global_rank(rows, ["name"], "rank", slices=16)
+    assert ranked.where("rank != cast(name as int) + 1").count() == 0
+    assert ranked.select("rank").distinct().count() == 200_000
+
+
+def test_months_are_written_in_few_files(spark, scratch):
+    rows = spark.range(2000).repartition(50).selectExpr("id", "2024 as year", "cast(id % 6 + 1 as int) as month")
+    write_months(rows, f"{scratch}/history")
+    back = spark.read.parquet(f"{scratch}/history")
+    assert back.count() == 2000
+    assert len(back.inputFiles()) == 6
