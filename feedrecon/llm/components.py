@@ -30,12 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             )
         before = marks
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        around = both.groupBy("a").agg(F.min("b").alias("least"))
+        # Stored sides let Spark split a node with very many links over several tasks.
+        around = stored(both.groupBy("a").agg(F.min("b").alias("least")), "least-neighbours")
         larger = _towards_least(both.where("b > a"), around).select(
             F.col("b").alias("a"), F.least("a", "least").alias("b")
         )
-        larger = larger.distinct()
-        below = larger.groupBy("a").agg(F.min("b").alias("least"))
+        larger = stored(larger.distinct(), "larger-neighbours")
+        below = stored(larger.groupBy("a").agg(F.min("b").alias("least")), "least-below")
         smaller = _towards_least(larger, below).select(F.col("b").alias("a"), F.col("least").alias("b"))
         joined = smaller.unionByName(below.select("a", F.col("least").alias("b"))).where("a != b")
         edges = stored(joined.distinct(), "links")

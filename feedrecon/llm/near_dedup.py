@@ -177,7 +177,7 @@ def _untried_pairs(members: DataFrame, components: DataFrame, tried: DataFrame,
     largest = sizes.groupBy("band").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("parts")
     )
-    split = placed.join(largest.where("parts > 1"), "band").groupBy("text_id", "component")
+    split = placed.join(stored(largest.where("parts > 1"), "split-bands"), "band").groupBy("text_id", "component")
     open_texts = stored(split.agg(F.max(F.expr("component != largest")).alias("outside")), "open-texts")
 
     read = in_small_batches(texts.join(open_texts.select("text_id"), "text_id").select("text_id", "text"))
@@ -219,7 +219,8 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     # A text that shares its bands with many others is close to what they are copies of.
     central = joined.groupBy("text_id").agg(F.sum("n").alias("centrality"))
     members = stored(joined.drop("n").join(central, "text_id"), "band-members")
-    heads = members.groupBy("band").agg(F.max(F.struct("centrality", "text_id"))["text_id"].alias("head"))
+    # Spark splits a band with very many texts over several tasks only if both sides come from a shuffle.
+    heads = stored(members.groupBy("band").agg(F.max(F.struct("centrality", "text_id"))["text_id"].alias("head")), "heads")
     tried = stored(
         members.join(heads, "band")
         .where("text_id != head")
@@ -234,10 +235,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
 
     copies = read.groupBy("text_id").agg(F.min("id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
-    named = copies.join(components.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
-        "component", F.coalesce("component", "text_id")
-    )
-    classes = named.groupBy("component").agg(F.min("least_id").alias("class_id"), F.sum("copies").alias("class_size"))
+    in_component = copies.join(components.withColumnRenamed("node", "text_id"), "text_id", "left")
+    named = stored(in_component.withColumn("component", F.coalesce("component", "text_id")), "components")
+    sizes = named.groupBy("component").agg(F.min("least_id").alias("class_id"), F.sum("copies").alias("class_size"))
+    classes = stored(sizes, "class-sizes")
     by_text = stored(named.join(classes, "component").select("text_id", "class_id", "class_size"), "classes")
     return read.select(F.col("id").alias(id_col), "text_id").join(by_text, "text_id").select(
         id_col, "text_id", "class_id", "class_size"
