@@ -3,8 +3,8 @@
 A value whose first 31 characters no other value shares is labelled with exactly those
 characters; a missing value is labelled ``NULL`` unless a value spells it. Values whose prefixes
 collide keep a shorter prefix of themselves followed by ``~`` and a tag of 20 digits from a
-hash of the whole value. Group sizes are found with aggregates, so no group of colliding values is
-ever gathered into one task.
+hash of the whole value. The sizes of colliding groups are counted and stored before they are joined
+back, so adaptive execution can split a large group over several tasks.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedrecon.session import stored
+
 MAX_LABEL = 31
 NULL_LABEL = "NULL"
 _TAG = 20
@@ -28,7 +30,7 @@ def group_labels(values: DataFrame, column: str, label: str = "label") -> DataFr
     based = distinct.withColumn(
         "_base", F.coalesce(F.substring("value", 1, MAX_LABEL), F.lit(NULL_LABEL))
     )
-    sizes = based.groupBy("_base").agg(F.count("value").alias("_values"))
+    sizes = stored(based.groupBy("_base").agg(F.count("value").alias("_values")), "label-sizes")
     joined = based.join(sizes, "_base")
     unique = (F.col("value").isNotNull() & (F.col("_values") == 1)) | (
         F.col("value").isNull() & (F.col("_values") == 0)

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedrecon.session import stored
+
 # Arrival order of a sheet row: its delivery's position in load order, then its row in the sheet.
 ARRIVAL = ("batch_key", "row_seq")
 
@@ -35,11 +37,13 @@ def latest_month_per_key(history: DataFrame, keys: Sequence[str], tie_break: Seq
 def superseded_rows(valid: DataFrame, keys: Sequence[str], arrival: Sequence[str] = ARRIVAL) -> DataFrame:
     """Valid rows that lost to a later arrival of their (keys, year, month), with the winner's id.
 
-    The winner per group is found by an aggregate (partial before the shuffle), then joined back.
+    The winner per group is found by an aggregate (partial before the shuffle), stored, and joined
+    back. Adaptive execution splits a join only between two plain shuffles, so without the stored
+    copy all rows of a placeholder key would meet in one task.
     """
     group = [*keys, "year", "month"]
     ident = F.struct(*[F.col(c) for c in arrival], F.col("file_id"))
-    winners = valid.groupBy(*group).agg(F.max(ident).alias("_win"))
+    winners = stored(valid.groupBy(*group).agg(F.max(ident).alias("_win")), "winners")
     rows = valid.select(*group, "file_id", *arrival).dropDuplicates(["file_id", "row_seq"])
     joined = rows.join(winners, group)
     lost = joined.where(F.struct(*[F.col(c) for c in arrival], F.col("file_id")) != F.col("_win"))

@@ -154,3 +154,26 @@ def test_numeric_and_text_keys_match_by_canonical_text(spark):
     rs = latest_month_per_key(keep_last_arrival(valid_only(apply_row_rules(right, txt)), ("w",), ORDER), ("w",))
     got = sorted((r.gap, r.key) for r in rc.unmatched_keys(ls, rs, "k", "w").collect())
     assert got == [("invoice_only", "007"), ("ledger_only", "7")]
+
+
+def test_superseded_rows_of_a_hot_key_are_split(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        rows = spark.range(60_000).selectExpr(
+            "id % 50 AS file_id", "id AS row_seq", "id % 50 AS batch_key", "if(id % 10 < 9, 'none', string(id)) AS k", "2026 AS year", "1 AS month"
+        )
+        lost = superseded_rows(rows.repartition(8), ["k"])
+        assert len(lost.collect()) == 53_999
+        assert "skewed" in lost._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
