@@ -8,6 +8,8 @@ form exists only to diagnose such near misses.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +32,12 @@ def canonical_key(c: Column, data_type: T.DataType | None = None) -> Column:
     return F.when(text.contains("."), F.regexp_replace(text, _WHOLE_NUMBER_TEXT, "$1")).otherwise(text)
 
 
+def key_text(columns: Sequence[str]) -> Column:
+    """One text for a record's key: the column's own text, or a JSON array if there are several."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return texts[0] if len(texts) == 1 else F.to_json(F.array(*texts))
+
+
 def loose_key(c: Column) -> Column:
     """Key with surrounding white space removed, upper-cased, and a numeric ``.0`` tail dropped."""
     return F.regexp_replace(F.upper(strip_white(c.cast("string"))), _WHOLE_NUMBER_TEXT, "$1")

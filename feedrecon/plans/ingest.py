@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from feedrecon.operators.consolidate import keep_last_arrival, latest_month_per_key
 from feedrecon.operators.validate import REASON
 from feedrecon.plans import stages
+from feedrecon.session import stored as stored_copy
 from feedrecon.sources.store import (
     SourceStore,
     months_filter,
     read_months,
+    read_table_or_none,
     store_for,
     touched_months,
     write_months,
@@ -80,6 +82,19 @@ def rebuild_snapshot(spark: SparkSession, keys: tuple[str, ...], store: SourceSt
     return spark.read.parquet(store.snapshot)
 
 
+def write_records(records: DataFrame, delivered: DataFrame, path: str) -> None:
+    """Store records about deliveries (by ``file_id``); those of deliveries loaded earlier stay.
+
+    A delivery loaded again has its earlier records replaced, also by none.
+    """
+    earlier = read_table_or_none(records.sparkSession, path)
+    if earlier is not None:
+        kept = earlier.join(delivered.select("file_id").distinct(), "file_id", "left_anti")
+        # The table cannot be read while it is replaced.
+        records = stored_copy(records.unionByName(kept), "records")
+    write_table(records, path)
+
+
 def _load_source(spark: SparkSession, feeds: Feeds, delivered: DataFrame, root: str, name: str, snapshot: bool) -> LoadResult:
     spec = feeds.spec(name)
     store = store_for(root, name)
@@ -93,8 +108,8 @@ def _load_source(spark: SparkSession, feeds: Feeds, delivered: DataFrame, root:
     # The reject tables do not depend on the history, so all three writes proceed together.
     with ThreadPoolExecutor(max_workers=3) as pool:
         main = pool.submit(history_then_snapshot)
-        rejects = pool.submit(write_table, stages.rejects(feeds, delivered, (name,)), store.rejects)
-        quarantine = pool.submit(write_table, stages.reject_rows(feeds, delivered, (name,)), store.quarantine)
+        rejects = pool.submit(write_records, stages.rejects(feeds, delivered, (name,)), delivered, store.rejects)
+        quarantine = pool.submit(write_records, stages.reject_rows(feeds, delivered, (name,)), delivered, store.quarantine)
         rejects.result()
         quarantine.result()
         return LoadResult(name, store, main.result())

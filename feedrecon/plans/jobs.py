@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrecon.functions.dates import parse_day_first, parse_inferred, parse_yyyymm
-from feedrecon.functions.keys import canonical_key, loose_key
+from feedrecon.functions.keys import canonical_key, key_text, loose_key
 from feedrecon.functions.labels import group_labels
 from feedrecon.operators import reconcile as rc
 from feedrecon.operators.consolidate import keep_last_arrival, latest_month_per_key, superseded_rows
@@ -100,7 +100,7 @@ def _valid_sheet_months(feeds: Feeds, delivered: DataFrame) -> DataFrame:
     out = None
     for spec in feeds.sources:
         rows = stages.valid_rows(feeds, spec.name, delivered).select(
-            "file_id", "row_seq", F.lit(spec.name).alias("source"), F.col(spec.key_columns[0]).alias("key"), "year", "month"
+            "file_id", "row_seq", F.lit(spec.name).alias("source"), key_text(spec.key_columns).alias("key"), "year", "month"
         )
         out = rows if out is None else out.unionByName(rows)
     return out.dropDuplicates(["source", "file_id", "row_seq"])
@@ -330,10 +330,10 @@ def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     _, results = _load_all(spark, feeds, "ingest_batch")
     out = None
     for name, res in results.items():
-        key = feeds.spec(name).key_columns[0]
+        keys = feeds.spec(name).key_columns
         hist = _history_or_empty(spark, feeds, res.store, name)
         counts = hist.groupBy("year", "month").agg(
-            F.count(F.lit(1)).alias("n"), F.count_distinct(F.col(key)).alias("keys")
+            F.count(F.lit(1)).alias("n"), F.count_distinct(*keys).alias("keys")
         )
         part = counts.select(F.lit(name).alias("source"), "year", "month", "n", "keys")
         out = part if out is None else out.unionByName(part)

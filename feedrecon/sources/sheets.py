@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedrecon.functions.dates import parse_date
+from feedrecon.functions.keys import key_text
 from feedrecon.operators.validate import BAD_DATE, MISSING_COLUMN, NULL_KEY, REASON, apply_row_rules
 from feedrecon.specs import SourceSpec
 from feedrecon.sources.tables import SHEET_COLUMNS
@@ -69,6 +70,6 @@ def sheet_reasons(lines: DataFrame, deliveries: DataFrame, spec: SourceSpec) ->
         .when(null_key, F.lit(NULL_KEY))
         .when(parsed.isNull(), F.lit(BAD_DATE))
         .alias(REASON),
-        F.col(spec.key_columns[0]).cast("string").alias("raw_key"),
+        key_text(spec.key_columns).alias("raw_key"),
         F.col(spec.date_column).cast("string").alias("raw_date"),
     )

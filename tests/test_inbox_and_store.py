@@ -140,3 +140,22 @@ def test_months_are_written_in_few_files(spark, scratch):
     back = spark.read.parquet(f"{scratch}/history")
     assert back.count() == 2000
     assert len(back.inputFiles()) == 6
+
+
+def test_later_load_keeps_earlier_reject_records(spark, scratch):
+    files = [(1, "ledger a.xlsx", HEADER), (2, "ledger b.xlsx", HEADER)]
+    feeds = _feeds(spark, files, [(1, 1, None, "202601", "a"), (1, 2, "K", "202601", "a"), (2, 1, "K", "bad", "b")])
+    for file_id in (1, 2, 2):
+        load(spark, feeds.restrict(F.col("file_id") == file_id), scratch, sources=("ledger",), snapshot=False)
+    store = store_for(scratch, "ledger")
+    counts = spark.read.parquet(store.rejects).select("file_id", "null_keys", "bad_dates", "valid").collect()
+    assert sorted(map(tuple, counts)) == [(1, 1, 0, 1), (2, 0, 1, 0)]
+    rows = spark.read.parquet(store.quarantine).select("file_id", "row_seq", "reason").collect()
+    assert sorted(map(tuple, rows)) == [(1, 1, "null_key"), (2, 1, "bad_date")]
+
+
+def test_quarantine_names_all_parts_of_a_key(spark):
+    spec = SourceSpec("ledger", 1, "ledger", ("tracking_no", "status"), "period_raw", "YYYYMM")
+    feeds = _feeds(spark, [(1, "ledger a.xlsx", HEADER)], [(1, 1, "K", "202601", None), (1, 2, "K", "202601", "a")])
+    feeds = Feeds(files=feeds.files, lines=feeds.lines, sources=(spec, INVOICE), pairs=(PAIR,))
+    assert [(r.row_seq, r.raw_key) for r in stages.reject_rows(feeds, sources=("ledger",)).collect()] == [(1, '["K",null]')]
