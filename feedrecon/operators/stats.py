@@ -37,21 +37,33 @@ def top_keys(rows: DataFrame, key: str, k: int, group: str | None = None) -> Dat
     totals = counts.groupBy(*names).agg(F.sum("n").alias("_total"))
     w = Window.partitionBy(*names).orderBy(F.col("n").desc(), F.col(key).asc())
     ranked = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    # One total per group: a small side, joined on the group.
-    joined = ranked.join(F.broadcast(totals), names)
+    joined = ranked.join(totals, names)
     out = [group] if group else []
     return joined.select(*out, F.col("rank").cast("int"), key, "n", (F.col("n") / F.col("_total")).alias("share"))
 
 
+def _merged(counts: list[pa.Table]) -> pa.Table:
+    summed = pa.concat_tables(counts).group_by("key").aggregate([("n", "sum")])
+    return summed.select(["key", "n_sum"]).rename_columns(["key", "n"])
+
+
 def _partition_summary(min_fraction: float):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [pa.Table.from_batches([b]) for b in batches]
-        if not tables:
+        counts, rows, merged = [], 0, 0
+        for batch in batches:
+            found = pc.value_counts(batch.column(0))
+            counts.append(pa.table({"key": found.field("values"), "n": found.field("counts")}))
+            rows += len(batch)
+            # Merging whenever the counts have doubled keeps both memory and work in proportion to the keys.
+            if sum(map(len, counts)) > 2 * merged:
+                counts = [_merged(counts)]
+                merged = len(counts[0])
+        if not counts:
+            return
+        summary = _merged(counts).combine_chunks().to_batches()
+        if not summary:
             return
-        keys = pa.concat_tables(tables).column("key")
-        rows = len(keys)
-        counts = pc.value_counts(keys)
-        values, n = counts.field("values"), counts.field("counts")
+        values, n = summary[0].columns
         keep = pc.greater_equal(n, max(1.0, rows * min_fraction))
         yield pa.RecordBatch.from_arrays(
             [pc.filter(values, keep), pc.cast(pc.filter(n, keep), pa.int64()), pa.nulls(int(pc.sum(keep).as_py() or 0), pa.int64())],

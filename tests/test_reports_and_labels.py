@@ -27,6 +27,11 @@ def test_split_report_round_trip(spark, scratch):
     assert got == [("NULL", "K3"), ("invoice_only", "K2"), ("ledger_only", "K1")]
 
 
+def test_group_without_text_keeps_its_empty_label(spark, scratch):
+    df = spark.createDataFrame([("", "K1"), (None, "K2")], "gap string, key string")
+    assert sorted((r.part, r.key) for r in reports.write_parts(df, f"{scratch}/r", "gap").collect()) == [("", "K1"), ("NULL", "K2")]
+
+
 def test_empty_flat_report(spark, scratch):
     df = spark.createDataFrame([], "key string, n long")
     path = reports.write_flat(df, scratch, "empty", "20260101_000000")
