@@ -14,7 +14,7 @@ from feedrecon.llm.near_dedup import near_duplicates
 from feedrecon.llm.packing import pack_documents
 from feedrecon.llm.secrets import find_secrets, spans_text
 from feedrecon.llm.sharding import shard_records
-from feedrecon.llm.toxicity import SentenceModel, fit_on, score_documents
+from feedrecon.llm.toxicity import TRAINING_DOCUMENTS, SentenceModel, fit_on, score_documents
 from feedrecon.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, site_rule
 from feedrecon.llm.warc import archive_pages
 
@@ -53,10 +53,15 @@ def is_held_out(id_col: str = "doc_id") -> Column:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> SentenceModel:
-    """Fitted on the labelled documents that are not held out."""
-    labels = _table(spark, folder, "labels").where(~is_held_out()).select("doc_id", "toxic")
+    """Fitted on a sample of the labelled documents that are not held out.
+
+    The sample is drawn from the labels, at most ``TRAINING_DOCUMENTS`` of them, so only its own
+    texts leave the scan of the documents.
+    """
+    labels = _table(spark, folder, "labels").where(~is_held_out()).select("doc_id", "toxic").dropna()
+    sample = labels.orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_DOCUMENTS)
     texts = _table(spark, folder, "documents").select("doc_id", "text")
-    return fit_on(texts.join(labels, "doc_id"))
+    return fit_on(texts.join(F.broadcast(sample), "doc_id"))
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
