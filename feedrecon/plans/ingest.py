@@ -105,14 +105,16 @@ def _load_source(spark: SparkSession, feeds: Feeds, delivered: DataFrame, root:
             rebuild_snapshot(spark, spec.key_columns, store)
         return touched
 
-    # The reject tables do not depend on the history, so all three writes proceed together.
+    # The rejects do not depend on the history, so all three are worked out together.
     with ThreadPoolExecutor(max_workers=3) as pool:
         main = pool.submit(history_then_snapshot)
-        rejects = pool.submit(write_records, stages.rejects(feeds, delivered, (name,)), delivered, store.rejects)
+        counts = pool.submit(stored_copy, stages.rejects(feeds, delivered, (name,)), "reject-counts")
         quarantine = pool.submit(write_records, stages.reject_rows(feeds, delivered, (name,)), delivered, store.quarantine)
-        rejects.result()
         quarantine.result()
-        return LoadResult(name, store, main.result())
+        touched = main.result()
+    # The counts also tell which deliveries the store holds, so they come last.
+    write_records(counts.result(), delivered, store.rejects)
+    return LoadResult(name, store, touched)
 
 
 def load(

@@ -172,19 +172,23 @@ def key_to_string(spark: SparkSession, folder: str) -> DataFrame:
     feeds = _feeds(spark, folder)
     raw = None
     for spec in feeds.sources:
-        lines = feeds.lines[spec.name]
-        keys = lines.select(F.col(spec.key_columns[0]).cast("string").alias("raw_key"))
-        raw = keys if raw is None else raw.unionByName(keys)
+        for column in spec.key_columns:
+            keys = feeds.lines[spec.name].select(F.col(column).cast("string").alias("raw_key"))
+            raw = keys if raw is None else raw.unionByName(keys)
     distinct = raw.where(F.col("raw_key").isNotNull()).distinct()
     return distinct.select("raw_key", canonical_key(F.col("raw_key")).alias("canonical"))
 
 
+def _has_key(spec: SourceSpec) -> Column:
+    return reduce(Column.__and__, [F.col(k).isNotNull() for k in spec.key_columns])
+
+
 def drop_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Sheet rows of accepted ledger deliveries that have a key, with the key as given."""
     feeds = _feeds(spark, folder)
     spec = _left(feeds)
     rows = routed_rows(feeds.lines[spec.name], stages.deliveries(feeds), spec)
-    kept = rows.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in spec.key_columns]))
+    kept = rows.where(_has_key(spec))
     return kept.select("file_id", "row_seq", *spec.key_columns).dropDuplicates(["file_id", "row_seq"])
 
 
@@ -489,18 +493,18 @@ def snapshot_changes(spark: SparkSession, folder: str, cutoff: _dt.datetime = DE
     rebuild_snapshot(spark, spec.key_columns, store)
     new = spark.read.parquet(store.snapshot)
     old = read_table_or_none(spark, f"{root}/snapshot_run1")
-    key = spec.key_columns[0]
+    keys = spec.key_columns
     if old is None:
-        return new.select(key, F.lit("insert").alias("change"), F.lit(None).cast("int").alias("old_year"),
+        return new.select(*keys, F.lit("insert").alias("change"), F.lit(None).cast("int").alias("old_year"),
                           F.lit(None).cast("int").alias("old_month"), F.col("year").alias("new_year"), F.col("month").alias("new_month"))
     o = old.select(*[F.col(c).alias(f"_o_{c}") for c in old.columns])
-    joined = new.join(o, new[key] == o[f"_o_{key}"], "left")
+    joined = new.join(o, [new[key] == o[f"_o_{key}"] for key in keys], "left")
     same = F.lit(True)
     for c in new.columns:
         same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    change = F.when(F.col(f"_o_{key}").isNull(), F.lit("insert")).when(~same, F.lit("update"))
+    change = F.when(F.col(f"_o_{keys[0]}").isNull(), F.lit("insert")).when(~same, F.lit("update"))
     return joined.select(
-        F.col(key),
+        *keys,
         change.alias("change"),
         F.col("_o_year").alias("old_year"),
         F.col("_o_month").alias("old_month"),
@@ -831,9 +835,9 @@ HOT_KEY_SHARE = 0.01
 
 def _distinct_sheet_keys(feeds: Feeds, source: str) -> DataFrame:
     """Distinct sheet rows of a source's line table with a non-null key, the key as given."""
-    key = feeds.spec(source).key_columns[0]
-    rows = feeds.lines[source].select("file_id", "row_seq", F.col(key).cast("string").alias("key"))
-    return rows.where(F.col("key").isNotNull()).dropDuplicates(["file_id", "row_seq"])
+    spec = feeds.spec(source)
+    rows = feeds.lines[source].where(_has_key(spec)).select("file_id", "row_seq", key_text(spec.key_columns).alias("key"))
+    return rows.dropDuplicates(["file_id", "row_seq"])
 
 
 def hot_keys(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -855,7 +859,7 @@ def approx_hot_keys(spark: SparkSession, folder: str, min_share: float = HOT_KEY
     feeds = _feeds(spark, folder)
     spec = _left(feeds)
     rows = _distinct_sheet_keys(feeds, spec.name)
-    return heavy_hitters(rows, F.col("key"), min_share).select(F.col("key").alias(spec.key_columns[0]), "share")
+    return heavy_hitters(rows, F.col("key"), min_share).select(F.col("key").alias("_".join(spec.key_columns)), "share")
 
 
 def approx_distinct_keys_by_month(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
