@@ -1,42 +1,75 @@
 """Recognition of licences by their sentences.
 
-Sentences are normalised (case, spacing and punctuation don't count) and looked up among known
-licence sentences. What a document says is then a sequence of sentence identifiers, and ordered
-rules name the licence: specific sequences stand before the general ones that they contain, and
-identifiers that a rule has used up are not read again.
+A text is searched for whole licence sentences, from the start of a sentence or line to the end of
+one; case, spacing, punctuation and line breaks inside don't count. What a document says is then a
+sequence of sentence identifiers, and ordered rules name the licence: specific sequences stand
+before the general ones that they contain, and identifiers that a rule has used up are not read again.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Identifier and wording of sentences that grant or describe a licence.
+_GPL_TERMS = "~ is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
+_FSF = "as published by the Free Software Foundation"
+#: Identifier and wording of sentences that grant or describe a licence. ``*`` stands for a name of up
+#: to 12 words, ``~`` for one on a single line; what is in brackets can be missing, so that a notice
+#: cut to its opening is known too.
 LICENSE_SENTENCES = [
-    ("ApacheGrant2", "Licensed under the Apache License, Version 2.0"),
-    ("ApacheGrant2", 'Licensed under the Apache License, Version 2.0 (the "License")'),
+    ("ApacheGrant2", 'Licensed under the Apache License, Version 2.0 [(the "License")]'),
     ("ApacheComply", "you may not use this file except in compliance with the License"),
-    ("ApacheCopy", "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    ("ApacheCopy", "You may obtain a copy of the License at http[s]://www.apache.org/licenses/LICENSE-2.0"),
     ("MitGrant", "Released under the MIT License"),
-    ("MitGrant", "Licensed under the MIT License"),
-    ("MitGrant", "This project is licensed under the MIT License"),
-    ("MitPermission", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GplGrant3", "This work is licensed under the GNU General Public License, version 3"),
-    ("GplGrant3", "Licensed under the GNU General Public License, version 3"),
-    ("GplGrant2", "Licensed under the GNU General Public License, version 2"),
-    ("GplGrant2", "This work is licensed under the GNU General Public License, version 2"),
+    ("MitGrant", "[This project is] licensed under the MIT License"),
+    (
+        "MitPermission",
+        "[Copyright ~] Permission is hereby granted, free of charge, to any person obtaining a copy of this software [and "
+        'associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
+        "to permit persons to whom the Software is furnished to do so, subject to the following conditions]",
+    ),
+    ("GplGrant3", "[This work is] licensed under the GNU General Public License, version 3"),
+    ("GplGrant2", "[This work is] licensed under the GNU General Public License, version 2"),
+    ("GplNotice3", f"{_GPL_TERMS} {_FSF}, [either] version 3 [of the License], or (at your option) any later version"),
+    ("GplNotice2", f"{_GPL_TERMS} {_FSF}; [either] version 2 [of the License], or (at your option) any later version"),
+    ("GplGrant3", f"{_GPL_TERMS} {_FSF}, version 3 [of the License]"),
+    ("GplGrant2", f"{_GPL_TERMS} {_FSF}; version 2 [of the License]"),
+    ("GplGrant3", f"{_GPL_TERMS}, version 3, {_FSF}"),
+    ("GplGrant2", f"{_GPL_TERMS}, version 2, {_FSF}"),
+    # The LGPL and AGPL begin like this as well, so the opening alone names no licence.
     ("GplRedistribute", "This program is free software: you can redistribute it and/or modify it"),
     ("LaterVersion", "or (at your option) any later version"),
     ("CcByNc4", "Licensed under CC BY-NC 4.0"),
     ("CcBy4", "Licensed under CC BY 4.0"),
     ("CcBySa4", "Licensed under CC BY-SA 4.0"),
-    ("BsdForms", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("BsdEndorse", "Neither the name of the copyright holder nor the names of its contributors may be used"),
-    ("NoWarranty", "THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND"),
+    (
+        "BsdForms",
+        "[Copyright ~] Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "[provided that the following conditions are met]",
+    ),
+    (
+        "BsdAdvertise",
+        "All advertising materials mentioning features or use of this software must display the following acknowledgement",
+    ),
+    (
+        "BsdEndorse",
+        "Neither the name of * nor the names of its contributors may be used "
+        "[to endorse or promote products derived from this software without specific prior written permission]",
+    ),
+    (
+        "NoWarranty",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND [, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO '
+        "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT]",
+    ),
     ("AllRights", "All rights reserved"),
 ]
 #: Licence and the identifiers that name it, in this order; other identifiers may stand between them.
 LICENSE_RULES = [
+    ("GPL-3.0-or-later", ["GplNotice3"]),
+    ("GPL-2.0-or-later", ["GplNotice2"]),
     ("GPL-3.0-or-later", ["GplGrant3", "LaterVersion"]),
     ("GPL-2.0-or-later", ["GplGrant2", "LaterVersion"]),
     ("GPL-3.0-only", ["GplGrant3"]),
@@ -45,6 +78,7 @@ LICENSE_RULES = [
     ("CC-BY-NC-4.0", ["CcByNc4"]),
     ("CC-BY-SA-4.0", ["CcBySa4"]),
     ("CC-BY-4.0", ["CcBy4"]),
+    ("BSD-4-Clause", ["BsdForms", "BsdAdvertise", "BsdEndorse"]),
     ("BSD-3-Clause", ["BsdForms", "BsdEndorse"]),
     ("BSD-2-Clause", ["BsdForms"]),
     ("MIT", ["MitPermission", "NoWarranty"]),
@@ -53,9 +87,27 @@ LICENSE_RULES = [
 ]
 
 
-def normalised(sentence: Column) -> Column:
-    """A sentence as lower-case words with single spaces between and around them."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _pattern(wording: str) -> str:
+    """A regular expression for a wording in a text from ``_lines``."""
+    signs = {"*": r"[^ \n]++(?:[ \n][^ \n]++){0,11}", "~": r"[^ \n]++(?: [^ \n]++){0,11}", "[": "(?:", "]": ")?"}
+    parts = re.findall(r"[^\W_]+|[*~\[\]]", wording.lower())
+    return "".join(signs.get(part, part) + ("" if part == "[" else r"[ \n]?") for part in parts)
+
+
+def _lines(text: Column) -> Column:
+    """Lower-case words with one space or line break between them; sentences end lines."""
+    ended = F.regexp_replace(F.lower(text), r"[.!?;:]\s", "\n")
+    return F.regexp_replace(F.regexp_replace(ended, r"[^\p{L}\p{N}\n]+", " "), r" ?\n[ \n]*", "\n")
+
+
+def _sentences(text: Column) -> Column:
+    """Identifiers of the known sentences in a text, in order."""
+    # The longest wording is tried first. List numbers may stand before a sentence.
+    patterns = sorted(((_pattern(wording), name) for name, wording in LICENSE_SENTENCES), key=lambda x: -len(x[0]))
+    any_of_them = "|".join(pattern for pattern, _ in patterns)
+    found = F.regexp_extract_all(_lines(text), F.lit(rf"(?:^|\n) ?(?:\p{{N}}+ )?({any_of_them})(?=\n|$)"), F.lit(1))
+    known = F.array(*[F.struct(F.lit(f"^(?:{pattern})$").alias("pattern"), F.lit(name).alias("name")) for pattern, name in patterns])
+    return F.transform(found, lambda sentence: F.filter(known, lambda k: F.rlike(sentence, k["pattern"]))[0]["name"])
 
 
 def _named(sequence: Column) -> Column:
@@ -83,18 +135,9 @@ def recognise_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: s
     Documents without a known sentence, null and empty texts among them, give no row; repeated
     rows give one.
     """
-    spark = documents.sparkSession
-    known = spark.createDataFrame(LICENSE_SENTENCES, "identifier string, wording string")
-    known = known.select("identifier", normalised(F.col("wording")).alias("sentence")).distinct()
     read = documents.select(
-        F.col(id_col).alias("_id"),
-        F.xxhash64(id_col, text_col).alias("_key"),
-        F.posexplode(F.split(F.col(text_col), r"[.!?;]+\s+|\n")).alias("_at", "_sentence"),
-    )
-    # The known sentences are a fixed table of a few rows.
-    found = read.withColumn("sentence", normalised(F.col("_sentence"))).join(F.broadcast(known), "sentence")
-    ordered = found.groupBy("_id", "_key").agg(
-        F.array_sort(F.collect_set(F.struct("_at", "identifier")))["identifier"].alias("sentences")
+        F.col(id_col).alias("_id"), F.xxhash64(id_col, text_col).alias("_key"), _sentences(F.col(text_col)).alias("sentences")
     )
+    found = read.where(F.size("sentences") > 0).dropDuplicates(["_id", "_key"])
     sequence = F.concat(F.lit(","), F.array_join("sentences", ","), F.lit(","))
-    return ordered.select(F.col("_id").alias(id_col), "sentences", _named(sequence).alias("licenses"))
+    return found.select(F.col("_id").alias(id_col), "sentences", _named(sequence).alias("licenses"))

@@ -94,6 +94,73 @@ def test_licences(spark):
     assert licenses.recognise_licenses(empty(spark)).count() == 0
 
 
+# The usual notices, with an invented holder.
+MIT = """Copyright (c) 2020 Jo Example
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY.
+"""
+BSD_2 = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice.
+"""
+BSD_3 = f"""{BSD_2}
+3. Neither the name of Example Works, Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+GPL_3 = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful.
+"""
+GPL_2 = GPL_3.replace("software:", "software;").replace("Foundation,", "Foundation;").replace("version 3", "version 2")
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+"""
+
+
+def test_full_licence_notices(spark):
+    notices = {
+        "MIT": MIT,
+        "BSD-2-Clause": BSD_2,
+        "BSD-3-Clause": BSD_3,
+        "GPL-3.0-or-later": GPL_3,
+        "GPL-2.0-or-later": GPL_2,
+        "GPL-2.0-only": GPL_2.replace("either ", "").replace(", or\n(at your option) any later version", ""),
+        "Apache-2.0": APACHE,
+    }
+    rows = []
+    for name, notice in notices.items():
+        commented = "".join(f" * {line}\n" for line in notice.splitlines())
+        rows += [(name, notice), (name, " ".join(notice.split())), (name, f"/*\n{commented} */\nint x;"), (name, notice.replace("\n", "\r\n"))]
+    other = GPL_3.replace("GNU General", "GNU Affero General")
+    docs = spark.createDataFrame([*rows, ("other", other), ("long", "-\n. " * 50_000)], "doc_id string, text string")
+    found = [tuple(r) for r in licenses.recognise_licenses(docs).select("doc_id", "licenses").collect()]
+    assert sorted(found) == sorted((name, [name]) for name, _ in rows)
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark):
     rng = random.Random(5)
     texts, labels = [], []
