@@ -1,6 +1,6 @@
 """Finding test items inside documents, so that no model trains on its own exam.
 
-A test item is the set of its runs of five words. What counts is containment: the share of an
+A test item is the set of its runs of five words; a shorter one is a single run. What counts is containment: the share of an
 item's runs that a document has, however long the document is. Items are parted by size. Each gets
 a MinHash signature, the run with the least value under each of several hash functions, which is a
 fair draw from its runs; a document that contains the item holds about as large a share of the
@@ -9,6 +9,8 @@ draws. Documents with enough of them are candidates, and their exact containment
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
 from math import comb
 
 from pyspark.sql import Column, DataFrame
@@ -35,16 +37,25 @@ def needed_draws(draws: int, containment: float = CONTAINMENT) -> int:
     return draws
 
 
-def word_runs(rows: DataFrame, keys: list[str], text_col: str) -> DataFrame:
+def _words(text_col: str) -> Column:
+    return F.array_remove(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{N}]+"), "")
+
+
+def word_runs(rows: DataFrame, keys: list[str], text_col: str, shorter: Iterable[int] = ()) -> DataFrame:
     """``keys`` and ``run``: a hash for each run of five words; case and punctuation don't count.
 
-    A text of one to four words is a single run; one without words, or null, has none.
+    A text of one to four words is a single run; one without words, or null, has none. Runs of the
+    lengths in ``shorter``, all under five, are added where the text is longer than they are.
     """
-    words = F.array_remove(F.split(F.lower(F.col(text_col)), r"[^\p{L}\p{N}]+"), "")
-    split = rows.select(*keys, words.alias("_words")).where(F.size("_words") > 0)
-    starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - WORDS, F.lit(0)))
-    run = F.xxhash64(*[F.get("_words", F.col("_at") + i) for i in range(WORDS)])
-    return split.select(*keys, "_words", F.explode(starts).alias("_at")).select(*keys, run.alias("run"))
+    split = rows.select(*keys, _words(text_col).alias("_words"))
+
+    def runs(length: int, least: int) -> DataFrame:
+        starts = F.sequence(F.lit(0), F.greatest(F.size("_words") - length, F.lit(0)))
+        run = F.xxhash64(*[F.get("_words", F.col("_at") + i) for i in range(length)])
+        placed = split.where(F.size("_words") >= least).select(*keys, "_words", F.explode(starts).alias("_at"))
+        return placed.select(*keys, run.alias("run"))
+
+    return reduce(DataFrame.unionByName, [runs(length, length + 1) for length in shorter], runs(WORDS, 1))
 
 
 def _sized(rows: DataFrame) -> DataFrame:
@@ -67,20 +78,26 @@ def _signatures(item_runs: DataFrame) -> DataFrame:
     return each.groupBy("item", "needed", "run").agg(F.count(F.lit(1)).alias("weight"))
 
 
-def _contained(texts: DataFrame, items: DataFrame, item_id_col: str, item_text_col: str) -> DataFrame:
-    """``key, item, containment`` of the items that texts ``key, text`` contain."""
-    item = items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null")
+def _keyed(rows: DataFrame, id_col: str, text_col: str, key: str) -> DataFrame:
+    """``id``, ``text`` and a key of both, since ids can be null or shared."""
+    return rows.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias(key), F.col(text_col).alias("text"))
+
+
+def _contained(texts: DataFrame, item: DataFrame) -> DataFrame:
+    """``key, item, containment`` of the items ``item, text`` that texts ``key, text`` contain."""
+    lengths = item.select(F.size(_words("text")).alias("n")).where(F.col("n").between(1, WORDS - 1)).distinct()
+    shorter = sorted(row["n"] for row in lengths.collect())
     item_runs = stored(word_runs(item, ["item"], "text").distinct(), "item-runs")
     signatures = stored(_signatures(item_runs), "item-signatures")
 
-    drawn = word_runs(texts, ["key"], "text").join(_sized(signatures), "run")
+    drawn = word_runs(texts, ["key"], "text", shorter).join(_sized(signatures), "run")
     # A run that a document repeats counts once.
     hits = drawn.groupBy("key", "item", "needed", "run").agg(F.max("weight").alias("weight"))
     enough = hits.groupBy("key", "item", "needed").agg(F.sum("weight").alias("hits")).where("hits >= needed")
     candidates = stored(enough.select("key", "item"), "leak-candidates")
 
     suspects = texts.join(candidates.select("key").distinct(), "key", "left_semi")
-    shared = word_runs(suspects, ["key"], "text").join(_sized(item_runs), "run").distinct()
+    shared = word_runs(suspects, ["key"], "text", shorter).join(_sized(item_runs), "run").distinct()
     counted = shared.groupBy("key", "item").agg(F.count(F.lit(1)).alias("shared")).join(candidates, ["key", "item"])
     sizes = item_runs.groupBy("item").agg(F.count(F.lit(1)).alias("runs"))
     found = counted.join(sizes, "item").select("key", "item", (F.col("shared") / F.col("runs")).alias("containment"))
@@ -98,15 +115,16 @@ def find_leaks(
     """Which documents contain which test items: ``id_col``, ``item_id_col``, ``containment`` (0.8 to 1).
 
     A row for each document row and item. Texts without words, nulls included, contain nothing and
-    are contained nowhere. Items that share an id are one item; those without one are left out. No
-    leaks give no rows.
+    are contained nowhere. An item of under five words is contained where they stand in a row.
+    Different texts are different items, also if they share an id or have none; repeated rows are
+    one item. No leaks give no rows.
     """
-    keyed = documents.select(
-        F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("key"), F.col(text_col).alias("text")
-    )
-    found = stored(_contained(keyed.select("key", "text"), items, item_id_col, item_text_col), "leaks")
+    keyed = _keyed(documents, id_col, text_col, "key")
+    item = _keyed(items, item_id_col, item_text_col, "item")
+    ids = item.select("item", F.col("id").alias("item_id")).distinct()
+    found = stored(_contained(keyed.select("key", "text"), item.select("item", "text")).join(ids, "item"), "leaks")
     return keyed.select("id", "key").join(found, "key").select(
-        F.col("id").alias(id_col), F.col("item").alias(item_id_col), "containment"
+        F.col("id").alias(id_col), F.col("item_id").alias(item_id_col), "containment"
     )
 
 
@@ -121,5 +139,6 @@ def drop_leaking(
     """The documents that contain no test item, with all their columns."""
     keyed = documents.withColumn("_key", F.xxhash64(id_col, text_col))
     texts = keyed.select(F.col("_key").alias("key"), F.col(text_col).alias("text"))
-    found = stored(_contained(texts, items, item_id_col, item_text_col), "leaks")
+    item = _keyed(items, item_id_col, item_text_col, "item").select("item", "text")
+    found = stored(_contained(texts, item), "leaks")
     return keyed.join(found.select(F.col("key").alias("_key")).distinct(), "_key", "left_anti").select(*documents.columns)

@@ -246,6 +246,18 @@ def test_leaks_match_exact_containment(spark):
     assert decontamination.find_leaks(empty(spark), bench).count() == 0
 
 
+def test_leaks_of_short_items_and_odd_ids(spark):
+    long_items = [" ".join(words(2000 + i, 30)) for i in range(3)]
+    bench = [(1, long_items[0]), (1, long_items[1]), (None, long_items[2]), (2, "Blue, heron"), (3, "one two three four"), (3, "one two three four")]
+    texts = [*(f"so it goes: {item} and on" for item in long_items), "the blue heron flew off at dawn", "blue and heron", "blue heron", "one two three", "zero one two three four"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(bench, "item_id long, text string")
+    found = decontamination.find_leaks(docs, items).collect()
+    expected = [(0, 1), (1, 1), (2, None), (3, 2), (5, 2), (7, 3)]
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == expected and all(r["containment"] == 1 for r in found)
+    assert sorted(r["doc_id"] for r in decontamination.drop_leaking(docs, items).collect()) == [4, 6]
+
+
 def test_shards_keep_their_records_when_one_is_added(spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "'é' as text")
     found = sharding.shard_records(docs, [1.0, 1.0, 2.0]).collect()
