@@ -210,6 +210,11 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     words equal only their exact copies. Repeated rows are documents of their own. No rows give no
     rows.
     """
+    return _classes(documents, id_col, text_col).drop("component")
+
+
+def _classes(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``near_duplicates`` with ``component``, a text id that only one class has, also if ids are shared."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     read = documents.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("text_id", F.unhex(F.md5("text")))
     signed = in_small_batches(read.select("text_id", "text")).mapInArrow(_sign, "text_id binary, bands array<long>")
@@ -239,17 +244,17 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     named = stored(in_component.withColumn("component", F.coalesce("component", "text_id")), "components")
     sizes = named.groupBy("component").agg(F.min("least_id").alias("class_id"), F.sum("copies").alias("class_size"))
     classes = stored(sizes, "class-sizes")
-    by_text = stored(named.join(classes, "component").select("text_id", "class_id", "class_size"), "classes")
+    by_text = stored(named.join(classes, "component").select("text_id", "class_id", "class_size", "component"), "classes")
     return read.select(F.col("id").alias(id_col), "text_id").join(by_text, "text_id").select(
-        id_col, "text_id", "class_id", "class_size"
+        id_col, "text_id", "class_id", "class_size", "component"
     )
 
 
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents with one row left of each class: that with the least id (null ids last)."""
-    classes = near_duplicates(documents, id_col, text_col)
+    classes = _classes(documents, id_col, text_col)
     order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("text_id"))
-    winners = classes.withColumn("_order", order).groupBy("class_id", F.when(F.col("class_id").isNull(), F.col("text_id")))
+    winners = classes.withColumn("_order", order).groupBy("component")
     kept = winners.agg(F.min("_order").alias("kept")).select(
         F.col(f"kept.{id_col}").alias("_kept_id"), F.col("kept.text_id").alias("_text_id")
     )

@@ -73,6 +73,13 @@ def test_near_duplicates_are_all_linked(spark):
     assert near_dedup.near_duplicates(empty(spark)).count() == 0
 
 
+def test_classes_that_share_their_least_id_each_keep_a_document(spark):
+    one, other, third = (" ".join(words(3000 + i, 80)) for i in range(3))
+    rows = [(1, one), (1, other), (2, one + " more"), (3, other + " more"), (None, third), (None, third + " more")]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["text"]) for r in kept} >= {(1, one), (1, other)} and len(kept) == 3
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}
