@@ -87,23 +87,34 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
     """Fingerprint every document before and after a large edit, to see how much of it is recognised.
 
     The edit replaces the last half of the text by the start of the next document's, in descending
-    order of id. Ids are unique and not null; a null text is an empty one. Columns: ``id_col``,
+    order of id; null ids come last, and the last document is followed by the first. Texts that share
+    an id are ordered by their hash. Repeated rows count as one document there, and each gets the same
+    result. A null text is an empty one. Columns: ``id_col``,
     ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, and the likeness of the
     fingerprint to the edited text's (``near_edited``) and to the next document's (``near_next``).
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    read = fingerprint_documents(documents.select(F.col(id_col).alias("id"), text.alias("text")), "text")
-    sizes = read.select("id", F.char_length("text").alias("n_chars"))
-    wanted = sizes.join(following_ids(documents.select(F.col(id_col).alias("id")), "id"), "id")
-    asked = wanted.select(F.col("id").alias("for_id"), F.floor(F.col("n_chars") / 2).alias("half"), F.col("next_id").alias("id"))
-    heads = read.join(asked, "id").select(
-        F.col("for_id").alias("id"),
+    # Ids can be null or shared; fields of a struct are compared with nulls as values.
+    # The cast gives the type that stored places have, or one of the joins would shuffle a type of its own.
+    id_type = documents.schema[id_col].dataType.simpleString()
+    place = F.struct(F.col(id_col), F.xxhash64(text)).cast(f"struct<id: {id_type}, hash: bigint>")
+    read = fingerprint_documents(documents.select(place.alias("place"), text.alias("text")), "text")
+    sizes = read.select("place", F.char_length("text").alias("n_chars")).distinct()
+    wanted = sizes.join(following_ids(sizes, "place"), "place")
+    # The id is carried along here, so that both joins below read the same columns and share one shuffle of the texts.
+    asked = wanted.select(
+        F.col("place").alias("for"), F.col("place.id").alias("id"), F.floor(F.col("n_chars") / 2).alias("half"), F.col("next_id").alias("place")
+    )
+    heads = read.join(asked, "place").select(
+        F.col("for").alias("place"),
+        "id",
         F.col("half").cast("int").alias("half"),
         F.left("text", F.col("half").cast("int")).alias("head"),
         F.col("fingerprint").alias("next_fingerprint"),
     )
     kept = F.left("text", F.char_length("text") - F.col("half"))
-    edited = read.join(heads, "id").withColumn("edited", F.concat(kept, F.col("head")))
+    # A repeated row has given its head once for each copy.
+    edited = read.join(heads.dropDuplicates(["place"]), "place").withColumn("edited", F.concat(kept, F.col("head")))
     printed = edited.select(
         "id",
         F.char_length("text").cast("long").alias("n_chars"),

@@ -231,6 +231,19 @@ def test_fingerprints_compare_texts(spark):
     assert all(found[i]["near_edited"] > 0.3 > found[i]["near_next"] for i in range(2, 30))
 
 
+def test_fingerprints_of_null_shared_and_repeated_ids(spark):
+    rows = [(1, "one two three four"), (2, "five six seven"), (2, "five six seven"), (3, "eight nine"), (3, "ten eleven"), (None, "no id here"), (None, "no id here")]
+    found = merkle.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), r["n_chars"]) for r in found) == sorted((str(i), len(text)) for i, text in rows)
+    edited = {(r["doc_id"], r["edited_sha256"]) for r in found}
+    expected = [(2, "five sixone two"), (1, "one two tno id he")]
+    assert len(edited) == 5
+    for doc_id, text in expected:
+        own, following = dict(rows)[doc_id], dict(rows)[{2: 1, 1: None}[doc_id]]
+        half = len(own) // 2
+        assert (doc_id, hashlib.sha256((own[: len(own) - half] + following[:half]).encode()).hexdigest()) in edited
+
+
 def test_leaks_match_exact_containment(spark):
     items = [" ".join(words(1000 + i, 15 + i * 9)) for i in range(12)]
     texts = []
