@@ -2,11 +2,11 @@
 
 Lines are the sections of a text and sentences the paragraphs in them; a short line is cut into its
 words instead, so that short texts have parts to compare as well. A leaf is the hash of a part, a
-section's node the hash of its line, the root the hash of the text. Equal roots mean equal texts;
+section's node the hash of its leaves, the root the hash of all nodes. Equal roots mean equal texts;
 where roots differ, the branches that differ lead to the edits.
 
 A fingerprint is text: the root, ``;``, then a group for each section, a space apart. A group is the
-section's node, ``:`` and its leaves, 8 hexadecimal digits each.
+section's node, ``:`` and its leaves, cut to 16 and 8 hexadecimal digits. Hashes are made from whole ones.
 """
 
 from __future__ import annotations
@@ -25,12 +25,25 @@ def fingerprint(text: Column) -> Column:
     """The tree of a text as a string; null counts as empty. Equal texts have equal fingerprints."""
     text = F.coalesce(text, F.lit(""))
 
-    def section(line: Column) -> Column:
+    def leaves(line: Column) -> Column:
         cut = F.when(F.char_length(line) <= WORD_LEAVES_UPTO, F.lit("(?<= )")).otherwise(F.lit("(?<=[.!?] )"))
-        leaves = F.transform(F.split(line, cut), lambda part: F.substring(F.md5(part), 1, LEAF_DIGITS))
-        return F.concat(F.substring(F.md5(line), 1, NODE_DIGITS), F.lit(":"), F.array_join(leaves, ""))
+        return F.transform(F.split(line, cut), lambda part: F.md5(part))
 
-    return F.concat(F.md5(text), F.lit(";"), F.array_join(F.transform(F.split(text, "\n"), section), " "))
+    def section(line: Column) -> Column:
+        # An array of one, so that the leaves are hashed once for both uses.
+        return F.transform(
+            F.array(leaves(line)),
+            lambda hashes: F.struct(
+                F.md5(F.array_join(hashes, "")).alias("node"),
+                F.array_join(F.transform(hashes, lambda leaf: F.substring(leaf, 1, LEAF_DIGITS)), "").alias("leaves"),
+            ),
+        )[0]
+
+    def tree(sections: Column) -> Column:
+        groups = F.transform(sections, lambda s: F.concat(F.substring(s["node"], 1, NODE_DIGITS), F.lit(":"), s["leaves"]))
+        return F.concat(F.md5(F.array_join(sections["node"], "")), F.lit(";"), F.array_join(groups, " "))
+
+    return F.transform(F.array(F.transform(F.split(text, "\n"), section)), tree)[0]
 
 
 def _sections(tree: Column) -> Column:

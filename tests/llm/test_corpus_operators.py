@@ -231,6 +231,18 @@ def test_fingerprints_compare_texts(spark):
     assert all(found[i]["near_edited"] > 0.3 > found[i]["near_next"] for i in range(2, 30))
 
 
+def test_nodes_are_hashes_of_their_children(spark):
+    def md5(text):
+        return hashlib.md5(text.encode()).hexdigest()
+
+    sentences = ["A first sentence that is long enough. ", "And a second one, so that the line has over a hundred characters."]
+    parts = [["Some ", "words"], sentences, [""]]
+    docs = spark.createDataFrame([("\n".join("".join(p) for p in parts),)], "text string")
+    nodes = [md5("".join(map(md5, p))) for p in parts]
+    groups = [f"{node[:16]}:{''.join(md5(x)[:8] for x in p)}" for node, p in zip(nodes, parts)]
+    assert merkle.fingerprint_documents(docs).first()["fingerprint"] == f"{md5(''.join(nodes))};{' '.join(groups)}"
+
+
 def test_fingerprints_of_null_shared_and_repeated_ids(spark):
     rows = [(1, "one two three four"), (2, "five six seven"), (2, "five six seven"), (3, "eight nine"), (3, "ten eleven"), (None, "no id here"), (None, "no id here")]
     found = merkle.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
