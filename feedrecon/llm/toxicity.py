@@ -138,7 +138,9 @@ def fit_on(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic"
     """Fit a model on a sample of labelled documents, of bounded size.
 
     Rows without a text or label are left out. The sample takes documents in the order of a hash of
-    their text, up to ``TRAINING_DOCUMENTS`` and, over all, ``TRAINING_CHARACTERS``.
+    their text, up to ``TRAINING_DOCUMENTS`` and, over all, ``TRAINING_CHARACTERS``. Texts longer than
+    a hundredth of that (200,000 characters) are left out, so that no text takes up much of the sample;
+    they are scored as a whole like all others.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).dropna()
     longest = TRAINING_CHARACTERS // 100

@@ -190,6 +190,17 @@ def test_toxicity_learns_sentences_from_document_labels(spark):
     assert toxicity.fit([], []).scorer().score("anything")[0] < 0.5
 
 
+def test_very_long_clean_texts_are_not_toxic():
+    # Made-up texts; the model has only seen short ones.
+    rng = random.Random(6)
+    texts = [" ".join(" ".join(words(rng.randrange(10**9), 8)) + "." for _ in range(rng.randrange(2, 60))) for _ in range(400)]
+    labels = [number % 4 == 0 for number in range(400)]
+    scorer = toxicity.fit([text + " you are a grumble snark." * toxic for text, toxic in zip(texts, labels)], labels).scorer()
+    long_text = " ".join(" ".join(words(10**9 + i, 8)) + "." for i in range(6000))
+    assert len(long_text) > 200_000
+    assert scorer.score(long_text)[0] < toxicity.THRESHOLD <= scorer.score(long_text + " you are a grumble snark.")[0]
+
+
 def test_secrets_match_the_patterns(spark):
     # All credentials below are made up for this test.
     rng = random.Random(2)
