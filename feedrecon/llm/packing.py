@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from feedrecon.llm.shared import in_small_batches, number_within, stored
+from feedrecon.llm.shared import in_small_batches, kept_by_worker, number_within, stored
 
 END_OF_DOCUMENT = 0
 #: Chunks of text whose token ids a worker remembers, and the longest chunk worth remembering.
@@ -61,7 +61,7 @@ def token_pieces(
     end = np.asarray([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = ChunkIds(Tokenizer.from_file(tokenizer_path))
+        chunks = kept_by_worker(f"ids by {tokenizer_path}", lambda: ChunkIds(Tokenizer.from_file(tokenizer_path)))
         for batch in batches:
             rows, pieces, starts, lengths, sums = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
+from types import ModuleType
+from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrecon.session import stored
 
-__all__ = ["in_small_batches", "number_within", "stored"]
+__all__ = ["in_small_batches", "kept_by_worker", "number_within", "stored"]
 
 BATCH_ROWS = 500
 
@@ -20,6 +23,18 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
+def kept_by_worker(name: str, make: Callable[[], Any]) -> Any:
+    """What ``make`` returned when this Python worker first asked for ``name``.
+
+    The code of this package is sent with every task, so a variable of a module would start anew with
+    each of them. Only what is registered with the interpreter lasts as long as the worker.
+    """
+    kept = sys.modules.setdefault("feedrecon_kept_by_worker", ModuleType("feedrecon_kept_by_worker"))
+    if name not in vars(kept):
+        vars(kept)[name] = make()
+    return vars(kept)[name]
+
+
 def number_within(df: DataFrame, groups: Sequence[str], keys: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: each row's 0-based, gapless position in its group.
 
