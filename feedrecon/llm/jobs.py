@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from feedrecon.llm.decontamination import find_leaks
 from feedrecon.llm.licenses import recognise_licenses
+from feedrecon.llm.main_text import extract_main_text
 from feedrecon.llm.merkle import compare_with_edits
 from feedrecon.llm.near_dedup import near_duplicates
 from feedrecon.llm.packing import pack_documents
+from feedrecon.llm.page_layouts import trained_labeller
+from feedrecon.llm.periodic_runs import periodic_runs
+from feedrecon.llm.ranked_search import search_documents
 from feedrecon.llm.secrets import find_secrets, spans_text
 from feedrecon.llm.sharding import shard_records
 from feedrecon.llm.toxicity import TRAINING_DOCUMENTS, SentenceModel, fit_on, score_documents
@@ -114,3 +118,41 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to WARC archives and read back through their capture index."""
     return archive_pages(_table(spark, folder, "pages"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page as plain text, without what surrounds it."""
+    pages = _table(spark, folder, "pages")
+    # Pages without a distinct id still keep their own address.
+    texts = extract_main_text(pages.withColumn("page_id", F.struct("page_id", "url")), trained_labeller())
+    return texts.select("page_id.page_id", "page_id.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def summarised_runs(documents: DataFrame) -> DataFrame:
+    """How many periodic runs every document has, the one with most periods, and two digests.
+
+    They are those of all runs and of the text without repeats. Of runs with equally many periods the
+    first counts; a document without runs has nulls there.
+    """
+    found = periodic_runs(documents)
+
+    def with_more_periods(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    others = F.slice("runs", 2, F.greatest(F.size("runs"), F.lit(1)))
+    most = F.reduce(others, F.get("runs", F.lit(0)), with_more_periods)
+    lines = F.transform("runs", lambda run: F.concat_ws(",", *[run[part].cast("string") for part in ("start", "length", "period")]))
+    listed = F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "")
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each test item best by their words."""
+    return search_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
