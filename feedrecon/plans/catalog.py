@@ -7,32 +7,34 @@ the raw history. Views that an earlier load registered for a source are dropped
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrecon.operators.consolidate import latest_month_per_key
 from feedrecon.operators.reconcile import LEFT_ONLY, RIGHT_ONLY
-from feedrecon.sources.store import SourceStore, read_months, read_table_or_none
-from feedrecon.specs import ReconSpec, SourceSpec
+from feedrecon.sources.store import Store
+from feedrecon.specs import ReconSpec
 
 
-def register_views(spark: SparkSession, stores: dict[str, SourceStore], specs: dict[str, SourceSpec]) -> DataFrame:
+def register_views(spark: SparkSession, store: Store, sources: Iterable[str]) -> DataFrame:
     """Register one view per source (and its history); returns ``view_name, origin`` per view."""
-    registered = []
-    for name, store in stores.items():
+    registered, state = [], store.state()
+    for name in sources:
         for view in (name, f"{name}_history"):
             spark.catalog.dropTempView(view)
-        hist = read_months(spark, store.history)
-        snap = read_table_or_none(spark, store.snapshot)
-        if snap is not None:
-            snap.createOrReplaceTempView(name)
+        if name not in state or not state[name].months:
+            continue
+        history = store.history(name, state)
+        if state[name].snapshot:
+            store.snapshot(name, state).createOrReplaceTempView(name)
             registered.append((name, "snapshot"))
-        elif hist is not None:
-            latest_month_per_key(hist, specs[name].key_columns).createOrReplaceTempView(name)
+        else:
+            latest_month_per_key(history, state[name].keys).createOrReplaceTempView(name)
             registered.append((name, "history"))
-        if hist is not None:
-            hist.createOrReplaceTempView(f"{name}_history")
-            registered.append((f"{name}_history", "history"))
+        history.createOrReplaceTempView(f"{name}_history")
+        registered.append((f"{name}_history", "history"))
     return spark.createDataFrame(registered, "view_name string, origin string")
 
 

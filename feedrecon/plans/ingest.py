@@ -1,137 +1,120 @@
-"""Storing loads: upsert deliveries into the month history and rebuild the snapshot.
+"""Storing loads: deliveries become sheet rows, history, snapshot and reject counts of a store.
 
-``load`` is the batch job of one run over all its deliveries. A later run is merged into the stored
-history: the stored rows of the months it touches are read back as the earliest arrivals, the new
-rows come after them, keep-last picks the winners, and only those months are rewritten.
+The line table of a source is read once: its judged rows are stored as they came, and all other
+tables follow from them. The stored rows of the months that a load touches count as arriving before
+the new ones, keep-last picks the winners, and only those months are written again. Since every row
+stays stored with its delivery, a delivery can be taken back later.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrecon.operators.consolidate import keep_last_arrival, latest_month_per_key
-from feedrecon.operators.validate import REASON
+from feedrecon.operators.validate import REASON, reject_counts
 from feedrecon.plans import stages
-from feedrecon.session import stored as stored_copy
+from feedrecon.sources.sheets import judged_rows
 from feedrecon.sources.store import (
-    SourceStore,
-    months_filter,
-    read_months,
-    read_table_or_none,
-    store_for,
+    DELIVERIES,
+    HISTORY,
+    LOAD,
+    ORIGIN,
+    ROWS,
+    SNAPSHOT,
+    Month,
+    SourceState,
+    Store,
+    column_types,
+    month_name,
     touched_months,
     write_months,
     write_table,
 )
 from feedrecon.sources.tables import Feeds
+from feedrecon.specs import SourceSpec
 
-RUN_ORDER = ("_run", "batch_key", "row_seq")
+ARRIVED = (LOAD, "batch_key", "row_seq")
 
 
-@dataclass(frozen=True)
-class LoadResult:
-    """What one run of a load did for one source."""
+def replace_months(store: Store, source: str, state: SourceState, load: str, rows: DataFrame, months: Iterable[Month]) -> SourceState:
+    """Write ``months`` of the history anew from all that arrived in them; months left without rows disappear."""
+    months = list(months)
+    write_months(keep_last_arrival(rows, state.keys, ARRIVED), store.path(source, HISTORY, load))
+    held = dict(state.months)
+    for month in months:
+        held[month_name(*month)] = load
+    return replace(state, months=held)
 
-    source: str
-    store: SourceStore
-    touched: tuple[tuple[int, int], ...] | None
 
+def update_snapshot(store: Store, source: str, before: SourceState, after: SourceState, load: str) -> SourceState:
+    """Bring the snapshot up to date with the months that ``load`` wrote.
 
-def upsert_history(spark: SparkSession, rows: DataFrame, keys: tuple[str, ...], store: SourceStore) -> tuple[tuple[int, int], ...] | None:
-    """Merge sheet rows (with ``batch_key``, ``row_seq``) into the stored history.
-
-    ``rows`` are valid rows, or classified rows still carrying their reject reason; rejected rows
-    form groups of their own (null key or null month) and are dropped after keep-last. Returns
-    the months rewritten, or None for a first load. Months the rows do not touch are neither read
-    nor written. Stored rows of touched months count as arriving before every new row.
+    A key takes its row of a new month unless its present one is of a later month, so months that the
+    load did not write are not read. Without a snapshot it is made from the whole history.
     """
-    rows = rows.drop("file_id")
-    valid = rows.where(F.col(REASON).isNull()) if REASON in rows.columns else rows
-    incoming = rows.withColumn("_run", F.lit(1))
-    stored = read_months(spark, store.history)
-    months = None
-    if stored is not None:
+    months = [tuple(map(int, name.split("-"))) for name, held in after.months.items() if held == load]
+    if before.snapshot is None:
+        rows = store.history(source, {source: after}).withColumn("_new", F.lit(1))
+    else:
+        fresh = store.history(source, {source: after}, months).withColumn("_new", F.lit(1))
+        rows = store.snapshot(source, {source: replace(after, snapshot=before.snapshot)}).withColumn("_new", F.lit(0)).unionByName(fresh)
+    write_table(latest_month_per_key(rows, after.keys, tie_break=("_new",)).drop("_new"), store.path(source, SNAPSHOT, load))
+    return replace(after, snapshot=load)
+
+
+def stage_source(store: Store, feeds: Feeds, delivered: DataFrame, spec: SourceSpec, load: str, snapshot: bool = True) -> SourceState:
+    """Write all that the deliveries bring to one source; returns the state that shows it."""
+    name, earlier = spec.name, store.state().get(spec.name)
+    rows = judged_rows(feeds.lines[name], delivered, spec)
+    columns = column_types(rows.schema, without=(*ORIGIN, "year", "month"))
+    state = earlier.following(spec, columns) if earlier else SourceState(spec.key_columns, spec.date_column, columns)
+    state = replace(state, loads=state.loads | {load: dict(state.columns)})
+    write_months(rows.select(*ORIGIN, *state.read_as(columns), "year", "month"), store.path(name, ROWS, load))
+    arrived = store.rows(name, {name: state}, [load])
+
+    def history_then_snapshot() -> SourceState:
+        valid = arrived.where(F.col(REASON).isNull())
         months = touched_months(valid)
         if not months:
-            return ()
-        batch_type = rows.schema["batch_key"].dataType.simpleString()
-        earlier = (
-            stored.where(months_filter(months))
-            .withColumn("_run", F.lit(0))
-            .withColumn("batch_key", F.lit(None).cast(batch_type))
-            .withColumn("row_seq", F.lit(0).cast("bigint"))
+            return state
+        incoming = valid.drop("file_id", REASON, "_raw_key", "_raw_date")
+        stored = store.history(name, {name: state}, months)
+        earliest = stored.select(
+            "*", F.lit("").alias(LOAD), F.lit(None).cast(ORIGIN["batch_key"]).alias("batch_key"), F.lit(0).cast("bigint").alias("row_seq")
         )
-        incoming = earlier.unionByName(incoming, allowMissingColumns=True)
-    merged = keep_last_arrival(incoming, keys, RUN_ORDER)
-    if REASON in merged.columns:
-        merged = merged.where(F.col(REASON).isNull()).drop(REASON)
-    write_months(merged, store.history)
-    return tuple(months) if months is not None else None
+        after = replace_months(store, name, state, load, earliest.unionByName(incoming), months)
+        return update_snapshot(store, name, state, after, load) if snapshot else replace(after, snapshot=None)
 
+    def count_rejects() -> None:
+        counts = reject_counts(arrived.select("file_id", "row_seq", REASON), delivered.where(F.col("source") == name))
+        write_table(counts, store.path(name, DELIVERIES, load))
 
-def rebuild_snapshot(spark: SparkSession, keys: tuple[str, ...], store: SourceStore) -> DataFrame | None:
-    """Replace the snapshot whole from the stored history; nothing is written without history."""
-    stored = read_months(spark, store.history)
-    if stored is None:
-        return None
-    write_table(latest_month_per_key(stored, keys), store.snapshot)
-    return spark.read.parquet(store.snapshot)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        main, counted = pool.submit(history_then_snapshot), pool.submit(count_rejects)
+        counted.result()
+        return main.result()
 
 
-def write_records(records: DataFrame, delivered: DataFrame, path: str) -> None:
-    """Store records about deliveries (by ``file_id``); those of deliveries loaded earlier stay.
+def stage_load(store: Store, feeds: Feeds, sources: tuple[str, ...] | None = None, snapshot: bool = True, delivered: DataFrame | None = None) -> dict[str, SourceState]:
+    """Write a whole load without showing it; ``Store.publish`` with the returned states does that.
 
-    A delivery loaded again has its earlier records replaced, also by none.
-    """
-    earlier = read_table_or_none(records.sparkSession, path)
-    if earlier is not None:
-        kept = earlier.join(delivered.select("file_id").distinct(), "file_id", "left_anti")
-        # The table cannot be read while it is replaced.
-        records = stored_copy(records.unionByName(kept), "records")
-    write_table(records, path)
-
-
-def _load_source(spark: SparkSession, feeds: Feeds, delivered: DataFrame, root: str, name: str, snapshot: bool) -> LoadResult:
-    spec = feeds.spec(name)
-    store = store_for(root, name)
-
-    def history_then_snapshot():
-        touched = upsert_history(spark, stages.classified(feeds, name, delivered), spec.key_columns, store)
-        if snapshot:
-            rebuild_snapshot(spark, spec.key_columns, store)
-        return touched
-
-    # The rejects do not depend on the history, so all three are worked out together.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        main = pool.submit(history_then_snapshot)
-        counts = pool.submit(stored_copy, stages.rejects(feeds, delivered, (name,)), "reject-counts")
-        quarantine = pool.submit(write_records, stages.reject_rows(feeds, delivered, (name,)), delivered, store.quarantine)
-        quarantine.result()
-        touched = main.result()
-    # The counts also tell which deliveries the store holds, so they come last.
-    write_records(counts.result(), delivered, store.rejects)
-    return LoadResult(name, store, touched)
-
-
-def load(
-    spark: SparkSession,
-    feeds: Feeds,
-    root: str,
-    sources: tuple[str, ...] | None = None,
-    snapshot: bool = True,
-) -> dict[str, LoadResult]:
-    """Load every delivery of ``feeds`` into the stores below ``root``.
-
-    Every routed header is checked before anything is written; failing deliveries are rejected
-    whole. Per source: history upsert, snapshot rebuild, reject counts and quarantined rows. The
-    sources share nothing once routed, so their jobs are submitted concurrently.
+    Every routed header is checked before anything is written; failing deliveries are rejected whole.
+    The sources share nothing once routed, so their jobs are submitted concurrently.
     """
-    delivered = stages.deliveries(feeds)
-    names = sources or tuple(s.name for s in feeds.sources)
+    delivered = stages.deliveries(feeds) if delivered is None else delivered
+    names, load = sources or tuple(s.name for s in feeds.sources), store.new_load()
     with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        futures = {name: pool.submit(_load_source, spark, feeds, delivered, root, name, snapshot) for name in names}
-        return {name: futures[name].result() for name in names}
+        staged = {name: pool.submit(stage_source, store, feeds, delivered, feeds.spec(name), load, snapshot) for name in names}
+        return {name: done.result() for name, done in staged.items()}
+
+
+def load(spark: SparkSession, feeds: Feeds, root: str, sources: tuple[str, ...] | None = None, snapshot: bool = True, delivered: DataFrame | None = None) -> Store:
+    """Load every delivery of ``feeds`` into the store below ``root`` and show the result in one step."""
+    store = Store(spark, root)
+    store.publish(stage_load(store, feeds, sources, snapshot, delivered))
+    return store

@@ -8,7 +8,7 @@ one lazy plan from the raw tables to the answer.
 from __future__ import annotations
 
 import datetime as _dt
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,20 +18,14 @@ from feedrecon.functions.dates import parse_day_first, parse_inferred, parse_yyy
 from feedrecon.functions.keys import canonical_key, key_text, loose_key
 from feedrecon.functions.labels import group_labels
 from feedrecon.operators import reconcile as rc
-from feedrecon.operators.consolidate import keep_last_arrival, latest_month_per_key, superseded_rows
+from feedrecon.operators.consolidate import superseded_rows
 from feedrecon.operators.ordering import global_rank, running_totals
 from feedrecon.plans import catalog, reports, stages
-from feedrecon.plans.ingest import load, rebuild_snapshot, upsert_history
+from feedrecon.plans.ingest import load
 from feedrecon.session import new_run_dir, run_stamp
 from feedrecon.sources.inbox import header_failures, schema_drift
 from feedrecon.sources.sheets import routed_rows
-from feedrecon.sources.store import (
-    file_listing,
-    read_months,
-    read_table_or_none,
-    store_for,
-    write_table,
-)
+from feedrecon.sources.store import SourceState, Store, months_filter, write_table
 from feedrecon.sources.tables import Feeds, read_feeds
 from feedrecon.specs import SourceSpec
 
@@ -216,17 +210,10 @@ def reject_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantine of every rejected sheet row, stored beside the history and read back."""
+    """Quarantine of every rejected sheet row, stored with its load and read back."""
     feeds = _feeds(spark, folder)
-    root = new_run_dir(spark, "reject_rows")
-    rows = stages.reject_rows(feeds)
-    for spec in feeds.sources:
-        write_table(rows.where(F.col("source") == spec.name), store_for(root, spec.name).quarantine)
-    parts = [spark.read.parquet(store_for(root, s.name).quarantine) for s in feeds.sources]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    store = load(spark, feeds, new_run_dir(spark, "reject_rows"))
+    return reduce(DataFrame.unionByName, [store.quarantine(spec.name) for spec in feeds.sources])
 
 
 def duplicate_keys_in_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,258 +237,184 @@ def superseded(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- storing loads
 
 
-def _load_and_read(spark: SparkSession, folder: str, side: str, what: str, job: str) -> DataFrame:
+def _load_side(spark: SparkSession, folder: str, side: Callable[[Feeds], SourceSpec], job: str) -> tuple[Store, str]:
+    """Load all deliveries of one source into a store of its own."""
     feeds = _feeds(spark, folder)
-    source = feeds.pair.left_source if side == "left" else feeds.pair.right_source
-    root = new_run_dir(spark, job)
-    result = load(spark, feeds, root, sources=(source,))[source]
-    if what == "history":
-        return _history_or_empty(spark, feeds, result.store, source)
-    return _snapshot_or_empty(spark, feeds, result.store, source)
+    source = side(feeds).name
+    return load(spark, feeds, new_run_dir(spark, job), sources=(source,)), source
 
 
-def _history_or_empty(spark: SparkSession, feeds: Feeds, store, source: str) -> DataFrame:
-    hist = read_months(spark, store.history)
-    if hist is None:
-        # Stored all the same, so that the answer is a table with files like any other.
-        write_table(stages.history(feeds, source).limit(0), store.history)
-        hist = spark.read.parquet(store.history)
-    return hist
+def _stored_history(spark: SparkSession, folder: str, side: Callable[[Feeds], SourceSpec], job: str) -> DataFrame:
+    store, source = _load_side(spark, folder, side, job)
+    return store.history(source)
 
 
-def _snapshot_or_empty(spark: SparkSession, feeds: Feeds, store, source: str) -> DataFrame:
-    snap = read_table_or_none(spark, store.snapshot)
-    if snap is None:
-        return stages.snapshot(feeds, source).limit(0)
-    return snap
+def _stored_snapshot(spark: SparkSession, folder: str, side: Callable[[Feeds], SourceSpec], job: str) -> DataFrame:
+    store, source = _load_side(spark, folder, side, job)
+    return store.snapshot(source)
 
 
 def ingest_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Load every ledger delivery into the month history; returns the stored history."""
-    return _load_and_read(spark, folder, "left", "history", "ingest_ledger")
+    return _stored_history(spark, folder, _left, "ingest_ledger")
 
 
 def ingest_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """Load every invoice delivery into the month history; returns the stored history."""
-    return _load_and_read(spark, folder, "right", "history", "ingest_invoice")
+    return _stored_history(spark, folder, _right, "ingest_invoice")
 
 
 def ledger_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ledger and rebuild its snapshot; returns the stored snapshot."""
-    return _load_and_read(spark, folder, "left", "snapshot", "ledger_snapshot")
+    return _stored_snapshot(spark, folder, _left, "ledger_snapshot")
 
 
 def invoice_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Load the invoices and rebuild their snapshot; returns the stored snapshot."""
-    return _load_and_read(spark, folder, "right", "snapshot", "invoice_snapshot")
+    return _stored_snapshot(spark, folder, _right, "invoice_snapshot")
 
 
 def partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """Store the ledger history under ``year=YYYY/month=MM`` and read it back from the folders."""
-    return _load_and_read(spark, folder, "left", "history", "partitioned_write")
+    return _stored_history(spark, folder, _left, "partitioned_write")
 
 
 def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Read the stored ledger snapshot back from Parquet."""
-    return _load_and_read(spark, folder, "left", "snapshot", "parquet_scan")
+    return _stored_snapshot(spark, folder, _left, "parquet_scan")
 
 
 def lineage_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored ledger history row with the path of the data file holding it."""
-    hist = _load_and_read(spark, folder, "left", "history", "lineage_scan")
-    return hist.select("*", F.col("_metadata.file_path").alias("file_path"))
+    store, source = _load_side(spark, folder, _left, "lineage_scan")
+    return store.history(source, file_path=True)
 
 
 def hive_partition_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The stored invoice history with year and month taken from the folder names."""
-    return _load_and_read(spark, folder, "right", "history", "hive_partition_scan")
+    return _stored_history(spark, folder, _right, "hive_partition_scan")
 
 
 def period_slice(spark: SparkSession, folder: str, year: int = 2026, month: int = 3) -> DataFrame:
     """Stored ledger history rows of one year and month; only that month's folder is read."""
-    hist = _load_and_read(spark, folder, "left", "history", "period_slice")
-    return hist.where((F.col("year") == year) & (F.col("month") == month))
+    store, source = _load_side(spark, folder, _left, "period_slice")
+    return store.history(source, months=[(year, month)])
 
 
-def _load_all(spark: SparkSession, feeds: Feeds, job: str):
-    root = new_run_dir(spark, job)
-    return root, load(spark, feeds, root)
+def _load_all(spark: SparkSession, feeds: Feeds, job: str) -> Store:
+    return load(spark, feeds, new_run_dir(spark, job))
 
 
 def ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Load all sources in one run; stored history rows and distinct keys per source and month."""
     feeds = _feeds(spark, folder)
-    _, results = _load_all(spark, feeds, "ingest_batch")
-    out = None
-    for name, res in results.items():
-        keys = feeds.spec(name).key_columns
-        hist = _history_or_empty(spark, feeds, res.store, name)
-        counts = hist.groupBy("year", "month").agg(
-            F.count(F.lit(1)).alias("n"), F.count_distinct(*keys).alias("keys")
+    store = _load_all(spark, feeds, "ingest_batch")
+    parts = []
+    for spec in feeds.sources:
+        counts = store.history(spec.name).groupBy("year", "month").agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct(*spec.key_columns).alias("keys")
         )
-        part = counts.select(F.lit(name).alias("source"), "year", "month", "n", "keys")
-        out = part if out is None else out.unionByName(part)
-    return out
+        parts.append(counts.select(F.lit(spec.name).alias("source"), "year", "month", "n", "keys"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot and history rows of each source after a full load."""
     feeds = _feeds(spark, folder)
-    _, results = _load_all(spark, feeds, "row_count")
-    out = None
-    for name, res in results.items():
-        tables = {"snapshot_rows": read_table_or_none(spark, res.store.snapshot), "history_rows": read_months(spark, res.store.history)}
-        counts = None
-        for label, table in tables.items():
-            if table is None:
-                continue
-            part = table.agg(F.count(F.lit(1)).alias("n")).select(F.lit(label).alias("what"), "n")
-            counts = part if counts is None else counts.unionByName(part)
-        if counts is None:
-            counts = spark.createDataFrame([], "what string, n bigint")
+    store = _load_all(spark, feeds, "row_count")
+    parts = []
+    for spec in feeds.sources:
+        tables = {"snapshot_rows": store.snapshot(spec.name), "history_rows": store.history(spec.name)}
+        counts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(what).alias("what"), "n") for what, df in tables.items()]
         # Two labelled counts folded into one row by a global aggregate.
-        row = counts.agg(
-            *[F.coalesce(F.max(F.when(F.col("what") == label, F.col("n"))), F.lit(0)).cast("bigint").alias(label) for label in tables]
-        )
-        part = row.select(F.lit(name).alias("source"), "snapshot_rows", "history_rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+        row = counts[0].unionByName(counts[1]).agg(*[F.max(F.when(F.col("what") == what, F.col("n"))).alias(what) for what in tables])
+        parts.append(row.select(F.lit(spec.name).alias("source"), *tables))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def source_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register each source's view after a full load; row count of every registered view."""
     feeds = _feeds(spark, folder)
-    _, results = _load_all(spark, feeds, "source_views")
-    views = catalog.register_views(spark, {n: r.store for n, r in results.items()}, {s.name: s for s in feeds.sources})
-    return catalog.view_sizes(spark, views)
+    store = _load_all(spark, feeds, "source_views")
+    return catalog.view_sizes(spark, catalog.register_views(spark, store, [s.name for s in feeds.sources]))
 
 
 def sql_query(spark: SparkSession, folder: str, text: str | None = None) -> DataFrame:
     """Run SQL over the source views after a full load; the saved gap count by default."""
     feeds = _feeds(spark, folder)
-    _, results = _load_all(spark, feeds, "sql_query")
-    catalog.register_views(spark, {n: r.store for n, r in results.items()}, {s.name: s for s in feeds.sources})
-    for source, res in results.items():
-        if not spark.catalog.tableExists(source):
-            _snapshot_or_empty(spark, feeds, res.store, source).createOrReplaceTempView(source)
+    store = _load_all(spark, feeds, "sql_query")
+    catalog.register_views(spark, store, [s.name for s in feeds.sources])
+    for spec in feeds.sources:
+        if not spark.catalog.tableExists(spec.name):
+            store.snapshot(spec.name).createOrReplaceTempView(spec.name)
     return catalog.run_sql(spark, text or catalog.gap_count_sql(feeds.pair))
 
 
-def _two_runs(spark: SparkSession, feeds: Feeds, job: str, cutoff: _dt.datetime, keep_first_snapshot: bool = False):
-    """Run 1 loads deliveries received before ``cutoff``; run 2 merges the rest into its history.
+def _two_runs(
+    spark: SparkSession, feeds: Feeds, job: str, cutoff: _dt.datetime, sources: tuple[str, ...]
+) -> tuple[Store, dict[str, SourceState]]:
+    """Run 1 loads the deliveries received before ``cutoff``, run 2 the others.
 
-    Run 1's snapshot is built only when the caller compares or extends it.
+    Returns the store and its state between the runs, which stays readable.
     """
     root = new_run_dir(spark, job)
-    spec = _left(feeds)
-    first = feeds.restrict(_received_before(cutoff))
-    second = feeds.restrict(~_received_before(cutoff))
-    res1 = load(spark, first, root, sources=(spec.name,), snapshot=keep_first_snapshot)[spec.name]
-    store = res1.store
-    before = read_months(spark, store.history)
-    keep = {}
-    if before is not None:
-        keep["counts_before"] = before.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_before"))
-        keep["files_before"] = file_listing(spark, store.history)
-    if keep_first_snapshot:
-        snap1 = read_table_or_none(spark, store.snapshot)
-        if snap1 is not None:
-            keep["snapshot_run1"] = snap1
-    # What run 1 left is recorded before run 2 starts; the records are independent writes.
-    with ThreadPoolExecutor(max_workers=max(1, len(keep))) as pool:
-        for done in [pool.submit(write_table, df, f"{root}/{name}") for name, df in keep.items()]:
-            done.result()
-    run2_valid = stages.valid_rows(second, spec.name)
-    touched = upsert_history(spark, run2_valid, spec.key_columns, store)
-    return root, store, touched, run2_valid
+    store = load(spark, feeds.restrict(_received_before(cutoff)), root, sources)
+    between = store.state()
+    load(spark, feeds.restrict(~_received_before(cutoff)), root, sources)
+    return store, between
 
 
 def partition_upsert(spark: SparkSession, folder: str, cutoff: _dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Merge the deliveries received from ``cutoff`` on into the history stored by earlier ones."""
     feeds = _feeds(spark, folder)
-    _, store, _, _ = _two_runs(spark, feeds, "partition_upsert", cutoff)
-    rebuild_snapshot(spark, _left(feeds).key_columns, store)
-    return _history_or_empty(spark, feeds, store, feeds.pair.left_source)
+    source = _left(feeds).name
+    store, _ = _two_runs(spark, feeds, "partition_upsert", cutoff, (source,))
+    return store.history(source)
 
 
 def month_correction(spark: SparkSession, folder: str, cutoff: _dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Months a correction run rewrites, with row counts before and after.
-
-    Raises if a month the run did not touch was rewritten on disk.
-    """
+    """Months of the history with their rows before and after a correction run, and whether it rewrote them."""
     feeds = _feeds(spark, folder)
-    root, store, touched, _ = _two_runs(spark, feeds, "month_correction", cutoff)
-    after = read_months(spark, store.history)
-    counts_after = after.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_after"))
-    before = read_table_or_none(spark, f"{root}/counts_before")
-    touched_df = spark.createDataFrame([(y, m, True) for y, m in touched], "year int, month int, rewritten boolean")
-    files_before = read_table_or_none(spark, f"{root}/files_before")
-    if files_before is not None:
-        files_after = file_listing(spark, store.history)
-        untouched_before = files_before.join(touched_df, ["year", "month"], "left_anti")
-        untouched_after = files_after.join(touched_df, ["year", "month"], "left_anti")
-        changed = untouched_before.exceptAll(untouched_after).unionByName(untouched_after.exceptAll(untouched_before))
-        if changed.limit(1).count() > 0:
-            raise RuntimeError("a month that the correction run did not touch was rewritten")
-    joined = counts_after.join(before, ["year", "month"], "left") if before is not None else counts_after.withColumn("n_before", F.lit(None))
-    return joined.join(touched_df, ["year", "month"], "left").select(
-        "year",
-        "month",
-        F.coalesce(F.col("n_before"), F.lit(0)).cast("bigint").alias("n_before"),
-        F.col("n_after").cast("bigint"),
-        F.coalesce(F.col("rewritten"), F.lit(False)).alias("rewritten"),
+    source = _left(feeds).name
+    store, between = _two_runs(spark, feeds, "month_correction", cutoff, (source,))
+
+    def sizes(state: dict[str, SourceState], name: str) -> DataFrame:
+        return store.history(source, state).groupBy("year", "month").agg(F.count(F.lit(1)).alias(name))
+
+    after = store.state()
+    touched = [tuple(map(int, month.split("-"))) for month, run in after[source].months.items() if between[source].months.get(month) != run]
+    joined = sizes(after, "n_after").join(sizes(between, "n_before"), ["year", "month"], "left")
+    return joined.select(
+        "year", "month", F.coalesce("n_before", F.lit(0)).alias("n_before"), "n_after", months_filter(touched).alias("rewritten")
     )
 
 
 def ingest_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Load the ledger, then merge the same deliveries again as a second run; history after it."""
     feeds = _feeds(spark, folder)
-    root = new_run_dir(spark, "ingest_replay")
-    spec = _left(feeds)
-    store = load(spark, feeds, root, sources=(spec.name,))[spec.name].store
-    upsert_history(spark, stages.valid_rows(feeds, spec.name), spec.key_columns, store)
-    rebuild_snapshot(spark, spec.key_columns, store)
-    return read_months(spark, store.history)
+    source, root = _left(feeds).name, new_run_dir(spark, "ingest_replay")
+    load(spark, feeds, root, (source,))
+    return load(spark, feeds, root, (source,)).history(source)
 
 
 def snapshot_incremental_merge(spark: SparkSession, folder: str, cutoff: _dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Update the stored snapshot with only the rows a second run wrote, without reading history.
-
-    Every run-2 row arrives after every run-1 row, so the history rows run 2 inserted or replaced
-    are exactly run 2's own last arrivals per key and month. A key takes such a row when its month
-    is at least the key's current snapshot month.
-    """
+    """The ledger snapshot after a second run, which reads only the months of the history that it wrote."""
     feeds = _feeds(spark, folder)
-    spec = _left(feeds)
-    root, store, _, run2_valid = _two_runs(spark, feeds, "snapshot_incremental_merge", cutoff, keep_first_snapshot=True)
-    changed = keep_last_arrival(run2_valid.drop("file_id"), spec.key_columns)
-    current = read_table_or_none(spark, store.snapshot)
-    candidates = changed.withColumn("_new", F.lit(1))
-    if current is not None:
-        candidates = current.withColumn("_new", F.lit(0)).unionByName(candidates)
-    merged = latest_month_per_key(candidates, spec.key_columns, tie_break=("_new",)).drop("_new")
-    target = f"{root}/snapshot_merged"
-    write_table(merged, target)
-    return spark.read.parquet(target)
+    source = _left(feeds).name
+    store, _ = _two_runs(spark, feeds, "snapshot_incremental_merge", cutoff, (source,))
+    return store.snapshot(source)
 
 
 def snapshot_changes(spark: SparkSession, folder: str, cutoff: _dt.datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Keys added to or changed in the ledger snapshot by a second run."""
     feeds = _feeds(spark, folder)
     spec = _left(feeds)
-    root, store, _, _ = _two_runs(spark, feeds, "snapshot_changes", cutoff, keep_first_snapshot=True)
-    rebuild_snapshot(spark, spec.key_columns, store)
-    new = spark.read.parquet(store.snapshot)
-    old = read_table_or_none(spark, f"{root}/snapshot_run1")
+    store, between = _two_runs(spark, feeds, "snapshot_changes", cutoff, (spec.name,))
+    new, old = store.snapshot(spec.name), store.snapshot(spec.name, between)
     keys = spec.key_columns
-    if old is None:
-        return new.select(*keys, F.lit("insert").alias("change"), F.lit(None).cast("int").alias("old_year"),
-                          F.lit(None).cast("int").alias("old_month"), F.col("year").alias("new_year"), F.col("month").alias("new_month"))
     o = old.select(*[F.col(c).alias(f"_o_{c}") for c in old.columns])
     joined = new.join(o, [new[key] == o[f"_o_{key}"] for key in keys], "left")
-    same = F.lit(True)
-    for c in new.columns:
-        same = same & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in old.columns])
     change = F.when(F.col(f"_o_{keys[0]}").isNull(), F.lit("insert")).when(~same, F.lit("update"))
     return joined.select(
         *keys,
@@ -785,11 +698,10 @@ def _invoice_gap_rows(feeds: Feeds, left: DataFrame, right: DataFrame) -> DataFr
     return gaps.orderBy(F.col(_right(feeds).date_column).asc_nulls_last(), right_key)
 
 
-def _saved_results(spark: SparkSession, feeds: Feeds, results: dict, month: int = 3) -> dict[str, DataFrame]:
-    """The reconciliation reports over the stored snapshots; a source without one counts as empty."""
+def _saved_results(feeds: Feeds, store: Store, month: int = 3) -> dict[str, DataFrame]:
+    """The reconciliation reports over the stored snapshots."""
     left_source, left_key, right_source, right_key = _sides(feeds)
-    left = _snapshot_or_empty(spark, feeds, results[left_source].store, left_source)
-    right = _snapshot_or_empty(spark, feeds, results[right_source].store, right_source)
+    left, right = store.snapshot(left_source), store.snapshot(right_source)
     return {
         "ledger_gaps": _ledger_gap_rows(feeds, left, right),
         "invoice_gaps": _invoice_gap_rows(feeds, left, right),
@@ -801,31 +713,25 @@ def _saved_results(spark: SparkSession, feeds: Feeds, results: dict, month: int
 def saved_query_report(spark: SparkSession, folder: str) -> DataFrame:
     """After a full load, run the saved queries over the views and write each as a shaped report."""
     feeds = _feeds(spark, folder)
-    root, results = _load_all(spark, feeds, "saved_query_report")
-    catalog.register_views(spark, {n: r.store for n, r in results.items()}, {s.name: s for s in feeds.sources})
+    store = _load_all(spark, feeds, "saved_query_report")
+    catalog.register_views(spark, store, [s.name for s in feeds.sources])
     stamp = run_stamp()
-    out = None
-    for query, df in _saved_results(spark, feeds, results).items():
-        manifest = reports.write_shaped(spark, df, f"{root}/reports", query, stamp)
-        out = manifest if out is None else out.unionByName(manifest)
-    return out
+    manifests = [reports.write_shaped(spark, df, f"{store.root}/reports", query, stamp) for query, df in _saved_results(feeds, store).items()]
+    return reduce(DataFrame.unionByName, manifests)
 
 
 def monthly_close(spark: SparkSession, folder: str) -> DataFrame:
     """Load all deliveries, then write the three reconciliation reports; rows per report."""
     feeds = _feeds(spark, folder)
-    root, results = _load_all(spark, feeds, "monthly_close")
-    catalog.register_views(spark, {n: r.store for n, r in results.items()}, {s.name: s for s in feeds.sources})
-    stamp = run_stamp()
-    saved = _saved_results(spark, feeds, results)
-    out = None
+    store = _load_all(spark, feeds, "monthly_close")
+    catalog.register_views(spark, store, [s.name for s in feeds.sources])
+    stamp, saved, parts = run_stamp(), _saved_results(feeds, store), []
     for query in ("ledger_gaps", "invoice_gaps", "gap_counts"):
-        manifest = reports.write_shaped(spark, saved[query], f"{root}/reports", query, stamp)
+        manifest = reports.write_shaped(spark, saved[query], f"{store.root}/reports", query, stamp)
         # A global aggregate has a row even for a report without parts.
         total = manifest.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
-        part = total.select(F.lit(query).alias("report"), "n")
-        out = part if out is None else out.unionByName(part)
-    return out
+        parts.append(total.select(F.lit(query).alias("report"), "n"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # --------------------------------------------------------------------------- key and amount statistics

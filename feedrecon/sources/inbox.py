@@ -19,6 +19,13 @@ DELIVERY_EXTENSION = ".xlsx"
 
 NAME_ORDER = ("file_name", "file_id")
 ARRIVAL_ORDER = ("received_at", "file_id")
+LIST_ORDER = ("position", "file_id")
+
+
+def listed_only(files: DataFrame, positions: DataFrame) -> DataFrame:
+    """The files that an explicit list names (``file_id, position``), to be loaded in ``LIST_ORDER``."""
+    padded = F.lpad(F.col("position").cast("string"), 20, "0")
+    return files.join(positions.select("file_id", padded.alias("position")), "file_id")
 
 
 def discover(files: DataFrame, ranked: bool = False, order: tuple[str, ...] = NAME_ORDER) -> DataFrame:
@@ -26,12 +33,13 @@ def discover(files: DataFrame, ranked: bool = False, order: tuple[str, ...] = NA
 
     Only ``.xlsx`` files (extension in any case) are deliveries. Load order is the code-point order
     of the file name, then ``file_id``: name order, not arrival time, decides which arrival wins.
-    ``batch_key`` is ``struct(file_name, file_id)``, which sorts in load order without any global
+    ``batch_key`` holds the name as text and the id, which sorts in load order without any global
     pass. With ``ranked``, ``batch_seq`` adds the 1-based rank in that order. An incremental load
-    passes ``ARRIVAL_ORDER`` instead, so that arrival time decides.
+    passes ``ARRIVAL_ORDER`` instead, so that arrival time decides, and an explicit list ``LIST_ORDER``.
     """
+    position, file_id = order
     workbooks = files.where(F.lower(F.col("file_name")).endswith(DELIVERY_EXTENSION)).withColumn(
-        "batch_key", F.struct(*order)
+        "batch_key", F.struct(F.col(position).cast("string").alias("position"), F.col(file_id).alias("file_id"))
     )
     if not ranked:
         return workbooks

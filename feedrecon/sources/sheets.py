@@ -50,6 +50,29 @@ def classified_rows(lines: DataFrame, deliveries: DataFrame, spec: SourceSpec) -
     return apply_row_rules(routed_rows(lines, deliveries, spec).drop("accepted"), spec)
 
 
+def judged_rows(lines: DataFrame, deliveries: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Every row of every delivery routed to ``spec``, valid or with its reject reason, in one pass.
+
+    Keys are canonical and the date is parsed. A rejected row has no ``year`` and ``month`` but its key
+    and date as they stand in the line table, in ``_raw_key`` and ``_raw_date``.
+    """
+    raw = lines.select(
+        "*", key_text(spec.key_columns).alias("_raw_key"), F.col(spec.date_column).cast("string").alias("_raw_date")
+    )
+    has_raw = deliveries.withColumn("header", F.concat("header", F.array(F.lit("_raw_key"), F.lit("_raw_date"))))
+    rules = apply_row_rules(routed_rows(raw, has_raw, spec, accepted_only=False), spec)
+    judged = rules.withColumn(REASON, F.when(F.col("accepted"), F.col(REASON)).otherwise(F.lit(MISSING_COLUMN)))
+    valid = F.col(REASON).isNull()
+    return judged.withColumns(
+        {
+            "year": F.when(valid, F.col("year")),
+            "month": F.when(valid, F.col("month")),
+            "_raw_key": F.when(~valid, F.col("_raw_key")),
+            "_raw_date": F.when(~valid, F.col("_raw_date")),
+        }
+    ).drop("accepted")
+
+
 def sheet_reasons(lines: DataFrame, deliveries: DataFrame, spec: SourceSpec) -> DataFrame:
     """Every row of every delivery routed to ``spec`` with its reject reason, raw key and raw date.
 

@@ -1,135 +1,309 @@
-"""Stored tables of a source: month-partitioned history, snapshot, reject tables.
+"""Stored tables of the sources, shown to readers one whole state at a time.
 
-Layout below a source folder::
+Layout below the root of a store::
 
-    history/year=YYYY/month=MM/part-*.snappy.parquet   one row per (key, year, month)
-    snapshot/part-*.snappy.parquet                     one row per key
-    rejects/                                           reject counts per delivery
-    quarantine/                                        rejected sheet rows with their reason
+    <source>/rows/_load=L/year=YYYY/month=MM/      every sheet row that load L brought, rejected ones included
+    <source>/history/_load=L/year=YYYY/month=MM/   one row per (key, year, month)
+    <source>/snapshot/_load=L/                     one row per key
+    <source>/deliveries/_load=L/                   reject counts per delivery
+    states/state=N/                                which loads make up the tables of all sources
 
-Months are written with two digits (``month=03``); on read, partition discovery turns the folder
-names back into integers. Writes of the history use dynamic partition overwrite, so a run replaces
-exactly the months it writes and leaves every other month folder untouched.
+A load only adds folders. Readers see none of them until the next state names them, which is one
+small file written last. So a load that stops earlier changes nothing, months that it does not touch
+keep their files, and earlier states stay readable. Months are written with two digits.
+
+A state also lists the columns of every source. Exports may add, drop, widen or rename columns:
+rows of earlier loads are read under the present names and types, with null where they had no such
+column.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import json
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedrecon.specs import SourceSpec
 
-@dataclass(frozen=True)
-class SourceStore:
-    """Folders of one source's stored tables."""
-
-    root: str
-
-    @property
-    def history(self) -> str:
-        return f"{self.root}/history"
+ROWS, HISTORY, SNAPSHOT, DELIVERIES = "rows", "history", "snapshot", "deliveries"
+LOAD = "_load"
+#: What is stored of a sheet row besides its columns; the raw texts only where it was rejected.
+ORIGIN = {
+    "file_id": "bigint",
+    "row_seq": "bigint",
+    "batch_key": "struct<position:string,file_id:bigint>",
+    "_reason": "string",
+    "_raw_key": "string",
+    "_raw_date": "string",
+}
+DELIVERY_COLUMNS = "file_id bigint, source string, rows_read bigint, file_rejected boolean, null_keys bigint, bad_dates bigint, valid bigint"
 
-    @property
-    def snapshot(self) -> str:
-        return f"{self.root}/snapshot"
+Month = tuple[int, int]
 
-    @property
-    def rejects(self) -> str:
-        return f"{self.root}/rejects"
 
-    @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
-
-
-def store_for(root: str, source: str) -> SourceStore:
-    return SourceStore(f"{root.rstrip('/')}/{source}")
+@dataclass(frozen=True)
+class SourceState:
+    """What the tables of one source consist of.
 
+    ``columns`` are the present names and types, ``former`` the earlier names of renamed ones.
+    ``loads`` has the columns as each load wrote them, ``months`` the load that holds each month of the
+    history (``YYYY-MM``), ``snapshot`` the load that wrote it, ``withdrawn`` the deliveries taken back.
+    """
 
-def _with_padded_months(df: DataFrame) -> DataFrame:
-    return df.withColumn("year", F.lpad(F.col("year").cast("string"), 4, "0")).withColumn(
-        "month", F.lpad(F.col("month").cast("string"), 2, "0")
-    )
+    keys: tuple[str, ...]
+    date: str
+    columns: dict[str, str]
+    former: dict[str, list[str]] = field(default_factory=dict)
+    loads: dict[str, dict[str, str]] = field(default_factory=dict)
+    months: dict[str, str] = field(default_factory=dict)
+    snapshot: str | None = None
+    withdrawn: tuple[int, ...] = ()
+
+    def following(self, spec: SourceSpec, columns: Mapping[str, str]) -> SourceState:
+        """This state with the names that ``spec`` gives to key and date, and with new or wider ``columns``."""
+        before, after = (*self.keys, self.date), (*spec.key_columns, spec.date_column)
+        if len(before) != len(after):
+            raise ValueError(f"{spec.name} is stored by {len(self.keys)} key columns, not by {len(spec.key_columns)}")
+        renamed = {old: new for old, new in zip(before, after) if old != new}
+        taken = [new for new in renamed.values() if new in self.columns and new not in renamed]
+        if taken:
+            raise ValueError(f"{spec.name} already has columns named {taken}")
+        merged = {renamed.get(name, name): kind for name, kind in self.columns.items()}
+        former = {renamed.get(name, name): names for name, names in self.former.items()}
+        for old, new in renamed.items():
+            former[new] = [old, *former.get(new, [])]
+        for name, kind in columns.items():
+            merged[name] = common_type(merged[name], kind) if name in merged else kind
+        return replace(self, keys=spec.key_columns, date=spec.date_column, columns=merged, former=former)
+
+    def read_as(self, written: Mapping[str, str]) -> list[Column]:
+        """The present columns, taken from a file with the columns ``written``."""
+        source = {new: next((old for old in names if old in written), None) for new, names in self.former.items() if new not in written}
+        found = []
+        for name, kind in self.columns.items():
+            origin = source[name] if name in source else name if name not in source.values() else None
+            value = F.col(quoted(origin)) if origin in written else F.lit(None)
+            found.append((value if written.get(origin) == kind else value.cast(kind)).alias(name))
+        return found
+
+
+def common_type(a: str, b: str) -> str:
+    """A type that holds every value of both."""
+    whole = ["tinyint", "smallint", "int", "bigint"]
+    if a == b:
+        return a
+    if a in whole and b in whole:
+        return max(a, b, key=whole.index)
+    if {a, b} <= {*whole, "float", "double"}:
+        return "double"
+    return "string"
+
+
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def column_types(schema: T.StructType, without: Iterable[str] = ()) -> dict[str, str]:
+    return {f.name: f.dataType.simpleString() for f in schema.fields if f.name not in without}
+
+
+def _schema(columns: Mapping[str, str]) -> str:
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+
+
+def month_name(year: int, month: int) -> str:
+    return f"{year:04d}-{month:02d}"
 
 
 def write_months(df: DataFrame, path: str) -> None:
-    """Write rows under ``year=YYYY/month=MM``, replacing only the months present in ``df``.
+    """Write rows under ``year=YYYY/month=MM``; those without a date go to a folder of their own.
 
     Rows are gathered by month first, so the number of files follows the size of the data and not
     the number of tasks; Spark splits months that are too large for one task.
     """
-    (
-        _with_padded_months(df)
-        .hint("rebalance", F.col("year"), F.col("month"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy("year", "month")
-        .parquet(path)
+    padded = df.withColumn("year", F.lpad(F.col("year").cast("string"), 4, "0")).withColumn(
+        "month", F.lpad(F.col("month").cast("string"), 2, "0")
     )
+    gathered = padded.hint("rebalance", F.col("year"), F.col("month"))
+    gathered.write.option("compression", "snappy").partitionBy("year", "month").parquet(path)
 
 
-def _typed_months(df: DataFrame) -> DataFrame:
-    return df.withColumn("year", F.col("year").cast("int")).withColumn("month", F.col("month").cast("int"))
-
-
-def read_months(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The stored history with ``year``/``month`` from folder names, or None when nothing is stored."""
-    try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return _typed_months(reader.parquet(path))
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """A stored non-partitioned table, or None when it was never written."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
-def months_filter(months: Iterable[tuple[int, int]]) -> Column:
+def months_filter(months: Iterable[Month]) -> Column:
     """A predicate on the partition columns selecting exactly ``months`` (prunes folders)."""
-    by_year: dict[int, list[int]] = {}
-    for y, m in months:
-        by_year.setdefault(int(y), []).append(int(m))
-    cond = F.lit(False)
-    for y, ms in sorted(by_year.items()):
-        cond = cond | ((F.col("year") == y) & F.col("month").isin(sorted(ms)))
-    return cond
+    by_year: dict[int, list[int]] = defaultdict(list)
+    for year, month in months:
+        by_year[int(year)].append(int(month))
+    chosen = [(F.col("year") == year) & F.col("month").isin(sorted(found)) for year, found in sorted(by_year.items())]
+    return reduce(Column.__or__, chosen, F.lit(False))
 
 
-def touched_months(rows: DataFrame) -> list[tuple[int, int]]:
+def touched_months(rows: DataFrame) -> list[Month]:
     """Distinct (year, month) of ``rows``; bounded by the calendar, so safe to bring to the driver."""
     found = rows.select("year", "month").distinct().collect()
     return sorted((int(r["year"]), int(r["month"])) for r in found)
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Replace a non-partitioned table whole."""
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+class Store:
+    """The tables of all sources below ``root``.
 
+    Reading methods take the state to read ``at``, by default the newest. They return None for a
+    source that was never loaded and an empty table for one without rows.
+    """
 
-def file_listing(spark: SparkSession, path: str, columns: Sequence[str] = ("year", "month")) -> DataFrame | None:
-    """Data files of a stored table with size and modification time, from Spark's file metadata."""
-    df = read_table_or_none(spark, path)
-    if df is None:
-        return None
-    return df.select(
-        *[F.col(c) for c in columns if c in df.columns],
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_modification_time").alias("file_modification_time"),
-    ).distinct()
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+
+    # ------------------------------------------------------------------ states
+
+    def newest(self) -> int:
+        """Number of the newest state; 0 before the first."""
+        try:
+            files = self.spark.read.schema("value string").text(f"{self.root}/states").inputFiles()
+        except AnalysisException as error:
+            if "PATH_NOT_FOUND" in str(error):
+                return 0
+            raise
+        return max((int(n) for name in files for n in re.findall(r"/state=(\d+)/[^/]+$", name)), default=0)
+
+    def state(self) -> dict[str, SourceState]:
+        """The newest state of each source."""
+        return {name: SourceState(**found) for name, found in self._content().get("sources", {}).items()}
+
+    def applied(self) -> int:
+        """Number of the last streamed batch in the newest state; -1 before the first."""
+        return self._content().get("batch", -1)
+
+    def _content(self) -> dict:
+        newest = self.newest()
+        if not newest:
+            return {}
+        return json.loads(self.spark.read.text(f"{self.root}/states/state={newest}").first()[0])
+
+    def publish(self, sources: Mapping[str, SourceState], batch: int | None = None) -> None:
+        """Show the given state of some sources to readers, all in one step; others stay as they are."""
+        content = self._content()
+        content["sources"] = content.get("sources", {}) | {name: asdict(found) for name, found in sources.items()}
+        if batch is not None:
+            content["batch"] = batch
+        text = self.spark.createDataFrame([(json.dumps(content),)], "value string")
+        text.coalesce(1).write.text(f"{self.root}/states/state={self.newest() + 1}")
+
+    def new_load(self) -> str:
+        """Name of a load to come. Names sort in the order of loads and never occur twice."""
+        return f"{self.newest() + 1:08d}-{uuid4().hex[:6]}"
+
+    # ------------------------------------------------------------------ tables
+
+    def path(self, source: str, table: str, load: str) -> str:
+        return f"{self.root}/{source}/{table}/{LOAD}={load}"
+
+    def _state_of(self, source: str, at: Mapping[str, SourceState] | None) -> SourceState | None:
+        return (self.state() if at is None else at).get(source)
+
+    def _read(
+        self,
+        source: str,
+        table: str,
+        state: SourceState,
+        loads: Mapping[str, list[Month] | None],
+        extra: Mapping[str, str],
+        file_path: bool = False,
+    ) -> DataFrame | None:
+        """Rows that some loads wrote, or some months of them, under the present columns; with the load's name."""
+        alike = defaultdict(list)
+        for load in loads:
+            alike[tuple(state.loads[load].items())].append(load)
+        parts = []
+        for written, found in alike.items():
+            schema = _schema({**dict(written), **extra, LOAD: "string", "year": "int", "month": "int"})
+            reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{source}/{table}")
+            rows = reader.parquet(*[self.path(source, table, load) for load in found])
+            if all(loads[load] is not None for load in found):
+                rows = rows.where(reduce(Column.__or__, [(F.col(LOAD) == load) & months_filter(loads[load]) for load in found]))
+            path = [F.col("_metadata.file_path").alias("file_path")] if file_path else []
+            parts.append(rows.select(*extra, *state.read_as(dict(written)), LOAD, "year", "month", *path))
+        return reduce(DataFrame.unionByName, parts) if parts else None
+
+    def _none(self, state: SourceState, extra: Mapping[str, str] | None = None) -> DataFrame:
+        return self.spark.createDataFrame([], _schema({**(extra or {}), **state.columns, "year": "int", "month": "int"}))
+
+    def history(
+        self, source: str, at: Mapping[str, SourceState] | None = None, months: Iterable[Month] | None = None, file_path: bool = False
+    ) -> DataFrame | None:
+        """The history, or only some ``months`` of it; with ``file_path``, also the file of every row."""
+        state = self._state_of(source, at)
+        if state is None:
+            return None
+        wanted = None if months is None else {month_name(*month) for month in months}
+        held = defaultdict(list)
+        for month, load in state.months.items():
+            if wanted is None or month in wanted:
+                held[load].append(tuple(map(int, month.split("-"))))
+        # A month may lie in many loads and counts in one, so folders are chosen by both.
+        found = self._read(source, HISTORY, state, held, {}, file_path)
+        if found is None:
+            return self._none(state).withColumn("file_path", F.lit("")) if file_path else self._none(state)
+        return found.drop(LOAD)
+
+    def snapshot(self, source: str, at: Mapping[str, SourceState] | None = None) -> DataFrame | None:
+        """One row per key, from its latest month."""
+        state = self._state_of(source, at)
+        if state is None:
+            return None
+        if state.snapshot is None:
+            return self._none(state)
+        written = state.loads[state.snapshot]
+        stored = self.spark.read.schema(_schema({**written, "year": "int", "month": "int"})).parquet(self.path(source, SNAPSHOT, state.snapshot))
+        return stored.select(*state.read_as(written), "year", "month")
+
+    def rows(self, source: str, at: Mapping[str, SourceState] | None = None, loads: Iterable[str] | None = None) -> DataFrame | None:
+        """Every sheet row that was loaded, with its delivery, reject reason and load; not those of withdrawn deliveries."""
+        state = self._state_of(source, at)
+        if state is None:
+            return None
+        found = self._read(source, ROWS, state, dict.fromkeys(state.loads if loads is None else loads), ORIGIN)
+        if found is None:
+            return self._none(state, {**ORIGIN, LOAD: "string"})
+        return found.where(~F.col("file_id").isin(list(state.withdrawn))) if state.withdrawn else found
+
+    def deliveries(self, source: str, at: Mapping[str, SourceState] | None = None) -> DataFrame | None:
+        """Reject counts of every delivery as its last load found them, withdrawn ones included, with that load."""
+        state = self._state_of(source, at)
+        if state is None:
+            return None
+        if not state.loads:
+            return self.spark.createDataFrame([], f"{DELIVERY_COLUMNS}, {LOAD} string")
+        base = f"{self.root}/{source}/{DELIVERIES}"
+        paths = [self.path(source, DELIVERIES, load) for load in state.loads]
+        counts = self.spark.read.schema(f"{DELIVERY_COLUMNS}, {LOAD} string").option("basePath", base).parquet(*paths)
+        last = counts.groupBy("file_id").agg(F.max_by(F.struct(*counts.columns), LOAD).alias("last"))
+        return last.select("last.*")
+
+    def quarantine(self, source: str, at: Mapping[str, SourceState] | None = None) -> DataFrame | None:
+        """Every rejected sheet row once: ``source, file_id, row_seq, reason, raw_key, raw_date``."""
+        rows = self.rows(source, at)
+        if rows is None:
+            return None
+        rejected = rows.where(F.col("_reason").isNotNull()).join(self.deliveries(source, at).select("file_id", LOAD), ["file_id", LOAD], "left_semi")
+        return rejected.dropDuplicates(["file_id", "row_seq"]).select(
+            F.lit(source).alias("source"),
+            "file_id",
+            "row_seq",
+            F.col("_reason").alias("reason"),
+            F.col("_raw_key").alias("raw_key"),
+            F.col("_raw_date").alias("raw_date"),
+        )
+
+
+def write_table(df: DataFrame, path: str) -> None:
+    """Replace a table that is not divided by month."""
+    df.write.mode("overwrite").option("compression", "snappy").parquet(path)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedrecon.operators.ordering import global_rank, running_totals
 from feedrecon.plans import stages
-from feedrecon.plans.ingest import load, upsert_history
-from feedrecon.sources.store import read_months, store_for, write_months
+from feedrecon.plans.ingest import load
+from feedrecon.sources.store import write_months
 from feedrecon.sources.tables import Feeds
 from feedrecon.specs import ReconSpec, SourceSpec
 
@@ -59,23 +59,18 @@ def test_two_runs_equal_one_and_untouched_months_stay(spark, scratch):
     files = [(1, "ledger a.xlsx", HEADER), (2, "ledger b.xlsx", HEADER)]
     rows = [(1, 1, "K1", "202601", "a"), (1, 2, "K2", "202602", "a"), (2, 1, "K1", "202601", "b"), (2, 2, "K3", "202603", "b")]
     feeds = _feeds(spark, files, rows)
-    one = store_for(f"{scratch}/one", "ledger")
-    load(spark, feeds, f"{scratch}/one", sources=("ledger",))
-    first = feeds.restrict(F.col("file_id") == 1)
-    second = feeds.restrict(F.col("file_id") == 2)
-    two = store_for(f"{scratch}/two", "ledger")
-    load(spark, first, f"{scratch}/two", sources=("ledger",))
-    feb = sorted(os.listdir(f"{two.history}/year=2026/month=02"))
-    touched = upsert_history(spark, stages.valid_rows(second, "ledger"), LEDGER.key_columns, two)
-    assert touched == ((2026, 1), (2026, 3))
-    assert sorted(os.listdir(f"{two.history}/year=2026/month=02")) == feb
-    a = sorted(tuple(r) for r in read_months(spark, one.history).collect())
-    b = sorted(tuple(r) for r in read_months(spark, two.history).collect())
-    assert a == b
-    assert sorted(os.listdir(f"{two.history}/year=2026")) == ["month=01", "month=02", "month=03"]
-    # Replaying the second run changes nothing.
-    upsert_history(spark, stages.valid_rows(second, "ledger"), LEDGER.key_columns, two)
-    assert sorted(tuple(r) for r in read_months(spark, two.history).collect()) == a
+    one = load(spark, feeds, f"{scratch}/one", sources=("ledger",))
+    two = load(spark, feeds.restrict(F.col("file_id") == 1), f"{scratch}/two", sources=("ledger",))
+    first = two.state()["ledger"].months
+    february = sorted(two.history("ledger", months=[(2026, 2)]).inputFiles())
+    for _ in range(2):  # Replaying the second run changes nothing.
+        load(spark, feeds.restrict(F.col("file_id") == 2), f"{scratch}/two", sources=("ledger",))
+        second = two.state()["ledger"].months
+        assert {month for month in second if second[month] != first.get(month)} == {"2026-01", "2026-03"}
+        assert sorted(two.history("ledger", months=[(2026, 2)]).inputFiles()) == february
+        for table in (two.history, two.snapshot):
+            expected = one.history if table == two.history else one.snapshot
+            assert sorted(map(tuple, table("ledger").collect())) == sorted(map(tuple, expected("ledger").collect()))
 
 
 def test_global_rank_and_running_totals(spark):
@@ -118,9 +113,8 @@ def test_views_fall_back_to_history_and_skip_empty_sources(spark, scratch):
 
     feeds = _feeds(spark, [(1, "ledger a.xlsx", HEADER)],
                    [(1, 1, "K1", "202601", "a"), (1, 2, "K1", "202602", "b"), (1, 3, "K2", "202601", "c")])
-    load(spark, feeds, scratch, sources=("ledger",), snapshot=False)
-    stores = {s: store_for(scratch, s) for s in ("ledger", "invoice")}
-    views = catalog.register_views(spark, stores, {s.name: s for s in feeds.sources})
+    store = load(spark, feeds, scratch, sources=("ledger",), snapshot=False)
+    views = catalog.register_views(spark, store, ["ledger", "invoice"])
     sizes = {r.view_name: (r.origin, r.n) for r in catalog.view_sizes(spark, views).collect()}
     assert sizes == {"ledger": ("history", 2), "ledger_history": ("history", 3)}
     latest = {r.tracking_no: r.status for r in spark.table("ledger").collect()}
@@ -146,11 +140,10 @@ def test_later_load_keeps_earlier_reject_records(spark, scratch):
     files = [(1, "ledger a.xlsx", HEADER), (2, "ledger b.xlsx", HEADER)]
     feeds = _feeds(spark, files, [(1, 1, None, "202601", "a"), (1, 2, "K", "202601", "a"), (2, 1, "K", "bad", "b")])
     for file_id in (1, 2, 2):
-        load(spark, feeds.restrict(F.col("file_id") == file_id), scratch, sources=("ledger",), snapshot=False)
-    store = store_for(scratch, "ledger")
-    counts = spark.read.parquet(store.rejects).select("file_id", "null_keys", "bad_dates", "valid").collect()
+        store = load(spark, feeds.restrict(F.col("file_id") == file_id), scratch, sources=("ledger",), snapshot=False)
+    counts = store.deliveries("ledger").select("file_id", "null_keys", "bad_dates", "valid").collect()
     assert sorted(map(tuple, counts)) == [(1, 1, 0, 1), (2, 0, 1, 0)]
-    rows = spark.read.parquet(store.quarantine).select("file_id", "row_seq", "reason").collect()
+    rows = store.quarantine("ledger").select("file_id", "row_seq", "reason").collect()
     assert sorted(map(tuple, rows)) == [(1, 1, "null_key"), (2, 1, "bad_date")]
 
 

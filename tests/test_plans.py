@@ -21,7 +21,8 @@ def test_period_slice_reads_one_month_folder(spark, small_dir):
     df = jobs.period_slice(spark, small_dir, 2026, 3)
     files = {r.f.split("/year=")[1].rsplit("/", 1)[0] for r in df.select(F.col("_metadata.file_path").alias("f")).collect()}
     assert files <= {"2026/month=03"}
-    assert "PartitionFilters: [isnotnull(year" in _plan(df)
+    filters = next(line for line in _plan(df).splitlines() if line.startswith("PartitionFilters"))
+    assert "= 2026)" in filters and "= 3)" in filters
 
 
 def test_lineage_paths_hold_two_digit_months(spark, small_dir):
