@@ -31,6 +31,7 @@ from feedrecon.sources.store import (
     Store,
     column_types,
     month_name,
+    quoted,
     touched_months,
     write_months,
     write_table,
@@ -42,9 +43,10 @@ ARRIVED = (LOAD, "batch_key", "row_seq")
 
 
 def replace_months(store: Store, source: str, state: SourceState, load: str, rows: DataFrame, months: Iterable[Month]) -> SourceState:
-    """Write ``months`` of the history anew from all that arrived in them; months left without rows disappear."""
+    """Write ``months`` of the history anew: the last arrival of each key among ``rows``."""
     months = list(months)
-    write_months(keep_last_arrival(rows, state.keys, ARRIVED), store.path(source, HISTORY, load))
+    arrived = rows.select(*ARRIVED, *map(quoted, state.columns), "year", "month")
+    write_months(keep_last_arrival(arrived, state.keys, ARRIVED), store.path(source, HISTORY, load))
     held = dict(state.months)
     for month in months:
         held[month_name(*month)] = load
@@ -73,7 +75,7 @@ def stage_source(store: Store, feeds: Feeds, delivered: DataFrame, spec: SourceS
     rows = judged_rows(feeds.lines[name], delivered, spec)
     columns = column_types(rows.schema, without=(*ORIGIN, "year", "month"))
     state = earlier.following(spec, columns) if earlier else SourceState(spec.key_columns, spec.date_column, columns)
-    state = replace(state, loads=state.loads | {load: dict(state.columns)})
+    state = replace(state, loads=state.loads | {load: dict(state.columns)}, brought=(*state.brought, load))
     write_months(rows.select(*ORIGIN, *state.read_as(columns), "year", "month"), store.path(name, ROWS, load))
     arrived = store.rows(name, {name: state}, [load])
 
@@ -82,12 +84,11 @@ def stage_source(store: Store, feeds: Feeds, delivered: DataFrame, spec: SourceS
         months = touched_months(valid)
         if not months:
             return state
-        incoming = valid.drop("file_id", REASON, "_raw_key", "_raw_date")
         stored = store.history(name, {name: state}, months)
         earliest = stored.select(
             "*", F.lit("").alias(LOAD), F.lit(None).cast(ORIGIN["batch_key"]).alias("batch_key"), F.lit(0).cast("bigint").alias("row_seq")
         )
-        after = replace_months(store, name, state, load, earliest.unionByName(incoming), months)
+        after = replace_months(store, name, state, load, earliest.unionByName(valid, allowMissingColumns=True), months)
         return update_snapshot(store, name, state, after, load) if snapshot else replace(after, snapshot=None)
 
     def count_rejects() -> None:

@@ -287,7 +287,7 @@ def parquet_scan(spark: SparkSession, folder: str) -> DataFrame:
 def lineage_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored ledger history row with the path of the data file holding it."""
     store, source = _load_side(spark, folder, _left, "lineage_scan")
-    return store.history(source, file_path=True)
+    return store.history(source, files=True).drop("file_size")
 
 
 def hive_partition_scan(spark: SparkSession, folder: str) -> DataFrame:

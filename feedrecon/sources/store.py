@@ -55,8 +55,9 @@ class SourceState:
     """What the tables of one source consist of.
 
     ``columns`` are the present names and types, ``former`` the earlier names of renamed ones.
-    ``loads`` has the columns as each load wrote them, ``months`` the load that holds each month of the
-    history (``YYYY-MM``), ``snapshot`` the load that wrote it, ``withdrawn`` the deliveries taken back.
+    ``loads`` has the columns as each load wrote them, ``brought`` those loads that brought deliveries,
+    ``months`` the load that holds each month of the history (``YYYY-MM``), ``snapshot`` the load that
+    wrote it, ``withdrawn`` the deliveries taken back.
     """
 
     keys: tuple[str, ...]
@@ -64,6 +65,7 @@ class SourceState:
     columns: dict[str, str]
     former: dict[str, list[str]] = field(default_factory=dict)
     loads: dict[str, dict[str, str]] = field(default_factory=dict)
+    brought: tuple[str, ...] = ()
     months: dict[str, str] = field(default_factory=dict)
     snapshot: str | None = None
     withdrawn: tuple[int, ...] = ()
@@ -161,6 +163,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self._made: set[str] = set()
 
     # ------------------------------------------------------------------ states
 
@@ -199,7 +202,9 @@ class Store:
 
     def new_load(self) -> str:
         """Name of a load to come. Names sort in the order of loads and never occur twice."""
-        return f"{self.newest() + 1:08d}-{uuid4().hex[:6]}"
+        name = f"{self.newest() + 1:08d}-{uuid4().hex[:6]}"
+        self._made.add(name)
+        return name
 
     # ------------------------------------------------------------------ tables
 
@@ -216,7 +221,7 @@ class Store:
         state: SourceState,
         loads: Mapping[str, list[Month] | None],
         extra: Mapping[str, str],
-        file_path: bool = False,
+        files: bool = False,
     ) -> DataFrame | None:
         """Rows that some loads wrote, or some months of them, under the present columns; with the load's name."""
         alike = defaultdict(list)
@@ -229,17 +234,17 @@ class Store:
             rows = reader.parquet(*[self.path(source, table, load) for load in found])
             if all(loads[load] is not None for load in found):
                 rows = rows.where(reduce(Column.__or__, [(F.col(LOAD) == load) & months_filter(loads[load]) for load in found]))
-            path = [F.col("_metadata.file_path").alias("file_path")] if file_path else []
-            parts.append(rows.select(*extra, *state.read_as(dict(written)), LOAD, "year", "month", *path))
+            file = [F.col(f"_metadata.{name}").alias(name) for name in ("file_path", "file_size")] if files else []
+            parts.append(rows.select(*extra, *state.read_as(dict(written)), LOAD, "year", "month", *file))
         return reduce(DataFrame.unionByName, parts) if parts else None
 
     def _none(self, state: SourceState, extra: Mapping[str, str] | None = None) -> DataFrame:
         return self.spark.createDataFrame([], _schema({**(extra or {}), **state.columns, "year": "int", "month": "int"}))
 
     def history(
-        self, source: str, at: Mapping[str, SourceState] | None = None, months: Iterable[Month] | None = None, file_path: bool = False
+        self, source: str, at: Mapping[str, SourceState] | None = None, months: Iterable[Month] | None = None, files: bool = False
     ) -> DataFrame | None:
-        """The history, or only some ``months`` of it; with ``file_path``, also the file of every row."""
+        """The history, or only some ``months`` of it; with ``files``, also the path and size of every row's file."""
         state = self._state_of(source, at)
         if state is None:
             return None
@@ -249,9 +254,10 @@ class Store:
             if wanted is None or month in wanted:
                 held[load].append(tuple(map(int, month.split("-"))))
         # A month may lie in many loads and counts in one, so folders are chosen by both.
-        found = self._read(source, HISTORY, state, held, {}, file_path)
+        found = self._read(source, HISTORY, state, held, {}, files)
         if found is None:
-            return self._none(state).withColumn("file_path", F.lit("")) if file_path else self._none(state)
+            empty = self._none(state)
+            return empty.select("*", F.lit("").alias("file_path"), F.lit(0).cast("bigint").alias("file_size")) if files else empty
         return found.drop(LOAD)
 
     def snapshot(self, source: str, at: Mapping[str, SourceState] | None = None) -> DataFrame | None:
@@ -270,7 +276,7 @@ class Store:
         state = self._state_of(source, at)
         if state is None:
             return None
-        found = self._read(source, ROWS, state, dict.fromkeys(state.loads if loads is None else loads), ORIGIN)
+        found = self._read(source, ROWS, state, dict.fromkeys(state.brought if loads is None else loads), ORIGIN)
         if found is None:
             return self._none(state, {**ORIGIN, LOAD: "string"})
         return found.where(~F.col("file_id").isin(list(state.withdrawn))) if state.withdrawn else found
@@ -280,10 +286,10 @@ class Store:
         state = self._state_of(source, at)
         if state is None:
             return None
-        if not state.loads:
+        if not state.brought:
             return self.spark.createDataFrame([], f"{DELIVERY_COLUMNS}, {LOAD} string")
         base = f"{self.root}/{source}/{DELIVERIES}"
-        paths = [self.path(source, DELIVERIES, load) for load in state.loads]
+        paths = [self.path(source, DELIVERIES, load) for load in state.brought]
         counts = self.spark.read.schema(f"{DELIVERY_COLUMNS}, {LOAD} string").option("basePath", base).parquet(*paths)
         last = counts.groupBy("file_id").agg(F.max_by(F.struct(*counts.columns), LOAD).alias("last"))
         return last.select("last.*")
@@ -304,6 +310,19 @@ class Store:
         )
 
 
+    def remove_replaced(self, source: str, before: Mapping[str, SourceState]) -> None:
+        """Remove the month folders that this object wrote and that the state ``before`` still used, but no longer the newest.
+
+        Folders from other runs stay: another reader may still use them.
+        """
+        now, context = self.state()[source].months, self.spark.sparkContext
+        for month, load in before[source].months.items():
+            if now.get(month) != load and load in self._made:
+                year, number = month.split("-")
+                folder = context._jvm.org.apache.hadoop.fs.Path(f"{self.path(source, HISTORY, load)}/year={year}/month={number}")
+                folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def write_table(df: DataFrame, path: str) -> None:
     """Replace a table that is not divided by month."""
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
