@@ -56,3 +56,24 @@ def superseded_rows(valid: DataFrame, keys: Sequence[str], arrival: Sequence[str
         F.col("_win.file_id").alias("winner_file_id"),
         F.col("_win.row_seq").alias("winner_row_seq"),
     )
+
+
+def snapshot_versions(valid: DataFrame, keys: Sequence[str], received: str) -> DataFrame:
+    """Every version of each snapshot row with the span ``valid_from`` to ``valid_to`` in which it held.
+
+    ``valid`` are valid rows with the time at which they were ``received``; rows received together take effect
+    together. A version ends when any column changes; the last one has no ``valid_to``. Rows are
+    first reduced to one for each key and arrival time, so a hot key has at most one row per delivery.
+    """
+    columns = [c for c in valid.columns if c not in (*ARRIVAL, "file_id", received)]
+    order = F.struct("year", "month", received, *ARRIVAL)
+    arrived = valid.groupBy(*keys, received).agg(
+        F.max(order).alias("_order"), F.max_by(F.struct(*columns), order).alias("_row")
+    )
+    through = Window.partitionBy(*keys).orderBy(received)
+    so_far = through.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = arrived.select(*keys, received, F.max_by("_row", "_order").over(so_far).alias("_row"))
+    before = held.withColumn("_before", F.lag("_row").over(through))
+    changed = before.where(~F.col("_row").eqNullSafe(F.col("_before")))
+    ended = changed.withColumn("valid_to", F.lead(received).over(through))
+    return ended.select("_row.*", F.col(received).alias("valid_from"), "valid_to")

@@ -8,6 +8,8 @@ is hot on this side of the pipeline.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -90,3 +92,56 @@ def matched_months(left: DataFrame, right: DataFrame, left_key: str, right_key:
     both = lk.join(rk, "key")
     diff = (F.col("invoice_year") * 12 + F.col("invoice_month")) - (F.col("ledger_year") * 12 + F.col("ledger_month"))
     return both.withColumn("month_diff", diff.cast("int"))
+
+
+def settlement_balance(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Amounts of both sides by match, month and currency: ``side, year, month, currency, keys, settled, invoiced``.
+
+    Month and currency are those of the left row, or the right row's month and no currency where the left
+    lacks the key. A missing amount adds nothing.
+    """
+    lk = left.select(F.col(left_key).alias("_lk"), F.struct("year", "month", "currency", "amount").alias("l"))
+    rk = right.select(F.col(right_key).alias("_rk"), F.struct("year", "month", "amount").alias("r"))
+    matched = lk.join(rk, lk["_lk"] == rk["_rk"], "full_outer")
+    side = F.when(F.col("_rk").isNull(), LEFT_ONLY).when(F.col("_lk").isNull(), RIGHT_ONLY).otherwise("both")
+    groups = [
+        side.alias("side"),
+        F.coalesce("l.year", "r.year").alias("year"),
+        F.coalesce("l.month", "r.month").alias("month"),
+        F.col("l.currency").alias("currency"),
+    ]
+
+    def total(amount: str) -> Column:
+        return F.round(F.coalesce(F.sum(amount), F.lit(0.0)), 2)
+
+    return matched.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("keys"), total("l.amount").alias("settled"), total("r.amount").alias("invoiced")
+    )
+
+
+def shipment_dossier(ledger: DataFrame, invoices: DataFrame, claims: DataFrame, returns: DataFrame) -> DataFrame:
+    """What each source says about every shipment that any of them knows.
+
+    Each table comes with its shipment id as ``key`` and its ``amount``, the ledger also with ``status``. All
+    but the claims have one row per key; claims are counted and added up. All rows meet in one shuffle.
+    """
+    tables = {"ledger": ledger, "invoice": invoices, "claims": claims, "returns": returns}
+    tagged = [
+        df.select("key", F.lit(name).alias("source"), "amount", F.col("status") if name == "ledger" else F.lit(None).cast("string").alias("status"))
+        for name, df in tables.items()
+    ]
+    rows = reduce(DataFrame.unionByName, tagged)
+
+    def of(source: str, value: str = "amount") -> Column:
+        return F.when(F.col("source") == source, F.col(value))
+
+    has = [F.when(F.count_if(F.col("source") == name) > 0, F.lit(name)) for name in tables]
+    return rows.groupBy("key").agg(
+        F.array_compact(F.array(*has)).alias("sources"),
+        F.max("status").alias("status"),
+        F.max(of("ledger")).alias("settled"),
+        F.max(of("invoice")).alias("invoiced"),
+        F.count_if(F.col("source") == "claims").alias("claims"),
+        F.round(F.sum(of("claims")), 2).alias("claimed"),
+        F.max(of("returns")).alias("returned"),
+    )
