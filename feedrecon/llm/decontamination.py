@@ -136,9 +136,12 @@ def drop_leaking(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
 ) -> DataFrame:
-    """The documents that contain no test item, with all their columns."""
-    keyed = documents.withColumn("_key", F.xxhash64(id_col, text_col))
-    texts = keyed.select(F.col("_key").alias("key"), F.col(text_col).alias("text"))
+    """The documents that contain no test item, with all their columns, whatever their names.
+
+    Null texts and those without words stay; repeated rows stay or go together.
+    """
+    keyed = documents.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("key"))
+    texts = keyed.select("key", F.col("row")[text_col].alias("text"))
     item = _keyed(items, item_id_col, item_text_col, "item").select("item", "text")
     found = stored(_contained(texts, item), "leaks")
-    return keyed.join(found.select(F.col("key").alias("_key")).distinct(), "_key", "left_anti").select(*documents.columns)
+    return keyed.join(found.select("key").distinct(), "key", "left_anti").select("row.*")

@@ -32,9 +32,13 @@ SITE_RULES = [
     site_rule(ALLOW, "com", "/fr/"),
     site_rule(BLOCK, "com", "/de/"),
 ]
-#: Words in a host name that mark advertising, gambling, adult and spam sites.
-UNWANTED_HOST_WORDS = ["adult-", "ads-", "-bets", "casino", "-pills", "porn", "spam"]
-HOST_RULES = [UrlRule(f"*{word}**", BLOCK) for word in UNWANTED_HOST_WORDS]
+#: How parts of host names begin that mark advertising, gambling, adult and spam sites, and how they end.
+UNWANTED_STARTS = ["adult-", "ads-", "casino", "porn", "spam-"]
+UNWANTED_ENDS = ["-bets", "-casino", "-pills", "-porn"]
+HOST_RULES = [
+    *[UrlRule(f"*.{word}**", BLOCK) for word in UNWANTED_STARTS],
+    *[UrlRule(f"*{word}.**", BLOCK) for word in UNWANTED_ENDS],
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

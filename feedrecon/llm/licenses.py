@@ -1,9 +1,10 @@
 """Recognition of licences by their sentences.
 
-A text is searched for whole licence sentences, from the start of a sentence or line to the end of
-one; case, spacing, punctuation and line breaks inside don't count. What a document says is then a
-sequence of sentence identifiers, and ordered rules name the licence: specific sequences stand
-before the general ones that they contain, and identifiers that a rule has used up are not read again.
+The sentences of a text are known by the licence wordings in them; case, spacing, punctuation and line
+breaks inside a wording don't count, nor does what stands before or after it, such as the holder's
+name. What a document says is then a sequence of sentence identifiers, and ordered rules name the
+licence: specific sequences stand before the general ones that they contain, and identifiers that a
+rule has used up are not read again.
 """
 
 from __future__ import annotations
@@ -13,41 +14,67 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_GPL_TERMS = "~ is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
+_FREE = "[This program] is free software: you can redistribute it and/or modify it under the terms of the GNU"
 _FSF = "as published by the Free Software Foundation"
-#: Identifier and wording of sentences that grant or describe a licence. ``*`` stands for a name of up
-#: to 12 words, ``~`` for one on a single line; what is in brackets can be missing, so that a notice
-#: cut to its opening is known too.
+_LATER = "or (at your option) any later version"
+
+
+def _gnu_sentences(short: str, name: str, versions: list[str]) -> list[tuple[str, str]]:
+    """Notices and grants of the GNU licence ``name``; the version stands in one of several places."""
+    found = []
+    for version in versions:
+        grant, notice = f"{short}Grant{version}", f"{short}Notice{version}"
+        found += [
+            (notice, f"{_FREE} {name}, {_FSF}, [either] version {version} [of the License], {_LATER}"),
+            (grant, f"{_FREE} {name}, {_FSF}, version {version} [of the License]"),
+            (grant, f"{_FREE} {name}, version {version}, {_FSF}"),
+            (grant, f"licensed under the [GNU] {name}, version {version}"),
+            (grant, f"licensed under the [GNU] {short} v{version}"),
+            (grant, f"licensed under the [GNU] {short} version {version}"),
+        ]
+    return found
+
+
+#: Identifier and wording of sentences that grant or describe a licence. What is in brackets can be
+#: missing, so that a notice cut to its opening is known too.
 LICENSE_SENTENCES = [
-    ("ApacheGrant2", 'Licensed under the Apache License, Version 2.0 [(the "License")]'),
+    ("ApacheGrant2", "Licensed under the Apache License[,] [Version] 2.0"),
     ("ApacheComply", "you may not use this file except in compliance with the License"),
     ("ApacheCopy", "You may obtain a copy of the License at http[s]://www.apache.org/licenses/LICENSE-2.0"),
     ("MitGrant", "Released under the MIT License"),
-    ("MitGrant", "[This project is] licensed under the MIT License"),
+    ("MitGrant", "licensed under the [terms of the] MIT License"),
     (
         "MitPermission",
-        "[Copyright ~] Permission is hereby granted, free of charge, to any person obtaining a copy of this software [and "
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software [and "
         'associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation '
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and "
         "to permit persons to whom the Software is furnished to do so, subject to the following conditions]",
     ),
-    ("GplGrant3", "[This work is] licensed under the GNU General Public License, version 3"),
-    ("GplGrant2", "[This work is] licensed under the GNU General Public License, version 2"),
-    ("GplNotice3", f"{_GPL_TERMS} {_FSF}, [either] version 3 [of the License], or (at your option) any later version"),
-    ("GplNotice2", f"{_GPL_TERMS} {_FSF}; [either] version 2 [of the License], or (at your option) any later version"),
-    ("GplGrant3", f"{_GPL_TERMS} {_FSF}, version 3 [of the License]"),
-    ("GplGrant2", f"{_GPL_TERMS} {_FSF}; version 2 [of the License]"),
-    ("GplGrant3", f"{_GPL_TERMS}, version 3, {_FSF}"),
-    ("GplGrant2", f"{_GPL_TERMS}, version 2, {_FSF}"),
-    # The LGPL and AGPL begin like this as well, so the opening alone names no licence.
-    ("GplRedistribute", "This program is free software: you can redistribute it and/or modify it"),
-    ("LaterVersion", "or (at your option) any later version"),
+    (
+        "IscPermission",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    (
+        "IscPermission",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+    ),
+    ("IscGrant", "licensed under the ISC License"),
+    ("MplNotice2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MplGrant2", "licensed under the Mozilla Public License[,] [Version] 2.0"),
+    *_gnu_sentences("GPL", "General Public License", ["3", "2"]),
+    *_gnu_sentences("LGPL", "Lesser General Public License", ["3", "2.1"]),
+    *_gnu_sentences("AGPL", "Affero General Public License", ["3"]),
+    # All GNU licences begin like this, so the opening alone names none.
+    ("GnuRedistribute", "This program is free software: you can redistribute it and/or modify it"),
+    ("LaterVersion", _LATER),
     ("CcByNc4", "Licensed under CC BY-NC 4.0"),
     ("CcBy4", "Licensed under CC BY 4.0"),
     ("CcBySa4", "Licensed under CC BY-SA 4.0"),
+    ("Cc0", "CC0 1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     (
         "BsdForms",
-        "[Copyright ~] Redistribution and use in source and binary forms, with or without modification, are permitted "
+        "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "[provided that the following conditions are met]",
     ),
     (
@@ -56,7 +83,7 @@ LICENSE_SENTENCES = [
     ),
     (
         "BsdEndorse",
-        "Neither the name of * nor the names of its contributors may be used "
+        "nor the names of its contributors may be used "
         "[to endorse or promote products derived from this software without specific prior written permission]",
     ),
     (
@@ -66,31 +93,40 @@ LICENSE_SENTENCES = [
     ),
     ("AllRights", "All rights reserved"),
 ]
+#: GNU licences: what their identifiers begin with, the version there and in the licence's name.
+_GNU = [("GPL", "3", "3.0"), ("GPL", "2", "2.0"), ("LGPL", "3", "3.0"), ("LGPL", "2.1", "2.1"), ("AGPL", "3", "3.0")]
 #: Licence and the identifiers that name it, in this order; other identifiers may stand between them.
 LICENSE_RULES = [
-    ("GPL-3.0-or-later", ["GplNotice3"]),
-    ("GPL-2.0-or-later", ["GplNotice2"]),
-    ("GPL-3.0-or-later", ["GplGrant3", "LaterVersion"]),
-    ("GPL-2.0-or-later", ["GplGrant2", "LaterVersion"]),
-    ("GPL-3.0-only", ["GplGrant3"]),
-    ("GPL-2.0-only", ["GplGrant2"]),
+    *[(f"{short}-{full}-or-later", [f"{short}Notice{version}"]) for short, version, full in _GNU],
+    *[(f"{short}-{full}-or-later", [f"{short}Grant{version}", "LaterVersion"]) for short, version, full in _GNU],
+    *[(f"{short}-{full}-only", [f"{short}Grant{version}"]) for short, version, full in _GNU],
     ("Apache-2.0", ["ApacheGrant2"]),
+    ("MPL-2.0", ["MplNotice2"]),
+    ("MPL-2.0", ["MplGrant2"]),
     ("CC-BY-NC-4.0", ["CcByNc4"]),
     ("CC-BY-SA-4.0", ["CcBySa4"]),
     ("CC-BY-4.0", ["CcBy4"]),
+    ("CC0-1.0", ["Cc0"]),
+    ("Unlicense", ["Unlicense"]),
     ("BSD-4-Clause", ["BsdForms", "BsdAdvertise", "BsdEndorse"]),
     ("BSD-3-Clause", ["BsdForms", "BsdEndorse"]),
     ("BSD-2-Clause", ["BsdForms"]),
+    ("ISC", ["IscPermission"]),
+    ("ISC", ["IscGrant"]),
     ("MIT", ["MitPermission", "NoWarranty"]),
     ("MIT", ["MitGrant"]),
     ("MIT", ["MitPermission"]),
 ]
+#: A file can also name its licence in a tag.
+TAGGED = list(dict.fromkeys(name for name, _ in LICENSE_RULES))
+LICENSE_SENTENCES += [(f"Tag {name}", f"SPDX-License-Identifier: {name}") for name in TAGGED]
+LICENSE_RULES += [(name, [f"Tag {name}"]) for name in TAGGED]
 
 
 def _pattern(wording: str) -> str:
     """A regular expression for a wording in a text from ``_lines``."""
-    signs = {"*": r"[^ \n]++(?:[ \n][^ \n]++){0,11}", "~": r"[^ \n]++(?: [^ \n]++){0,11}", "[": "(?:", "]": ")?"}
-    parts = re.findall(r"[^\W_]+|[*~\[\]]", wording.lower())
+    signs = {"[": "(?:", "]": ")?"}
+    parts = re.findall(r"[^\W_]+|[\[\]]", wording.lower())
     return "".join(signs.get(part, part) + ("" if part == "[" else r"[ \n]?") for part in parts)
 
 
@@ -102,10 +138,10 @@ def _lines(text: Column) -> Column:
 
 def _sentences(text: Column) -> Column:
     """Identifiers of the known sentences in a text, in order."""
-    # The longest wording is tried first. List numbers may stand before a sentence.
+    # The longest wording is tried first.
     patterns = sorted(((_pattern(wording), name) for name, wording in LICENSE_SENTENCES), key=lambda x: -len(x[0]))
     any_of_them = "|".join(pattern for pattern, _ in patterns)
-    found = F.regexp_extract_all(_lines(text), F.lit(rf"(?:^|\n) ?(?:\p{{N}}+ )?({any_of_them})(?=\n|$)"), F.lit(1))
+    found = F.regexp_extract_all(_lines(text), F.lit(rf"(?<![^ \n])(?:{any_of_them})(?![^ \n])"), F.lit(0))
     known = F.array(*[F.struct(F.lit(f"^(?:{pattern})$").alias("pattern"), F.lit(name).alias("name")) for pattern, name in patterns])
     return F.transform(found, lambda sentence: F.filter(known, lambda k: F.rlike(sentence, k["pattern"]))[0]["name"])
 

@@ -1,9 +1,9 @@
 """Fingerprints of documents as Merkle trees over their sections and paragraphs.
 
-Lines are the sections of a text and sentences the paragraphs in them; a short line is cut into its
-words instead, so that short texts have parts to compare as well. A leaf is the hash of a part, a
-section's node the hash of its leaves, the root the hash of all nodes. Equal roots mean equal texts;
-where roots differ, the branches that differ lead to the edits.
+Lines are the sections of a text. They are cut into phrases of a few words, and the cuts depend on the
+last letter of a word only, so an edit moves no cut but its own and texts of any length have parts to
+compare. A leaf is the hash of a phrase, a section's node the hash of its leaves, the root the hash of
+all nodes. Equal roots mean equal texts; where roots differ, the branches that differ lead to the edits.
 
 A fingerprint is text: the root, ``;``, then a group for each section, a space apart. A group is the
 section's node, ``:`` and its leaves, cut to 16 and 8 hexadecimal digits. Hashes are made from whole ones.
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from feedrecon.llm.shared import stored
 
 LEAF_DIGITS, NODE_DIGITS = 8, 16
-#: Sections of up to so many characters have words as leaves, longer ones sentences.
-WORD_LEAVES_UPTO = 100
+#: A phrase ends after a word that does not end in one of these letters.
+GOING_ON = "bcdfghjklmnpqrstvwxz"
 
 
 def fingerprint(text: Column) -> Column:
@@ -26,8 +26,7 @@ def fingerprint(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
 
     def leaves(line: Column) -> Column:
-        cut = F.when(F.char_length(line) <= WORD_LEAVES_UPTO, F.lit("(?<= )")).otherwise(F.lit("(?<=[.!?] )"))
-        return F.transform(F.split(line, cut), lambda part: F.md5(part))
+        return F.transform(F.split(line, f"(?<=[^{GOING_ON}] )"), lambda phrase: F.md5(phrase))
 
     def section(line: Column) -> Column:
         # An array of one, so that the leaves are hashed once for both uses.
@@ -111,7 +110,7 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
     # The cast gives the type that stored places have, or one of the joins would shuffle a type of its own.
     id_type = documents.schema[id_col].dataType.simpleString()
     place = F.struct(F.col(id_col), F.xxhash64(text)).cast(f"struct<id: {id_type}, hash: bigint>")
-    read = fingerprint_documents(documents.select(place.alias("place"), text.alias("text")), "text")
+    read = documents.select(place.alias("place"), text.alias("text"))
     sizes = read.select("place", F.char_length("text").alias("n_chars")).distinct()
     wanted = sizes.join(following_ids(sizes, "place"), "place")
     # The id is carried along here, so that both joins below read the same columns and share one shuffle of the texts.
@@ -123,7 +122,7 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
         "id",
         F.col("half").cast("int").alias("half"),
         F.left("text", F.col("half").cast("int")).alias("head"),
-        F.col("fingerprint").alias("next_fingerprint"),
+        fingerprint(F.col("text")).alias("next_fingerprint"),
     )
     kept = F.left("text", F.char_length("text") - F.col("half"))
     # A repeated row has given its head once for each copy.
@@ -132,7 +131,7 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
         "id",
         F.char_length("text").cast("long").alias("n_chars"),
         F.sha2("edited", 256).alias("edited_sha256"),
-        "fingerprint",
+        fingerprint(F.col("text")).alias("fingerprint"),
         fingerprint(F.col("edited")).alias("edited_fingerprint"),
         "next_fingerprint",
     )

@@ -25,6 +25,8 @@ WORDS, SIMILARITY = 5, 0.8
 #: A pair at similarity 0.8 agrees in none of the bands with a chance of 1 in 14,000.
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
+#: Documents with the same text are dealt to so many parts, so that no task gets all of them.
+PARTS = 64
 
 _WORD = re.compile(r"\w+")
 _ODD = np.random.default_rng(7).integers(0, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -239,27 +241,33 @@ def _classes(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rest = _linked(_untried_pairs(members, components, tried, texts), texts)
     components = connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(rest))
 
-    copies = read.groupBy("text_id").agg(F.min("id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
+    dealt = read.select("id", "text_id", F.pmod(F.xxhash64("id"), F.lit(PARTS)).alias("part"))
+    parts = dealt.groupBy("text_id", "part").agg(F.min("id").alias("least_id"), F.count(F.lit(1)).alias("copies"))
+    parts = stored(parts, "copies")
+    copies = parts.groupBy("text_id").agg(F.min("least_id").alias("least_id"), F.sum("copies").alias("copies"))
     in_component = copies.join(components.withColumnRenamed("node", "text_id"), "text_id", "left")
     named = stored(in_component.withColumn("component", F.coalesce("component", "text_id")), "components")
     sizes = named.groupBy("component").agg(F.min("least_id").alias("class_id"), F.sum("copies").alias("class_size"))
     classes = stored(sizes, "class-sizes")
-    by_text = stored(named.join(classes, "component").select("text_id", "class_id", "class_size", "component"), "classes")
-    return read.select(F.col("id").alias(id_col), "text_id").join(by_text, "text_id").select(
-        id_col, "text_id", "class_id", "class_size", "component"
+    by_text = named.join(classes, "component").select("text_id", "class_id", "class_size", "component")
+    by_part = stored(parts.select("text_id", "part").join(by_text, "text_id"), "classes")
+    return dealt.join(by_part, ["text_id", "part"]).select(
+        F.col("id").alias(id_col), "text_id", "class_id", "class_size", "component"
     )
 
 
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with one row left of each class: that with the least id (null ids last)."""
+    """The documents with one row left of each class: that with the least id (null ids last).
+
+    All columns stay as they are, whatever their names. Null and empty texts are one class. Of repeated
+    rows one stays.
+    """
     classes = _classes(documents, id_col, text_col)
-    order = F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("text_id"))
-    winners = classes.withColumn("_order", order).groupBy("component")
-    kept = winners.agg(F.min("_order").alias("kept")).select(
-        F.col(f"kept.{id_col}").alias("_kept_id"), F.col("kept.text_id").alias("_text_id")
-    )
-    marked = documents.withColumn("_text_id", F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))))
-    joined = marked.join(stored(kept, "kept-documents"), "_text_id").where(F.col(id_col).eqNullSafe(F.col("_kept_id")))
+    order = F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), F.col("text_id"))
+    winners = classes.groupBy("component").agg(F.min(order).alias("kept"))
+    kept = stored(winners.select(F.col("kept.id").alias("kept_id"), "kept.text_id"), "kept-documents")
+    marked = documents.select(F.struct("*").alias("row"), F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))).alias("text_id"))
+    joined = marked.join(kept, "text_id").where(F.col("row")[id_col].eqNullSafe(F.col("kept_id")))
     # Repeated rows share id and text; one of them stays.
-    copy = F.row_number().over(Window.partitionBy("_text_id").orderBy("_kept_id"))
-    return joined.withColumn("_copy", copy).where("_copy = 1").select(*documents.columns)
+    copy = F.row_number().over(Window.partitionBy("text_id").orderBy("kept_id"))
+    return joined.withColumn("copy", copy).where("copy = 1").select("row.*")

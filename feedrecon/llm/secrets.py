@@ -150,7 +150,7 @@ def _matches(text: Column, rule: SecretRule) -> Column:
 
 def _ranked_spans(text: Column, rule: SecretRule, rank: int) -> Column:
     """The rule's spans with its rank and kind, on texts that the index or the lack of trigrams allows."""
-    listed = F.array_contains("_candidates", rule.kind) if trigram_query(rule.pattern) else F.lit(True)
+    listed = F.array_contains("candidates", rule.kind) if trigram_query(rule.pattern) else F.lit(True)
 
     def named(span: Column) -> Column:
         kind = F.lit(rule.kind).alias("kind")
@@ -160,22 +160,28 @@ def _ranked_spans(text: Column, rule: SecretRule, rank: int) -> Column:
     return F.when(listed & F.rlike(text, F.lit(rule.pattern)), F.transform(_matches(text, rule), named)).otherwise(none)
 
 
+def _scanned(documents: DataFrame, rules: Sequence[SecretRule], id_col: str, text_col: str) -> DataFrame:
+    """``row``, a document with whatever columns it has, and its ``spans``."""
+    # The hash only pairs a text with its own index entries; if two texts shared one, patterns would
+    # run for nothing, not be missed.
+    keyed = documents.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("key"))
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
+    joined = keyed.join(candidate_rules(keyed.select("key", text.alias("text")), rules), "key", "left")
+    spans = [_ranked_spans(text, rule, rank) for rank, rule in enumerate(rules)]
+    return joined.select("row", F.array_sort(F.concat(*spans)).alias("spans"))
+
+
 def find_secrets(
     documents: DataFrame, rules: Sequence[SecretRule] = tuple(RULES), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """All documents with ``secrets``: spans ``start, rank, end, kind`` by start, then order of rules.
 
-    The other columns stay as they are. Matches of one kind do not overlap, those of different
-    kinds may. Null and empty texts have none. Every row is scanned by itself, repeated ones alike.
+    The other columns stay as they are; one that is named ``secrets`` is replaced. Matches of one kind do
+    not overlap, those of different kinds may. Null and empty texts have none. Every row is scanned by
+    itself, repeated ones alike.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    # The hash only pairs a text with its own index entries; if two texts shared one, patterns would
-    # run for nothing, not be missed.
-    keyed = documents.withColumn("_key", F.xxhash64(id_col, text_col))
-    candidates = candidate_rules(keyed.select(F.col("_key").alias("key"), text.alias("text")), rules)
-    joined = keyed.join(candidates.select(F.col("key").alias("_key"), F.col("candidates").alias("_candidates")), "_key", "left")
-    spans = [_ranked_spans(text, rule, rank) for rank, rule in enumerate(rules)]
-    return joined.withColumn("secrets", F.array_sort(F.concat(*spans))).select(*documents.columns, "secrets")
+    others = [F.col("row")[name].alias(name) for name in documents.columns if name != "secrets"]
+    return _scanned(documents, rules, id_col, text_col).select(*others, F.col("spans").alias("secrets"))
 
 
 def spans_text(spans: Column) -> Column:
@@ -184,17 +190,21 @@ def spans_text(spans: Column) -> Column:
 
 
 def mask_secrets(documents: DataFrame, mask: str = "[secret]", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with every secret in their texts replaced by ``mask``; overlapping ones by one."""
+    """The documents with every secret in their texts replaced by ``mask``; overlapping ones by one.
+
+    All other columns stay, whatever their names, and so do null texts. Repeated rows are masked alike.
+    """
+    text = F.col("row")[text_col]
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(state: Column, span: Column) -> Column:
-        gap = F.substring(F.col(text_col), state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
+        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
         hidden = F.when((span["start"] >= state["at"]), F.concat(state["text"], gap, F.lit(mask))).otherwise(state["text"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), hidden.alias("text"))
 
     def finish(state: Column) -> Column:
-        return F.concat(state["text"], F.substring(F.col(text_col), state["at"] + 1, F.char_length(text_col)))
+        return F.concat(state["text"], F.substring(text, state["at"] + 1, F.char_length(text)))
 
-    masked = F.aggregate("secrets", start, step, finish)
-    found = find_secrets(documents, id_col=id_col, text_col=text_col)
-    return found.withColumn(text_col, F.when(F.size("secrets") > 0, masked).otherwise(F.col(text_col))).drop("secrets")
+    masked = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, finish)).otherwise(text)
+    found = _scanned(documents, RULES, id_col, text_col)
+    return found.select(*[(masked if name == text_col else F.col("row")[name]).alias(name) for name in documents.columns])

@@ -186,7 +186,10 @@ def score_documents(
 
 
 def drop_toxic(documents: DataFrame, model: SentenceModel, text_col: str = "text") -> DataFrame:
-    """The documents that the model does not find toxic, with all their columns."""
+    """The documents that the model does not find toxic, with all their columns.
+
+    Null and empty texts stay. Every row is judged by itself, repeated ones alike.
+    """
     at = documents.columns.index(text_col)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,9 +11,10 @@ pyarrow can open by its address.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import json
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -48,7 +49,7 @@ def _header(lines: list[tuple[str, str]]) -> bytes:
     return "".join(f"{name}: {value}\r\n" for name, value in lines).encode() + b"\r\n"
 
 
-def _record(capture_id: str, url: str, digest: str, size: int, refers_to: str | None, payload: bytes) -> bytes:
+def _record(capture_id: str, url: str, date: str, digest: str, size: int, refers_to: str | None, payload: bytes) -> bytes:
     """One record; a revisit keeps the HTTP header, which tells the payload's size, but no payload."""
     kind = "response" if refers_to is None else "revisit"
     http = b"HTTP/1.1 200 OK\r\n" + _header([("Content-Type", "text/html"), ("Content-Length", str(size))])
@@ -56,13 +57,14 @@ def _record(capture_id: str, url: str, digest: str, size: int, refers_to: str |
     named = [
         ("WARC-Type", kind),
         ("WARC-Record-ID", f"<urn:capture:{capture_id}>"),
+        ("WARC-Date", date),
         ("WARC-Target-URI", url.replace("\r", "%0D").replace("\n", "%0A")),
         ("WARC-Payload-Digest", "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode()),
         ("Content-Type", "application/http; msgtype=response"),
         ("Content-Length", str(len(block))),
     ]
     if refers_to is not None:
-        named[2:2] = [("WARC-Refers-To", f"<urn:capture:{refers_to}>"), ("WARC-Profile", PROFILE)]
+        named[3:3] = [("WARC-Refers-To", f"<urn:capture:{refers_to}>"), ("WARC-Profile", PROFILE)]
     return b"WARC/1.1\r\n" + _header(named) + block + b"\r\n\r\n"
 
 
@@ -80,15 +82,23 @@ def _gzip(data: bytes) -> bytes:
 
 
 def write_archives(
-    pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html"
+    pages: DataFrame,
+    folder: str,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    payload_col: str = "html",
+    captured: dt.datetime | None = None,
 ) -> DataFrame:
     """Write one record for each row below ``folder``; return the archives with their first keys.
 
+    ``captured`` is when the pages were fetched (UTC), by default now.
+
     Payloads are the column's text in UTF-8, null as empty. Of equal payloads of at least
     ``LEAST_REVISIT_BYTES``, the record with the largest id holds it and the others refer to it.
     Null addresses are stored as empty ones. A repeated row becomes a record of its own. A task
     that is run again writes new files; only those of the run that counted are returned.
     """
+    date = (captured or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce(F.col(payload_col), F.lit("")), "utf-8")
     captures = pages.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(url_col), F.lit("")).alias("url"), payload.alias("payload")
@@ -128,7 +138,7 @@ def write_archives(
                     index = files.open_output_stream(f"{base}/{name}.index", compression=None)
                     first = row["key"]
                 data = _gzip(
-                    _record(row["id"] or "", row["url"], row["digest"], row["size"], row["refers_to"], row["payload"])
+                    _record(row["id"] or "", row["url"], date, row["digest"], row["size"], row["refers_to"], row["payload"])
                 )
                 block.append((row["key"].hex(), archive.tell(), len(data)))
                 archive.write(data)
@@ -149,7 +159,7 @@ def write_archives(
 
 
 class ArchiveReader:
-    """Looks captures up in one archive, keeping the directory and the last block it read."""
+    """Looks captures up in one archive, keeping its directory and the last block that was read."""
 
     def __init__(self, archive: str):
         files, path = fs.FileSystem.from_uri(archive)
@@ -161,30 +171,29 @@ class ArchiveReader:
         self.first_keys = [first for first, _, _ in self.directory]
         self.at, self.block, self.keys = -1, [], []
 
-    def read(self, key: str) -> bytes | None:
-        """The compressed record under a key in hexadecimal, or None."""
-        at = bisect_right(self.first_keys, key) - 1
-        if at < 0:
-            return None
+    def _open(self, at: int) -> None:
         if at != self.at:
             _, start, size = self.directory[at]
             entries = zlib.decompress(self.index.read_at(size, start)).decode().split("\n")
             self.at, self.block = at, [json.loads(entry) for entry in entries]
             self.keys = [entry[0] for entry in self.block]
-        found = bisect_right(self.keys, key) - 1
-        if found < 0 or self.keys[found] != key:
-            return None
-        _, start, size = self.block[found]
-        return self.records.read_at(size, start)
+
+    def read(self, key: str) -> Iterator[bytes]:
+        """The compressed records under a key in hexadecimal; entries with one key may fill several blocks."""
+        for at in range(max(0, bisect_left(self.first_keys, key) - 1), bisect_right(self.first_keys, key)):
+            self._open(at)
+            for _, start, size in self.block[bisect_left(self.keys, key) : bisect_right(self.keys, key)]:
+                yield self.records.read_at(size, start)
 
 
 def read_captures(
     wanted: DataFrame, archives: DataFrame, id_col: str = "page_id", url_col: str = "url", payloads: bool = False
 ) -> DataFrame:
-    """Look up a capture for each row of ``wanted`` and describe its record.
+    """Look up the captures that ``wanted`` names by id and address, and describe their records.
 
     Columns: ``id_col``, ``payload_bytes``, ``payload_digest`` (hexadecimal SHA-1), ``record_type``,
-    ``refers_to``, and ``payload`` if asked for (null in revisits). Unknown captures give no row.
+    ``refers_to``, and ``payload`` if asked for (null in revisits). Unknown captures give no row. Where
+    several records share id and address, each gives a row, however often they are asked for.
     The driver holds one key for each archive.
     """
     shelves = sorted((bytes(row["first_key"]), row["archive"]) for row in archives.collect())
@@ -196,24 +205,26 @@ def read_captures(
             shelf = [bisect_right(starts, key) - 1 for key in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shelf, pa.int32())], names=["key", "shelf"])
 
+    def described(data: bytes) -> tuple:
+        named, http, payload = read_record(data)
+        digest = base64.b32decode(named["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+        own, other = (
+            named.get(name, "").removeprefix("<urn:capture:").removesuffix(">") or None for name in ("WARC-Record-ID", "WARC-Refers-To")
+        )
+        shown = payload if payloads and named["WARC-Type"] == "response" else None
+        return own, int(http["Content-Length"]), digest, named["WARC-Type"], other, shown
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_shelf, reader = None, None
+        open_shelf, reader, last = None, None, None
         for batch in batches:
             rows = []
             for key, shelf in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if shelf != open_shelf:
                     open_shelf, reader = shelf, ArchiveReader(shelves[shelf][1])
-                if (data := reader.read(key.hex())) is None:
-                    continue
-                named, http, payload = read_record(data)
-                revisit = named["WARC-Type"] == "revisit"
-                digest = base64.b32decode(named["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
-                own, other = (
-                    named.get(name, "").removeprefix("<urn:capture:").removesuffix(">") or None
-                    for name in ("WARC-Record-ID", "WARC-Refers-To")
-                )
-                size = int(http["Content-Length"])
-                rows.append((own, size, digest, named["WARC-Type"], other, None if revisit or not payloads else payload))
+                # Keys come sorted, so repeated ones follow each other.
+                if key != last:
+                    rows += map(described, reader.read(key.hex()))
+                last = key
             columns = list(zip(*rows)) or [()] * 6
             types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=list("abcdef"))

@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from feedrecon.llm import decontamination, licenses, merkle, near_dedup, packing, secrets, sharding, toxicity, url_filter, warc
+from feedrecon.llm import decontamination, jobs, licenses, merkle, near_dedup, packing, secrets, sharding, toxicity, url_filter, warc
 from feedrecon.llm.components import connected_components
 
-SCHEMA = "doc_id long, text string, _id string, key string"
+#: Columns of the caller whose names an operator might use itself.
+CLASHING = ["_id", "key", "_key", "row", "id", "text_id", "_text_id", "spans", "secrets", "candidates", "score", "copy"]
+SCHEMA = "doc_id long, text string, " + ", ".join(f"{name} string" for name in CLASHING)
 
 
 def words(seed, n):
@@ -23,8 +25,9 @@ def words(seed, n):
 
 def table(spark, texts):
     """Documents with odd rows: a null and an empty text, a null id, a repeated row, clashing columns."""
-    rows = [(i, text, "x", "y") for i, text in enumerate(texts)]
-    rows += [(900, None, None, None), (901, "", "x", None), (None, "no id here", "x", "y"), rows[0], rows[0]]
+    others = [name.upper() for name in CLASHING]
+    rows = [(i, text, *others) for i, text in enumerate(texts)]
+    rows += [(900, None, *[None] * len(CLASHING)), (901, "", *others), (None, "no id here", *others), rows[0], rows[0]]
     return spark.createDataFrame(rows, SCHEMA)
 
 
@@ -68,7 +71,7 @@ def test_near_duplicates_are_all_linked(spark):
     assert [classes[i] for i in range(len(texts))] == parent
     assert classes[900] == classes[901] == 900
     kept = near_dedup.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and kept.exceptAll(docs).count() == 0
     assert sorted(str(r["doc_id"]) for r in kept.collect()) == sorted(map(str, {*parent, 900, None}))
     assert near_dedup.near_duplicates(empty(spark)).count() == 0
 
@@ -162,12 +165,60 @@ def test_full_licence_notices(spark):
     for name, notice in notices.items():
         commented = "".join(f" * {line}\n" for line in notice.splitlines())
         rows += [(name, notice), (name, " ".join(notice.split())), (name, f"/*\n{commented} */\nint x;"), (name, notice.replace("\n", "\r\n"))]
-    other = GPL_3.replace("GNU General", "GNU Affero General")
-    docs = spark.createDataFrame([*rows, ("other", other), ("long", "-\n. " * 50_000)], "doc_id string, text string")
+    rows.append(("AGPL-3.0-or-later", GPL_3.replace("GNU General", "GNU Affero General")))
+    rows.append(("BSD-3-Clause", BSD_3.replace("Example Works", "the very long invented name of a society " * 9)))
+    docs = spark.createDataFrame([*rows, ("long", "-\n. " * 50_000), ("words", "licensed under the " * 50_000)], "doc_id string, text string")
     found = [tuple(r) for r in licenses.recognise_licenses(docs).select("doc_id", "licenses").collect()]
     assert sorted(found) == sorted((name, [name]) for name, _ in rows)
 
 
+def test_grants_inside_sentences_and_tags(spark):
+    said = {
+        "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+        "The code is licensed under the MIT License.": ["MIT"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1-or-later"],
+        "Licensed under the Apache License 2.0": ["Apache-2.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\n License, v. 2.0. If a copy": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": ["ISC"],
+        "unlicensed under the mitten licenses": None,
+    }
+    docs = spark.createDataFrame([(text, text) for text in said], "doc_id string, text string")
+    found = {r["doc_id"]: r["licenses"] for r in licenses.recognise_licenses(docs).collect()}
+    assert {text: found.get(text) for text in said} == said
+
+
+def test_licence_sentences_match_word_by_word_search(spark):
+    def plain(text):
+        return re.findall(r"[^\W_]+", text.lower())
+
+    def wordings(text):
+        """All forms of a wording with or without each part in brackets."""
+        if "[" not in text:
+            return [text]
+        before, _, rest = text.partition("[")
+        inside, _, after = rest.partition("]")
+        return [f"{before} {middle} {tail}" for middle in (inside, "") for tail in wordings(after)]
+
+    known = {tuple(plain(form)): name for name, wording in licenses.LICENSE_SENTENCES for form in wordings(wording)}
+    rng, texts = random.Random(8), []
+    for _ in range(60):
+        parts = [" ".join(rng.choice(list(known))) if rng.random() < 0.4 else " ".join(words(rng.randrange(999), 4)) for _ in range(8)]
+        texts.append(rng.choice([" ", "\n", ". ", " - "]).join(parts))
+    expected = {}
+    for i, text in enumerate(texts):
+        said, at, names = plain(text), 0, []
+        while at < len(said):
+            fits = [form for form in known if tuple(said[at : at + len(form)]) == form]
+            longest = max(fits, key=len, default=())
+            names += [known[longest]] if longest else []
+            at += len(longest) or 1
+        if names:
+            expected[i] = names
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: r["sentences"] for r in licenses.recognise_licenses(docs).collect()} == expected
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark):
     rng = random.Random(5)
     texts, labels = [], []
@@ -219,6 +270,8 @@ def test_secrets_match_the_patterns(spark):
     masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(docs).collect()}
     assert masked[300] == "x" * 200_000 + " [secret]"
     assert masked[900] is None
+    assert secrets.mask_secrets(docs).drop("text").exceptAll(docs.drop("text")).count() == 0
+    assert secrets.find_secrets(empty(spark)).count() == secrets.mask_secrets(empty(spark)).count() == 0
 
 
 def test_trigram_queries():
@@ -241,13 +294,31 @@ def test_fingerprints_compare_texts(spark):
     assert found[0]["fingerprint"] == found[42]["fingerprint"] and found[40]["fingerprint"] == found[41]["fingerprint"]
     assert all(found[i]["near_edited"] > 0.3 > found[i]["near_next"] for i in range(2, 30))
 
+    def phrases(text):
+        return {phrase for line in text.split("\n") for phrase in re.split(f"(?<=[^{merkle.GOING_ON}] )", line)}
+
+    for place, doc_id in enumerate(order):
+        own, other = by_id[doc_id], by_id[order[(place + 1) % len(order)]]
+        a, b = phrases(own), phrases(other)
+        same = 1 if own == other else min(2 * len(a & b) / (len(a) + len(b)), 0.999999)
+        assert found[doc_id]["near_next"] == pytest.approx(same)
+    assert merkle.compare_with_edits(empty(spark)).count() == 0
+
+
+def test_one_more_word_changes_one_phrase_at_any_length(spark):
+    texts = [" ".join(words(70 + n, n)) for n in (3, 12, 18, 2000, 60_000)]
+    docs = spark.createDataFrame([(t, f"{t} more") for t in texts], "text string, longer string")
+    trees = docs.select(merkle.fingerprint(docs["text"]).alias("a"), merkle.fingerprint(docs["longer"]).alias("b"))
+    for row in trees.collect():
+        a, b = (re.findall(".{8}", tree.split(":")[1]) for tree in row)
+        assert row["a"] != row["b"] and a[:-1] == b[: len(a) - 1] and len(b) - len(a) <= 1
+
 
 def test_nodes_are_hashes_of_their_children(spark):
     def md5(text):
         return hashlib.md5(text.encode()).hexdigest()
 
-    sentences = ["A first sentence that is long enough. ", "And a second one, so that the line has over a hundred characters."]
-    parts = [["Some ", "words"], sentences, [""]]
+    parts = [["Some ", "words"], ["A ", "first sentence ", "that is long enough. ", "And a ", "second one, ", "so ", "that"], [""]]
     docs = spark.createDataFrame([("\n".join("".join(p) for p in parts),)], "text string")
     nodes = [md5("".join(map(md5, p))) for p in parts]
     groups = [f"{node[:16]}:{''.join(md5(x)[:8] for x in p)}" for node, p in zip(nodes, parts)]
@@ -285,7 +356,7 @@ def test_leaks_match_exact_containment(spark):
     expected = {(i, k) for i, t in enumerate(texts) for k, item in enumerate(items) if len(runs(item) & runs(t)) >= 0.8 * len(runs(item))}
     assert found == expected
     clean = decontamination.drop_leaking(docs, bench)
-    assert clean.columns == docs.columns and clean.count() == docs.count() - len({i for i, _ in found}) - 2
+    assert clean.columns == docs.columns and clean.exceptAll(docs).count() == 0 and clean.count() == docs.count() - len({i for i, _ in found}) - 2
     assert decontamination.find_leaks(empty(spark), bench).count() == 0
 
 
@@ -327,6 +398,28 @@ def test_url_rules(spark):
     assert found[:4] == [("a.org", "/x1", "a.org/x", "block"), ("b.a.org", "/y", "org/", "allow"), ("aa.org", "/x", "org/", "allow"), ("org", "", None, "allow")]
     assert found[4:6] == [("c.com", "/a.org/x", None, "allow"), ("junk39.com", "", None, "block")]
     assert found[6:] == [("", "", None, "allow")] * 3
+    assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_globs_match_their_regular_expressions():
+    rng = random.Random(12)
+    globs = ["".join(rng.choice(["a", "b", ".", "/", "*", "**"]) for _ in range(rng.randrange(1, 9))) for _ in range(60)]
+    globs = [re.sub(r"\*{3,}", "**", glob) for glob in globs]
+    addresses = ["".join(rng.choice("ab./") for _ in range(rng.randrange(12))) for _ in range(400)] + ["a" * 100_000 + "/b"]
+    found = url_filter.WildcardAutomaton(globs).matches([address.encode() for address in addresses])
+    for column, glob in enumerate(globs):
+        pattern = "".join({"**": ".*", "*": "[^/]*"}.get(part, re.escape(part)) for part in re.split(r"(\*\*|\*)", glob))
+        expected = [re.fullmatch(pattern, address) is not None for address in addresses]
+        assert found[:, column].tolist() == expected, glob
+
+
+def test_host_words_count_at_the_edges_of_names_only(spark):
+    hosts = {
+        "uploads-eu.example.net": "allow", "downloads-cdn.example.net": "allow", "essex-adult-education.net": "allow",
+        "m.ads-track.example.com": "block", "casino-win.example.com": "block", "free-bets.example.com": "block", "www.cheap-pills.example.com": "block",
+    }
+    pages = spark.createDataFrame([(host, f"https://{host}/ads-free") for host in hosts], "page_id string, url string")
+    assert {r["page_id"]: r["verdict"] for r in url_filter.filter_urls(pages, jobs.HOST_RULES).collect()} == hosts
 
 
 @pytest.fixture()
@@ -384,3 +477,16 @@ def test_archives_round_trip(spark):
     assert (found[0]["record_type"], found[0]["refers_to"]) == ("revisit", 2)
     assert all(found[i]["record_type"] == "response" for i in range(1, 6))
     assert warc.archive_pages(pages.limit(0)).count() == 0
+
+
+def test_captures_that_share_id_and_address_are_all_found(spark):
+    bodies = [f"body {i}" for i in range(2500)]
+    pages = spark.createDataFrame([(7, "http://a.org/", body) for body in bodies] + [(8, None, "x" * 300_000)], "page_id long, url string, html string")
+    found = warc.archive_pages(pages).collect()
+    assert sorted(r["payload_digest"] for r in found) == sorted(hashlib.sha1(body.encode()).hexdigest() for body in [*bodies, "x" * 300_000])
+
+
+def test_records_carry_a_date():
+    record = warc._gzip(warc._record("1", "http://a.org/", "2026-01-02T03:04:05Z", "00" * 20, 1, None, b"x"))
+    named, http, payload = warc.read_record(record)
+    assert named["WARC-Date"] == "2026-01-02T03:04:05Z" and http["Content-Length"] == "1" and payload == b"x"
