@@ -25,7 +25,8 @@ MISSING_COLUMN = "missing_column"
 def apply_row_rules(rows: DataFrame, spec: SourceSpec) -> DataFrame:
     """Add ``_reason`` (null for valid rows), canonical keys, the parsed date, ``year`` and ``month``.
 
-    The key columns are replaced by their canonical text and the date column by its parsed value.
+    The key columns are replaced by their canonical text and the date column by its parsed value; columns
+    of the sheet named ``year`` or ``month`` give way to those of the date.
     """
     types = {f.name: f.dataType for f in rows.schema.fields}
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in spec.key_columns])
@@ -37,6 +38,8 @@ def apply_row_rules(rows: DataFrame, spec: SourceSpec) -> DataFrame:
     for c in rows.columns:
         if c in spec.key_columns:
             replaced.append(canonical_key(F.col(c), types[c]).alias(c))
+        elif c in ("year", "month"):
+            continue
         elif c == spec.date_column:
             replaced.append(F.col("_parsed").alias(c))
         else:
