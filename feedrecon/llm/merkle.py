@@ -51,7 +51,16 @@ def _sections(tree: Column) -> Column:
 
 def _leaves(tree: Column) -> Column:
     groups = F.transform(_sections(tree), lambda group: F.substring_index(group, ":", -1))
-    return F.array_distinct(F.regexp_extract_all(F.array_join(groups, ""), F.lit(f".{{{LEAF_DIGITS}}}"), F.lit(0)))
+    return F.array_distinct(_split_digits(F.array_join(groups, "")))
+
+
+def _split_digits(leaves: Column) -> Column:
+    return F.regexp_extract_all(leaves, F.lit(f".{{{LEAF_DIGITS}}}"), F.lit(0))
+
+
+def _share(equal: Column, in_a: Column, in_b: Column) -> Column:
+    shared = 2 * F.size(F.array_intersect(in_a, in_b)) / (F.size(in_a) + F.size(in_b))
+    return F.when(equal, 1.0).otherwise(F.least(shared, F.lit(0.999999)))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -59,9 +68,15 @@ def likeness(a: Column, b: Column) -> Column:
 
     Twice the number of distinct leaves that they share, over the number that each has.
     """
-    in_a, in_b = _leaves(a), _leaves(b)
-    shared = 2 * F.size(F.array_intersect(in_a, in_b)) / (F.size(in_a) + F.size(in_b))
-    return F.when(a == b, 1.0).otherwise(F.least(shared, F.lit(0.999999)))
+    return _share(a == b, _leaves(a), _leaves(b))
+
+
+def _packed(tree: Column) -> Column:
+    """What ``likeness`` needs of a fingerprint, in half the space, for sending it to another task."""
+    return F.transform(
+        F.array(tree),
+        lambda t: F.struct(F.unhex(F.substring_index(t, ";", 1)).alias("root"), F.unhex(F.array_join(_leaves(t), "")).alias("leaves")),
+    )[0]
 
 
 def changed_sections(before: Column, after: Column) -> Column:
@@ -122,7 +137,7 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
         "id",
         F.col("half").cast("int").alias("half"),
         F.left("text", F.col("half").cast("int")).alias("head"),
-        fingerprint(F.col("text")).alias("next_fingerprint"),
+        _packed(fingerprint(F.col("text"))).alias("next"),
     )
     kept = F.left("text", F.char_length("text") - F.col("half"))
     # A repeated row has given its head once for each copy.
@@ -133,9 +148,10 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
         F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(F.col("text")).alias("fingerprint"),
         fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        "next_fingerprint",
+        "next",
     )
     tree = F.col("fingerprint")
+    root = F.unhex(F.substring_index(tree, ";", 1))
     return printed.select(
         F.col("id").alias(id_col),
         "n_chars",
@@ -143,5 +159,5 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
         "fingerprint",
         "edited_fingerprint",
         likeness(tree, F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(tree, F.col("next_fingerprint")).alias("near_next"),
+        _share(root == F.col("next.root"), _leaves(tree), _split_digits(F.lower(F.hex("next.leaves")))).alias("near_next"),
     )
