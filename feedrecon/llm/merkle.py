@@ -6,7 +6,7 @@ compare. A leaf is the hash of a phrase, a section's node the hash of its leaves
 all nodes. Equal roots mean equal texts; where roots differ, the branches that differ lead to the edits.
 
 A fingerprint is text: the root, ``;``, then a group for each section, a space apart. A group is the
-section's node, ``:`` and its leaves, cut to 16 and 8 hexadecimal digits. Hashes are made from whole ones.
+section's node, ``:`` and its leaves, cut to 16 and 6 hexadecimal digits. Hashes are made from whole ones.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedrecon.llm.shared import stored
 
-LEAF_DIGITS, NODE_DIGITS = 8, 16
+LEAF_DIGITS, NODE_DIGITS = 6, 16
 #: A phrase ends after a word that does not end in one of these letters.
 GOING_ON = "bcdfghjklmnpqrstvwxz"
 
@@ -51,16 +51,7 @@ def _sections(tree: Column) -> Column:
 
 def _leaves(tree: Column) -> Column:
     groups = F.transform(_sections(tree), lambda group: F.substring_index(group, ":", -1))
-    return F.array_distinct(_split_digits(F.array_join(groups, "")))
-
-
-def _split_digits(leaves: Column) -> Column:
-    return F.regexp_extract_all(leaves, F.lit(f".{{{LEAF_DIGITS}}}"), F.lit(0))
-
-
-def _share(equal: Column, in_a: Column, in_b: Column) -> Column:
-    shared = 2 * F.size(F.array_intersect(in_a, in_b)) / (F.size(in_a) + F.size(in_b))
-    return F.when(equal, 1.0).otherwise(F.least(shared, F.lit(0.999999)))
+    return F.array_distinct(F.regexp_extract_all(F.array_join(groups, ""), F.lit(f".{{{LEAF_DIGITS}}}"), F.lit(0)))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -68,15 +59,9 @@ def likeness(a: Column, b: Column) -> Column:
 
     Twice the number of distinct leaves that they share, over the number that each has.
     """
-    return _share(a == b, _leaves(a), _leaves(b))
-
-
-def _packed(tree: Column) -> Column:
-    """What ``likeness`` needs of a fingerprint, in half the space, for sending it to another task."""
-    return F.transform(
-        F.array(tree),
-        lambda t: F.struct(F.unhex(F.substring_index(t, ";", 1)).alias("root"), F.unhex(F.array_join(_leaves(t), "")).alias("leaves")),
-    )[0]
+    in_a, in_b = _leaves(a), _leaves(b)
+    shared = 2 * F.size(F.array_intersect(in_a, in_b)) / (F.size(in_a) + F.size(in_b))
+    return F.when(a == b, 1.0).otherwise(F.least(shared, F.lit(0.999999)))
 
 
 def changed_sections(before: Column, after: Column) -> Column:
@@ -137,7 +122,7 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
         "id",
         F.col("half").cast("int").alias("half"),
         F.left("text", F.col("half").cast("int")).alias("head"),
-        _packed(fingerprint(F.col("text"))).alias("next"),
+        fingerprint(F.col("text")).alias("next_fingerprint"),
     )
     kept = F.left("text", F.char_length("text") - F.col("half"))
     # A repeated row has given its head once for each copy.
@@ -148,10 +133,9 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
         F.sha2("edited", 256).alias("edited_sha256"),
         fingerprint(F.col("text")).alias("fingerprint"),
         fingerprint(F.col("edited")).alias("edited_fingerprint"),
-        "next",
+        "next_fingerprint",
     )
     tree = F.col("fingerprint")
-    root = F.unhex(F.substring_index(tree, ";", 1))
     return printed.select(
         F.col("id").alias(id_col),
         "n_chars",
@@ -159,5 +143,5 @@ def compare_with_edits(documents: DataFrame, id_col: str = "doc_id", text_col: s
         "fingerprint",
         "edited_fingerprint",
         likeness(tree, F.col("edited_fingerprint")).alias("near_edited"),
-        _share(root == F.col("next.root"), _leaves(tree), _split_digits(F.lower(F.hex("next.leaves")))).alias("near_next"),
+        likeness(tree, F.col("next_fingerprint")).alias("near_next"),
     )

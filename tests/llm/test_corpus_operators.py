@@ -310,7 +310,7 @@ def test_one_more_word_changes_one_phrase_at_any_length(spark):
     docs = spark.createDataFrame([(t, f"{t} more") for t in texts], "text string, longer string")
     trees = docs.select(merkle.fingerprint(docs["text"]).alias("a"), merkle.fingerprint(docs["longer"]).alias("b"))
     for row in trees.collect():
-        a, b = (re.findall(".{8}", tree.split(":")[1]) for tree in row)
+        a, b = (re.findall(".{6}", tree.split(":")[1]) for tree in row)
         assert row["a"] != row["b"] and a[:-1] == b[: len(a) - 1] and len(b) - len(a) <= 1
 
 
@@ -321,7 +321,7 @@ def test_nodes_are_hashes_of_their_children(spark):
     parts = [["Some ", "words"], ["A ", "first sentence ", "that is long enough. ", "And a ", "second one, ", "so ", "that"], [""]]
     docs = spark.createDataFrame([("\n".join("".join(p) for p in parts),)], "text string")
     nodes = [md5("".join(map(md5, p))) for p in parts]
-    groups = [f"{node[:16]}:{''.join(md5(x)[:8] for x in p)}" for node, p in zip(nodes, parts)]
+    groups = [f"{node[:16]}:{''.join(md5(x)[:6] for x in p)}" for node, p in zip(nodes, parts)]
     assert merkle.fingerprint_documents(docs).first()["fingerprint"] == f"{md5(''.join(nodes))};{' '.join(groups)}"
 
 
