@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedrecon.operators import reconcile as rc
-from feedrecon.operators.consolidate import snapshot_versions
+from feedrecon.operators.consolidate import keep_last_arrival, snapshot_versions
 from feedrecon.plans import jobs, stages, store_jobs
 from feedrecon.plans.ingest import load, stage_load
 from feedrecon.plans.upkeep import compact_history, month_files, withdraw_delivery
 from feedrecon.sources.inbox import ARRIVAL_ORDER
-from feedrecon.sources.store import Store, common_type
+from feedrecon.sources.store import Store, common_type, gather_months, write_months
 from feedrecon.sources.tables import Feeds, read_feeds
 from feedrecon.specs import ReconSpec, SourceSpec
 
@@ -52,6 +52,31 @@ def test_columns_may_come_go_widen_and_change_their_names(spark, scratch):
         load(spark, delivery(spark, 4, "route string, settled string", [("r", "202601")], replace(renamed, key_columns=("route",))), scratch)
 
 
+def test_a_large_month_is_gathered_once_in_parts(spark, capsys):
+    rows = spark.range(4000).selectExpr("cast(id % 1000 as string) as k", "cast(2026 + id % 2 as int) as year", "cast(id % 2 + 1 as int) as month", "id as at")
+    gathered = gather_months(rows, ["k"], {(2026, 1): 2000, (2027, 2): 2000}, part_rows=500)
+    last = keep_last_arrival(gathered, ["k", "_part"], ["at"])
+    last.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert last.count() == 1000 and gathered.select("_part").distinct().count() == 4
+
+
+def test_loading_moves_each_row_once_for_the_history(spark, scratch):
+    load(spark, delivery(spark, 1, "parcel string, period string", [("A", "202601")]), scratch)
+    rows = Store(spark, scratch).rows("ledger")
+    assert not [path for path in rows.inputFiles() if "/year=" in path]  # stored as they came, not gathered by month first
+
+
+def test_sheet_rows_of_older_stores_stay_readable(spark, scratch):
+    store = load(spark, delivery(spark, 1, "parcel string, period string", [("A", "202601"), ("B", None)]), scratch)
+    state = store.state()["ledger"]
+    (loaded,) = state.brought
+    write_months(store.rows("ledger").drop("_load"), store.path("ledger", "rows", "older"))
+    both = replace(state, brought=("older", loaded), loads=state.loads | {"older": state.loads[loaded]})
+    found = rows_of(store.rows("ledger", {"ledger": both}), "_load", "parcel", "month")
+    assert found == sorted([(name, *row) for name in ("older", loaded) for row in (("A", 1), ("B", None))], key=str)
+
+
 def test_common_types_hold_both():
     assert common_type("int", "bigint") == "bigint" and common_type("bigint", "double") == "double"
     assert common_type("int", "string") == common_type("timestamp_ntz", "double") == "string"
