@@ -61,6 +61,15 @@ def test_a_large_month_is_gathered_once_in_parts(spark, capsys):
     assert last.count() == 1000 and gathered.select("_part").distinct().count() == 4
 
 
+def test_the_last_rows_of_months_are_written_without_sorting_again(spark, capsys):
+    rows = spark.range(40).selectExpr("cast(id % 10 as string) as k", "cast(2026 + id % 2 as int) as year", "cast(id % 2 + 1 as int) as month", "id as at")
+    last = keep_last_arrival(gather_months(rows, ["k"], {(2026, 1): 20, (2027, 2): 20}), ["k"], ["at"])
+    # Writing by month asks for this order.
+    last.sortWithinPartitions("year", "month").explain()
+    assert capsys.readouterr().out.count("- Sort [") == 1
+    assert {(r.year, r.month) for r in last.collect()} == {("2026", "01"), ("2027", "02")}
+
+
 def test_loading_moves_each_row_once_for_the_history(spark, scratch):
     load(spark, delivery(spark, 1, "parcel string, period string", [("A", "202601")]), scratch)
     rows = Store(spark, scratch).rows("ledger")
