@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedrecon.operators import reconcile as rc
 from feedrecon.operators.consolidate import keep_last_arrival, snapshot_versions
-from feedrecon.plans import jobs, stages, store_jobs
+from feedrecon.plans import ingest, jobs, stages, store_jobs
 from feedrecon.plans.ingest import load, stage_load
 from feedrecon.plans.upkeep import compact_history, month_files, withdraw_delivery
 from feedrecon.sources.inbox import ARRIVAL_ORDER
@@ -52,6 +52,22 @@ def test_columns_may_come_go_widen_and_change_their_names(spark, scratch):
         load(spark, delivery(spark, 4, "route string, settled string", [("r", "202601")], replace(renamed, key_columns=("route",))), scratch)
 
 
+def test_snapshot_rows_are_not_sorted_before_they_move(spark, scratch, monkeypatch, capsys):
+    write = ingest.write_table
+
+    def explained(df, path):
+        if "/snapshot/" in path:
+            df.explain()
+        write(df, path)
+
+    monkeypatch.setattr(ingest, "write_table", explained)
+    store = load(spark, delivery(spark, 1, "parcel string, period string", [("A", "202601"), ("A", "202602"), ("B", "202601")]), scratch)
+    plan = capsys.readouterr().out
+    # Only where the rows of a key have met are they sorted and cut to one.
+    assert ", Final" in plan and ", Partial" not in plan
+    assert rows_of(store.snapshot("ledger"), "parcel", "month") == [("A", 2), ("B", 1)]
+
+
 def test_a_large_month_is_gathered_once_in_parts(spark, capsys):
     rows = spark.range(4000).selectExpr("cast(id % 1000 as string) as k", "cast(2026 + id % 2 as int) as year", "cast(id % 2 + 1 as int) as month", "id as at")
     gathered = gather_months(rows, ["k"], {(2026, 1): 2000, (2027, 2): 2000}, part_rows=500)
